@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters read as word separators when comparing municipality names:
 # the hyphen and the straight, right and modifier-letter apostrophes.
@@ -32,7 +33,7 @@ def normalize_name_value(text: str) -> str:
     return " ".join(bare.upper().translate(_SEPARATOR_TABLE).split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_names(names: pd.Series) -> pd.Series:
     return names.map(lambda v: None if v is None or v is pd.NA else normalize_name_value(v))
 

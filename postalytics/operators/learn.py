@@ -85,35 +85,33 @@ def nearest_centre_predictions(df: DataFrame, centres, out_col: str = "predicted
     return df.withColumn(out_col, _nearest_label(centres, F.col(LAT), F.col(LON)))
 
 
-def classify_departments(df: DataFrame, num_trees: int = 30, max_depth: int = 14, seed: int = 11) -> DataFrame:
+def classify_departments(df: DataFrame, num_trees: int = 20, max_depth: int = 12, seed: int = 11) -> DataFrame:
     """Predict each labelled row's department from its coordinates.
 
-    A random forest over (latitude, longitude) and a nearest-department-
-    centre model are both fitted on the labelled rows; the one with the
-    higher accuracy on a held-out fifth is refitted on all rows and used.
+    A random forest over (latitude, longitude) is fitted on four fifths of
+    the labelled rows and compared, on the held-out fifth, with a
+    nearest-department-centre model; the more accurate one scores every
+    labelled row.
     """
     rows = labelled_rows(df)
     train, held = rows.randomSplit([0.8, 0.2], seed=seed)
-
-    def forest(data: DataFrame):
-        indexer = StringIndexer(inputCol=S.DEPARTMENT, outputCol="_label", handleInvalid="keep")
-        assembler = VectorAssembler(inputCols=[LAT, LON], outputCol="_features")
-        rf = RandomForestClassifier(
-            labelCol="_label", featuresCol="_features", numTrees=num_trees, maxDepth=max_depth, seed=seed,
-            predictionCol="_pred", rawPredictionCol="_raw", probabilityCol="_prob",
-        )
-        fitted_indexer = indexer.fit(data)
-        back = IndexToString(inputCol="_pred", outputCol="predicted", labels=fitted_indexer.labels)
-        return Pipeline(stages=[fitted_indexer, assembler, rf, back]).fit(data)
+    indexer = StringIndexer(inputCol=S.DEPARTMENT, outputCol="_label", handleInvalid="keep").fit(train)
+    assembler = VectorAssembler(inputCols=[LAT, LON], outputCol="_features")
+    rf = RandomForestClassifier(
+        labelCol="_label", featuresCol="_features", numTrees=num_trees, maxDepth=max_depth, seed=seed,
+        predictionCol="_pred", rawPredictionCol="_raw", probabilityCol="_prob",
+    )
+    back = IndexToString(inputCol="_pred", outputCol="predicted", labels=indexer.labels)
+    forest = Pipeline(stages=[indexer, assembler, rf, back]).fit(train)
 
     def accuracy(pred: DataFrame) -> float:
         r = pred.agg(F.avg((F.col("predicted") == F.col(S.DEPARTMENT)).cast("double"))).first()[0]
         return r or 0.0
 
-    rf_acc = accuracy(forest(train).transform(held))
+    rf_acc = accuracy(forest.transform(held))
     nc_acc = accuracy(nearest_centre_predictions(held, fit_centres(train, S.DEPARTMENT)))
     if rf_acc >= nc_acc:
-        scored = forest(rows).transform(rows)
+        scored = forest.transform(rows)
     else:
         scored = nearest_centre_predictions(rows, fit_centres(rows, S.DEPARTMENT))
     return scored.select(*S.RAW_COLUMNS, S.DEPARTMENT, "predicted")

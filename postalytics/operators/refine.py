@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postalytics import schemas as S
 from postalytics.functions import geo, postal
@@ -54,7 +55,7 @@ def department_udf(ranges=postal.REFERENCE_CORSICA_RANGES):
     def rule(code):
         return postal.department_of_value(code, ranges)
 
-    return F.udf(rule, "string", useArrow=True)
+    return F.udf(rule, T.StringType(), useArrow=True)
 
 
 def with_department_udf(
