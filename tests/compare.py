@@ -33,7 +33,9 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v)) for v in row)
+    coarse = tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v)) for v in row)
+    fine = tuple((0, 0.0) if v is None or not isinstance(v, float) else (1, v) for v in row)
+    return coarse + fine
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-9):
