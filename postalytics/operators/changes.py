@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postalytics import schemas as S
 from postalytics.functions.postal import trimmed
-from postalytics.runtime import bounded_broadcast, null_safe_on
+from postalytics.runtime import bounded_broadcast, materialize, null_safe_on
 
 CHANGE_TYPES = ("add", "update", "remove")
 EVENT_TIME = "event_time"
@@ -75,16 +75,43 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select(*S.RAW_COLUMNS).unionByName(current)
 
 
-def validity_history(changes: DataFrame) -> DataFrame:
+def validity_history(changes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each effective change with the time range during which it held.
 
     ``valid_to`` is the event time of the next change of the same entry
     (event time order, ties by change id); ``is_current`` marks the last
     change of an entry unless it is a removal.
+
+    An entry may be changed very often, so its history is not gathered in
+    one task: changes are range-partitioned on (entry, event time, id),
+    which splits a busy entry across partitions, and each change is stored
+    with its range number so the split is fixed.  The successor is found inside each partition;
+    the last change of an entry in a partition takes the first change of
+    the next non-empty partition when that one continues the same entry.
     """
     eff = effective_changes(changes)
-    w = Window.partitionBy(*S.ENTRY_KEY).orderBy(F.col(EVENT_TIME), F.col("change_id"))
-    out = eff.withColumn("valid_to", F.lead(EVENT_TIME).over(w))
+    order = [*S.ENTRY_KEY, EVENT_TIME, "change_id"]
+    n = partitions or int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(
+        eff.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]).withColumn(
+            "_p", F.spark_partition_id()
+        )
+    )
+    within = Window.partitionBy("_p", *S.ENTRY_KEY).orderBy(EVENT_TIME, "change_id")
+    local = ranged.withColumn("_next", F.lead(EVENT_TIME).over(within))
+    firsts = ranged.groupBy("_p").agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
+    following = firsts.select(
+        F.col("_p").alias("_fp"),
+        F.lead("_first").over(Window.orderBy("_p")).alias("_nf"),
+    )
+    following = bounded_broadcast(following)
+    joined = local.join(following, local["_p"] == following["_fp"], "left")
+    same_entry = None
+    for k in S.ENTRY_KEY:
+        c = F.col(k).eqNullSafe(F.col(f"_nf.{k}"))
+        same_entry = c if same_entry is None else same_entry & c
+    valid_to = F.coalesce(F.col("_next"), F.when(F.col("_nf").isNotNull() & same_entry, F.col(f"_nf.{EVENT_TIME}")))
+    out = joined.withColumn("valid_to", valid_to)
     return out.select(
         "change_id",
         *S.ENTRY_KEY,

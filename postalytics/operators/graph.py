@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postalytics import schemas as S
 from postalytics.functions.postal import trimmed
-from postalytics.runtime import materialize
+from postalytics.runtime import BROADCAST_ROW_LIMIT, materialize
 
 
 def postal_code_edges(df: DataFrame) -> DataFrame:
@@ -34,26 +34,35 @@ def components(df: DataFrame, max_rounds: int = 200) -> DataFrame:
     edges = materialize(postal_code_edges(df))
     nodes = df.select(F.col(S.CODE_INSEE).alias("node")).where(F.col("node").isNotNull()).distinct()
     labels = materialize(nodes.withColumn("label", F.col("node")))
+    # The label table has one row per municipality; when that is small the
+    # pointer jumps broadcast it, which also sidesteps the single hot join
+    # key that a converging giant component creates.
+    small = labels.count() <= BROADCAST_ROW_LIMIT
     for _ in range(max_rounds):
         per_code = edges.join(labels, "node").groupBy("code").agg(F.min("label").alias("code_label"))
         via_code = edges.join(per_code, "code").groupBy("node").agg(F.min("code_label").alias("cand"))
         stepped = labels.join(via_code, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
+            F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("_moved"),
         )
-        # Pointer jumping: a node adopts the label of its label.
-        jump = stepped.select(F.col("node").alias("_ln"), F.col("label").alias("_ll"))
-        jumped = stepped.join(jump, stepped["label"] == jump["_ln"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
-        )
-        new_labels = materialize(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = new_labels
-        if changed.limit(1).count() == 0:
+        stepped = materialize(stepped)
+        # Pointer jumping, twice: a node adopts the label of its label.
+        for _ in range(2):
+            jump = stepped.select(F.col("node").alias("_ln"), F.col("label").alias("_ll"))
+            jump = F.broadcast(jump) if small else jump
+            stepped = materialize(
+                stepped.join(jump, stepped["label"] == jump["_ln"], "left").select(
+                    "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"), "_moved"
+                )
+            )
+        labels = stepped
+        if labels.where(F.col("_moved")).limit(1).count() == 0:
             break
+        labels = labels.drop("_moved")
     else:
         raise RuntimeError("components did not converge")
+    labels = labels.drop("_moved")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     out = labels.join(sizes, "label")
     return out.select(

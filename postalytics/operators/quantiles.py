@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postalytics.runtime import bounded_broadcast, materialize, null_safe_on
+from postalytics.runtime import BROADCAST_ROW_LIMIT, materialize, null_safe_on
 
 _V = "_qv"
 
@@ -53,16 +53,26 @@ def group_quantile(
     For ``q = 0.5`` this is the lower median (for 1, 2, 3, 4 it is 2).
     Groups whose values are all NULL get NULL.  NULL keys form a group.
     ``extra_aggs`` are computed in the same first pass (for example a mean)
-    and returned alongside.  The result has one row per group: ``keys``,
+    and returned alongside; they may refer only to ``keys`` and ``value``.  The result has one row per group: ``keys``,
     ``name``, the optional count column and the extra aggregates.
     """
     keys = list(keys)
-    base = df.select(*keys, F.col(value).alias(_V))
+    # The narrow (keys, value) projection is written once, so the passes
+    # below read it instead of recomputing whatever produced the values.
+    narrow = materialize(df.select(*keys, F.col(value)))
+    base = narrow.select(*keys, F.col(value).alias(_V))
     stats = materialize(
-        df.withColumn(_V, F.col(value)).groupBy(*keys).agg(
+        narrow.withColumn(_V, F.col(value)).groupBy(*keys).agg(
             F.count(_V).alias("_n"), F.min(_V).alias("_lo"), F.max(_V).alias("_hi"), *extra_aggs
         )
     )
+    # Every lookup below is a subset of the per-group state, so one count of
+    # the groups bounds all of them.
+    small = stats.count() <= BROADCAST_ROW_LIMIT
+
+    def lookup_of(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     state = materialize(
         stats.select(
             *keys,
@@ -75,10 +85,10 @@ def group_quantile(
 
     for _ in range(max_rounds):
         active_cond = ~F.col("_done") & (F.col("_m") > exact_limit)
-        active = materialize(state.where(active_cond))
-        if active.count() == 0:
+        active = state.where(active_cond)
+        if active.limit(1).count() == 0:
             break
-        lookup = bounded_broadcast(_renamed(active.select(*keys, "_lo", "_hi"), keys, "_g_"), materialized=False)
+        lookup = lookup_of(_renamed(active.select(*keys, "_lo", "_hi"), keys, "_g_"))
         cand = base.join(lookup, null_safe_on(base, lookup, [(k, "_g_" + k) for k in keys]))
         cand = cand.where(F.col(_V).between(F.col("_lo"), F.col("_hi")))
         v = F.col(_V).cast("double")
@@ -96,7 +106,7 @@ def group_quantile(
         )
         w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hist = hist.withColumn("_cum", F.sum("_c").over(w))
-        ranks = _renamed(active.select(*keys, "_k"), keys, "_r_")
+        ranks = lookup_of(_renamed(active.select(*keys, "_k"), keys, "_r_"))
         chosen = hist.join(ranks, null_safe_on(hist, ranks, [(k, "_r_" + k) for k in keys])).where(
             (F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))
         )
@@ -112,11 +122,9 @@ def group_quantile(
         raise RuntimeError("order statistic did not converge")
 
     answers = state.where(F.col("_done") & (F.col("_m") > 0)).select(*keys, F.col("_lo").alias(name))
-    remaining = materialize(state.where(~F.col("_done")))
-    if remaining.count() > 0:
-        lookup = bounded_broadcast(
-            _renamed(remaining.select(*keys, "_lo", "_hi", "_k"), keys, "_g_"), materialized=False
-        )
+    remaining = state.where(~F.col("_done"))
+    if remaining.limit(1).count() > 0:
+        lookup = lookup_of(_renamed(remaining.select(*keys, "_lo", "_hi", "_k"), keys, "_g_"))
         cand = base.join(lookup, null_safe_on(base, lookup, [(k, "_g_" + k) for k in keys])).where(
             F.col(_V).between(F.col("_lo"), F.col("_hi"))
         )
@@ -128,7 +136,7 @@ def group_quantile(
         )
         answers = answers.unionByName(picked)
 
-    answers = bounded_broadcast(_renamed(answers, keys, "_a_"))
+    answers = lookup_of(_renamed(answers, keys, "_a_"))
     out = stats.join(answers, null_safe_on(stats, answers, [(k, "_a_" + k) for k in keys]), "left")
     extra_names = [c for c in stats.columns if c not in keys and c not in ("_n", "_lo", "_hi")]
     cols = [stats[k] for k in keys] + [F.col(name)]

@@ -49,9 +49,16 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, computes ``df`` only
+    once, and survives the loss of any executor because the files live in
+    the shared folder.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_broadcast(

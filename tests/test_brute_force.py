@@ -209,3 +209,42 @@ def test_change_store_any_batch_split_and_replay(spark, mid_dir):
         J.merge_changes(spark, feed.where(F.col("delivery_id").isin(chunk)), store)
     got = sorted(map(tuple, J.read_store(spark, store).collect()), key=repr)
     assert got == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_validity_history_across_partitions(spark, partitions):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 1, 5)
+    rows = []
+    cid = 0
+    for key in [("A", "1", None), ("A", "1", "x"), (None, None, None), ("B", "2", None)]:
+        for i in range(25 if key[0] == "A" else 4):
+            cid += 1
+            kind = "remove" if (key[0] == "B" and i == 3) else " Update"
+            rows.append((cid, 1, t0, t0 + dt.timedelta(hours=i % 7), kind, key[0], "n", key[1], key[2], None, None))
+    rows.append(rows[3])  # an exact replay
+    schema = "change_id long, delivery_id long, delivered_at timestamp, changed_at timestamp, change_type string, " + RAW
+    feed = spark.createDataFrame(rows, schema)
+    got = {r["change_id"]: (r["valid_to"], r["is_current"]) for r in changes.validity_history(feed, partitions).collect()}
+    by_key = {}
+    for r in {r[0]: r for r in rows}.values():
+        by_key.setdefault((r[5], r[7], r[8]), []).append(r)
+    for members in by_key.values():
+        members.sort(key=lambda r: (r[3], r[0]))
+        for a, b in zip(members, members[1:] + [None]):
+            assert got[a[0]][0] == (b[3] if b else None)
+            assert got[a[0]][1] == (b is None and a[4].strip().lower() != "remove")
+
+
+@pytest.mark.parametrize("split", [1, 4, 8])
+def test_neighbour_counts_brute_force(spark, split):
+    rng = random.Random(9)
+    # Made-up points: a dense patch, repeats, and points exactly on the radius.
+    pts = [(45.0 + rng.uniform(0, 0.02), 2.0 + rng.uniform(0, 0.02)) for _ in range(150)]
+    pts += [(45.0, 2.0)] * 3 + [(45.01, 2.0), (45.0, 2.01), (-0.005, -0.005), (0.004, 0.0)]
+    rows = [("c", "n", "1", None, None, f"{a!r},{b!r}") for a, b in pts]
+    got = {(r["lat"], r["lon"]): r["nb_within"] for r in spatial.neighbour_counts(spark.createDataFrame(rows, RAW), 0.01, split).collect()}
+    for p in set(pts):
+        want = sum(1 for o in pts if math.sqrt((p[0] - o[0]) ** 2 + (p[1] - o[1]) ** 2) <= 0.01)
+        assert got[p] == want
