@@ -6,8 +6,8 @@ jumping: every round each node takes the smallest label among its
 neighbours and each label jumps to its own label, so chains shrink
 geometrically rather than one hop per round.  Each round is a partially
 aggregated ``groupBy`` (a postal code shared by a huge municipality costs
-one row per map task), and the label table is checkpointed between rounds
-so lineage stays short.
+one row per map task), and the label table is stored between rounds so
+lineage stays short.
 """
 
 from __future__ import annotations

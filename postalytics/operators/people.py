@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postalytics import schemas as S
 from postalytics.functions import postal, text
 from postalytics.operators.quantiles import group_quantile
+from postalytics.runtime import bounded_broadcast
 
 PEOPLE_COLUMNS = ["FirstName", "LastName", "Age", "ZipCode"]
 
@@ -47,9 +48,11 @@ def locality_matches(people: DataFrame, localities: DataFrame) -> DataFrame:
     """Each person with the locality rows and municipalities sharing their postal code.
 
     Localities are aggregated per postal code before the join, so the join
-    sees one row per code however many localities share it.
+    sees one row per code however many localities share it; that index is
+    broadcast when its measured size allows, so people concentrated on a
+    few codes do not pile into one task.
     """
-    index = postal_code_index(localities)
+    index = bounded_broadcast(postal_code_index(localities))
     p = with_department(people).drop(S.DEPARTMENT)
     joined = p.join(index, p[S.CODE_POSTAL] == index["_cp"], "left")
     return joined.select(
@@ -62,6 +65,7 @@ def locality_matches(people: DataFrame, localities: DataFrame) -> DataFrame:
 def unmatched(people: DataFrame, localities: DataFrame) -> DataFrame:
     """People whose postal code is invalid, or unknown to the locality table."""
     codes = localities.select(postal.trimmed(S.CODE_POSTAL).alias("_cp")).where(F.col("_cp").isNotNull()).distinct()
+    codes = bounded_broadcast(codes)
     p = with_department(people)
     invalid = p.where(F.col(S.CODE_POSTAL).isNull()).select(*PEOPLE_COLUMNS, F.lit("invalid").alias("reason"))
     valid = p.where(F.col(S.CODE_POSTAL).isNotNull())

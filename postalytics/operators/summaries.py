@@ -87,5 +87,5 @@ def distance_deciles(df: DataFrame, dept_col: str = S.DEPARTMENT, accuracy: int
 
 
 def materialized_counts(df: DataFrame, dept_col: str = S.DEPARTMENT) -> DataFrame:
-    """Department counts written to the checkpoint folder (small, reused)."""
+    """Department counts stored in the shared folder (small, reused)."""
     return materialize(department_counts(df, dept_col))

@@ -1,8 +1,8 @@
 """Session-level helpers: the shared work folder and size-checked broadcasts.
 
 Intermediate results that must survive the loss of an executor are written
-under the cluster's checkpoint folder (``spark.checkpoint.dir``), never to a
-machine-local temporary folder.  Only a local-mode session with no
+as Parquet tables under the cluster's checkpoint folder
+(``spark.checkpoint.dir``), never to a machine-local temporary folder.  Only a local-mode session with no
 checkpoint folder configured gets a private one, so that tests and laptops
 work out of the box.
 """
@@ -66,9 +66,9 @@ def bounded_broadcast(
 ) -> DataFrame:
     """Mark ``df`` for broadcast only when its measured row count is small.
 
-    ``df`` is first checkpointed (unless ``materialized`` says it already
-    is), so the count and the later join read the same small files instead
-    of recomputing the table.  Beyond ``max_rows`` the plain DataFrame is
+    ``df`` is first written to the shared folder (unless ``materialized``
+    says it already is), so the count and the later join read the same
+    small files instead of recomputing the table.  Beyond ``max_rows`` the plain DataFrame is
     returned and Spark plans a shuffle join, with adaptive execution
     splitting skewed keys.
     """
