@@ -29,7 +29,7 @@ def postal_code_edges(df: DataFrame) -> DataFrame:
     )
 
 
-def components(df: DataFrame, max_rounds: int = 200) -> DataFrame:
+def components(df: DataFrame, max_rounds: int = 200, hops_per_round: int = 2) -> DataFrame:
     """One row per municipality: its component (smallest member code) and size."""
     edges = materialize(postal_code_edges(df))
     nodes = df.select(F.col(S.CODE_INSEE).alias("node")).where(F.col("node").isNotNull()).distinct()
@@ -39,24 +39,23 @@ def components(df: DataFrame, max_rounds: int = 200) -> DataFrame:
     # key that a converging giant component creates.
     small = labels.count() <= BROADCAST_ROW_LIMIT
     for _ in range(max_rounds):
-        per_code = edges.join(labels, "node").groupBy("code").agg(F.min("label").alias("code_label"))
-        via_code = edges.join(per_code, "code").groupBy("node").agg(F.min("code_label").alias("cand"))
-        stepped = labels.join(via_code, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("_moved"),
-        )
-        stepped = materialize(stepped)
-        # Pointer jumping, twice: a node adopts the label of its label.
-        for _ in range(2):
-            jump = stepped.select(F.col("node").alias("_ln"), F.col("label").alias("_ll"))
-            jump = F.broadcast(jump) if small else jump
-            stepped = materialize(
-                stepped.join(jump, stepped["label"] == jump["_ln"], "left").select(
-                    "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"), "_moved"
-                )
+        stepped = labels.withColumn("_moved", F.lit(False))
+        for _ in range(hops_per_round):
+            per_code = edges.join(stepped, "node").groupBy("code").agg(F.min("label").alias("code_label"))
+            via_code = edges.join(per_code, "code").groupBy("node").agg(F.min("code_label").alias("cand"))
+            stepped = stepped.join(via_code, "node", "left").select(
+                "node",
+                F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
+                (F.col("_moved") | F.coalesce(F.col("cand") < F.col("label"), F.lit(False))).alias("_moved"),
+            )
+        # Pointer jumping: a node adopts the label of its label.
+        jump = stepped.select(F.col("node").alias("_ln"), F.col("label").alias("_ll"))
+        jump = F.broadcast(jump) if small else jump
+        labels = materialize(
+            stepped.join(jump, stepped["label"] == jump["_ln"], "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"), "_moved"
             )
-        labels = stepped
+        )
         if labels.where(F.col("_moved")).limit(1).count() == 0:
             break
         labels = labels.drop("_moved")
