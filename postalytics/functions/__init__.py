@@ -10,7 +10,7 @@ from postalytics.functions.geo import (
 )
 from postalytics.functions.postal import (
     CORRECTED_CORSICA_RANGES,
-    REFERENCE_CORSICA_RANGES,
+    DEFAULT_CORSICA_RANGES,
     department,
     fold_corsica,
     postal_number,
@@ -21,7 +21,7 @@ from postalytics.functions.postal import (
 
 __all__ = [
     "CORRECTED_CORSICA_RANGES",
-    "REFERENCE_CORSICA_RANGES",
+    "DEFAULT_CORSICA_RANGES",
     "decimal_or_null",
     "department",
     "fold_corsica",

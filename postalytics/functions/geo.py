@@ -50,7 +50,7 @@ def planar_distance(lat1, lon1, lat2, lon2) -> Column:
 def gps_text_distance(a, b, unlocated_as_zero: bool = True) -> Column:
     """Planar distance in degrees between two GPS texts.
 
-    When either text is NULL the distance is 0.0 (the original job's rule,
+    When either text is NULL the distance is 0.0 (the established rule,
     which pulls statistics down) or, with ``unlocated_as_zero=False``, NULL.
     Malformed text gives NULL in both modes.
     """

@@ -2,9 +2,9 @@
 
 A French department is normally the first two characters of the postal
 code.  Corsica shares the prefix ``20`` and is split into ``2A`` and ``2B``
-by numeric ranges.  The original job's ``2B`` range runs to 29999, so
-mainland departments 21-29 also land in ``2B``; that behaviour is the
-default here and the corrected ranges are an option.
+by numeric ranges.  The default ``2B`` range runs to 29999, so mainland
+departments 21-29 also land in ``2B``; that keeps existing outputs
+unchanged, and the corrected ranges are an option.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Corsica ranges of the original job: (lowest code, highest code, department).
-REFERENCE_CORSICA_RANGES = ((20000, 20199, "2A"), (20200, 29999, "2B"))
+# Default Corsica ranges, 2B running to 29999: (lowest code, highest code, department).
+DEFAULT_CORSICA_RANGES = ((20000, 20199, "2A"), (20200, 29999, "2B"))
 # Corsica ranges with 2B ending at 20999, so 21-29 keep their own codes.
 CORRECTED_CORSICA_RANGES = ((20000, 20199, "2A"), (20200, 20999, "2B"))
 
@@ -33,7 +33,7 @@ def postal_number(code) -> Column:
     return F.regexp_extract(_col(code), INTEGER_TEXT, 1).try_cast("long")
 
 
-def department(code, ranges=REFERENCE_CORSICA_RANGES) -> Column:
+def department(code, ranges=DEFAULT_CORSICA_RANGES) -> Column:
     """Department of a postal code.
 
     Codes whose integer value falls in one of ``ranges`` get that range's
@@ -51,7 +51,7 @@ def department(code, ranges=REFERENCE_CORSICA_RANGES) -> Column:
     return fallback if expr is None else expr.otherwise(fallback)
 
 
-def department_of_value(code: str | None, ranges=REFERENCE_CORSICA_RANGES) -> str | None:
+def department_of_value(code: str | None, ranges=DEFAULT_CORSICA_RANGES) -> str | None:
     """The department rule on one Python string, used by the per-row UDF."""
     if code is None:
         return None

@@ -32,19 +32,19 @@ def split_coordinates(df: DataFrame, gps_col: str = S.GPS, keep_text: bool = Fal
 def with_department(
     df: DataFrame,
     code_col: str = S.CODE_POSTAL,
-    ranges=postal.REFERENCE_CORSICA_RANGES,
+    ranges=postal.DEFAULT_CORSICA_RANGES,
     out_col: str = S.DEPARTMENT,
 ) -> DataFrame:
     """Append the department derived from the postal code with native expressions.
 
-    The default ``ranges`` are the original job's, where 20200-29999 is
-    ``2B`` so mainland 21-29 also become ``2B``; pass
+    With the default ``ranges`` 20200-29999 is ``2B``, so mainland 21-29
+    also become ``2B`` (kept so existing outputs do not change); pass
     ``CORRECTED_CORSICA_RANGES`` to keep those departments.
     """
     return df.withColumn(out_col, postal.department(code_col, ranges))
 
 
-def department_udf(ranges=postal.REFERENCE_CORSICA_RANGES):
+def department_udf(ranges=postal.DEFAULT_CORSICA_RANGES):
     """The department rule as a per-row Python function (Arrow transport).
 
     Follows the native expression exactly and never fails on NULL or

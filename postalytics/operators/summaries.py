@@ -44,7 +44,7 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 def distance_stats_approx(df: DataFrame, dept_col: str = S.DEPARTMENT, accuracy: int = 50_000) -> DataFrame:
     """Per department, approximate median (``dist_mean``) and mean (``dist_avg``) of ``distance``.
 
-    ``dist_mean`` keeps the original job's name though it is a median; its
+    ``dist_mean`` keeps its established name though it is a median; its
     rank error is at most n/accuracy.  One pass with fixed-size quantile
     summaries, partially aggregated before the shuffle.
     """

@@ -30,7 +30,7 @@ def split_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_native(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Department from the postal code with the original Corsica ranges, natively."""
+    """Department from the postal code with the default Corsica ranges, natively."""
     return refine.with_department(_localities(spark, data_dir))
 
 
@@ -119,7 +119,7 @@ def prefecture_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per department, approximate median and mean seat distance, as originally computed."""
+    """Per department, approximate median and mean seat distance (one pass, bounded rank error)."""
     return summaries.distance_stats_approx(prefecture_distance(spark, data_dir))
 
 
