@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postalytics import schemas as S
+from postalytics.runtime import path_exists
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -72,6 +73,12 @@ def get_property(spark: SparkSession, name: str, key: str) -> str | None:
     return rows[0]["value"] if rows else None
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location recorded for a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(name)}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def drop(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
 
@@ -81,13 +88,23 @@ def lifecycle(spark: SparkSession, name: str, location: str, note: str = "postal
 
     Returns one row: the name, whether it was listed, the property read
     back before the drop, and the row count after redeclaring, which equals
-    the original count because dropping an external table keeps its files.
+    the first count because dropping an external table keeps its files.  A
+    managed copy is also saved and dropped to confirm that dropping a
+    managed table does remove its data.
     """
     declare_extract_table(spark, name, location)
     listed = is_listed(spark, name)
     set_property(spark, name, "comment_text", note)
     value = get_property(spark, name, "comment_text")
+    managed = f"{name}_managed"
+    save_managed(scan(spark, name), managed)
+    managed_files = table_location(spark, managed)
+    drop(spark, managed)
+    if managed_files and path_exists(spark, managed_files):
+        raise RuntimeError(f"dropping managed table {managed} left its files at {managed_files}")
     drop(spark, name)
+    if not path_exists(spark, location):
+        raise RuntimeError(f"dropping external table {name} removed its files at {location}")
     declare_extract_table(spark, name, location)
     nb_rows = scan(spark, name).count()
     return spark.createDataFrame(
