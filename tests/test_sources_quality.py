@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from postalytics import schemas as S
 from postalytics.operators import quality
