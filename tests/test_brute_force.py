@@ -248,3 +248,39 @@ def test_neighbour_counts_brute_force(spark, split):
     for p in set(pts):
         want = sum(1 for o in pts if math.sqrt((p[0] - o[0]) ** 2 + (p[1] - o[1]) ** 2) <= 0.01)
         assert got[p] == want
+
+
+def test_routing_label_mismatch_brute_force(spark, mid_dir):
+    import re
+
+    from postalytics.functions.postal import department_of_value
+
+    rows = departments._localities(spark, mid_dir).select(S.NAME, S.ROUTING_LABEL, S.CODE_POSTAL).collect()
+    want = {}
+    for name, label, code in rows:
+        d = department_of_value(code)
+        n, c, m = want.get(d, (0, 0, 0))
+        both = name is not None and label is not None
+        mismatch = False
+        if both:
+            lab = re.sub(r"(^| )CEDEX( [0-9]+)?$", "", normalize_name_value(label)).strip(" ")
+            mismatch = normalize_name_value(name) != lab
+        want[d] = (n + 1, c + both, m + mismatch)
+    got = {r[0]: (r[1], r[2], r[3]) for r in quality.routing_label_mismatch(spark, mid_dir).collect()}
+    assert got == want
+
+
+def test_suspect_postal_codes_follow_their_rule(spark, small_dir):
+    out = geography.suspect_postal_codes(spark, small_dir).collect()
+    for r in out:
+        assert r["likely_departement"] != r[S.DEPARTMENT]
+        assert r["offset"] > max(3.0 * r["spread"], 0.5)
+
+
+def test_preview_rows_is_a_sub_multiset(spark, odd_dir):
+    from collections import Counter
+
+    sample = Counter(map(tuple, departments.preview_rows(spark, odd_dir).collect()))
+    table = Counter(map(tuple, departments._localities(spark, odd_dir).collect()))
+    assert sum(sample.values()) == 5
+    assert all(table[k] >= v for k, v in sample.items())
