@@ -1,13 +1,15 @@
 """Connected components of municipalities linked by shared postal codes.
 
 The graph is bipartite: municipalities on one side, trimmed postal codes on
-the other.  Components are found by min-label propagation with pointer
-jumping: every round each node takes the smallest label among its
-neighbours and each label jumps to its own label, so chains shrink
-geometrically rather than one hop per round.  Each round is a partially
-aggregated ``groupBy`` (a postal code shared by a huge municipality costs
-one row per map task), and the label table is stored between rounds so
-lineage stays short.
+the other, as one node set (ids prefixed ``c`` and ``p`` so that every
+municipality sorts before every code).  Components are found with the
+alternating large-star / small-star algorithm (Kiveris et al., "Connected
+Components in MapReduce and Beyond", 2014): each step links nodes to the
+smallest id in their neighbourhood, so every component collapses into a star
+around its smallest node in O(log² n) steps, whatever its diameter.  Each
+step is a partially aggregated minimum per node plus a join, edges never
+outnumber the input links, and no pairs are formed within a group.  The
+edge table is stored after each step so lineage stays short.
 """
 
 from __future__ import annotations
@@ -29,39 +31,72 @@ def postal_code_edges(df: DataFrame) -> DataFrame:
     )
 
 
-def components(df: DataFrame, max_rounds: int = 200, hops_per_round: int = 2) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    )
+
+
+def _normalized(pairs: DataFrame) -> DataFrame:
+    """Undirected edges as (smaller, larger) without self-loops or repeats."""
+    return (
+        pairs.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _star(edges: DataFrame, large: bool, small_nodes: bool) -> DataFrame:
+    """One large-star or small-star step."""
+    d = _both_ways(edges)
+    if not large:
+        d = d.where(F.col("dst") <= F.col("src"))
+    low = d.groupBy("src").agg(F.min("dst").alias("_m"))
+    low = low.select(F.col("src").alias("_u"), F.least(F.col("src"), F.col("_m")).alias("_m"))
+    if small_nodes:
+        low = F.broadcast(low)
+    joined = d.join(low, d["src"] == low["_u"])
+    if large:
+        out = joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("a"), F.col("_m").alias("b"))
+    else:
+        out = joined.select(F.col("dst").alias("a"), F.col("_m").alias("b")).unionByName(
+            low.select(F.col("_u").alias("a"), F.col("_m").alias("b"))
+        )
+    return _normalized(out)
+
+
+def _fingerprint(edges: DataFrame):
+    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
+def components(df: DataFrame, max_steps: int = 400) -> DataFrame:
     """One row per municipality: its component (smallest member code) and size."""
-    edges = materialize(postal_code_edges(df))
-    nodes = df.select(F.col(S.CODE_INSEE).alias("node")).where(F.col("node").isNotNull()).distinct()
-    labels = materialize(nodes.withColumn("label", F.col("node")))
-    # The label table has one row per municipality; when that is small the
-    # pointer jumps broadcast it, which also sidesteps the single hot join
-    # key that a converging giant component creates.
-    small = labels.count() <= BROADCAST_ROW_LIMIT
-    for _ in range(max_rounds):
-        stepped = labels.withColumn("_moved", F.lit(False))
-        for _ in range(hops_per_round):
-            per_code = edges.join(stepped, "node").groupBy("code").agg(F.min("label").alias("code_label"))
-            via_code = edges.join(per_code, "code").groupBy("node").agg(F.min("code_label").alias("cand"))
-            stepped = stepped.join(via_code, "node", "left").select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-                (F.col("_moved") | F.coalesce(F.col("cand") < F.col("label"), F.lit(False))).alias("_moved"),
-            )
-        # Pointer jumping: a node adopts the label of its label.
-        jump = stepped.select(F.col("node").alias("_ln"), F.col("label").alias("_ll"))
-        jump = F.broadcast(jump) if small else jump
-        labels = materialize(
-            stepped.join(jump, stepped["label"] == jump["_ln"], "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"), "_moved"
-            )
+    links = postal_code_edges(df)
+    edges = materialize(
+        _normalized(
+            links.select(F.concat(F.lit("c"), "node").alias("a"), F.concat(F.lit("p"), "code").alias("b"))
         )
-        if labels.where(F.col("_moved")).limit(1).count() == 0:
+    )
+    nodes = materialize(df.select(F.col(S.CODE_INSEE).alias("node")).where(F.col("node").isNotNull()).distinct())
+    small_nodes = nodes.count() + edges.select("b").distinct().count() <= BROADCAST_ROW_LIMIT
+    seen = _fingerprint(edges)
+    for _ in range(max_steps):
+        stepped = _star(_star(edges, large=True, small_nodes=small_nodes), large=False, small_nodes=small_nodes)
+        edges = materialize(stepped)
+        now = _fingerprint(edges)
+        if now == seen:
             break
-        labels = labels.drop("_moved")
+        seen = now
     else:
         raise RuntimeError("components did not converge")
-    labels = labels.drop("_moved")
+    # At convergence every component is a star around its smallest id, a municipality.
+    roots = _both_ways(edges).groupBy("src").agg(F.min("dst").alias("_m"))
+    roots = roots.where(F.col("src").startswith("c")).select(
+        F.expr("substring(src, 2)").alias("node"), F.expr("substring(least(src, _m), 2)").alias("label")
+    )
+    labels = nodes.join(roots, "node", "left").select(
+        "node", F.coalesce(F.col("label"), F.col("node")).alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     out = labels.join(sizes, "label")
     return out.select(

@@ -284,3 +284,16 @@ def test_preview_rows_is_a_sub_multiset(spark, odd_dir):
     table = Counter(map(tuple, departments._localities(spark, odd_dir).collect()))
     assert sum(sample.values()) == 5
     assert all(table[k] >= v for k, v in sample.items())
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up chain: municipality i shares a postal code with i + 1, so the diameter is large.
+    n = 300
+    rows = []
+    for i in range(n):
+        rows.append((f"M{i:04d}", "n", f"{10000 + i}", None, None, None))
+        rows.append((f"M{i:04d}", "n", f"{10000 + i + 1}", None, None, None))
+    rows.append(("Z0001", "n", "99999", None, None, None))
+    out = {r[0]: (r[1], r[2]) for r in graph.components(spark.createDataFrame(rows, RAW)).collect()}
+    assert all(out[f"M{i:04d}"] == ("M0000", n) for i in range(n))
+    assert out["Z0001"] == ("Z0001", 1)
