@@ -238,6 +238,12 @@ _SUMMARY_SCHEMA = T.StructType(
 )
 
 
+def utc_day(ts) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400 * 1_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(micros_per_day)).cast("int"))
+
+
 def change_windows_stream(changes_stream: DataFrame, root: str, checkpoint: str, allowance_days: int = 7):
     """Count changes per UTC day of change and department, in event time.
 
@@ -281,7 +287,7 @@ def change_windows_stream(changes_stream: DataFrame, root: str, checkpoint: str,
         kept = fresh.select(
             "change_id",
             "changed_at",
-            F.to_date("changed_at").alias("day"),
+            utc_day("changed_at").alias("day"),
             postal.department("code_postal").alias(S.DEPARTMENT),
         )
         write_batch(kept, kept_root, batch_id)
