@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postalytics import schemas as S
+from postalytics.operators import anchor, refine
 from postalytics.operators import changes as C
 from postalytics.sources import tables
 
@@ -40,3 +43,38 @@ def changes_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_history_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each effective change with the time range during which it held."""
     return C.validity_history(_feed(spark, data_dir))
+
+
+def department_seat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments whose seat moves once the change feed is applied, with old and new seat.
+
+    The seat is recomputed on the current table (after all changes) and
+    compared null-safely with the seat on the base table; departments that
+    gain or lose their only located row appear with a NULL on one side.
+    """
+    base = refine.with_department(tables.localities(spark, data_dir))
+    current = refine.with_department(C.apply_changes(tables.localities(spark, data_dir), _feed(spark, data_dir)))
+    before = anchor.department_seats(base).select(
+        F.col(S.DEPARTMENT).alias("_b_dept"),
+        F.col("seat_code_postal").alias("old_seat_code_postal"),
+        F.col("seat_gps").alias("old_seat_gps"),
+    )
+    after = anchor.department_seats(current).select(
+        F.col(S.DEPARTMENT).alias("_a_dept"),
+        F.col("seat_code_postal").alias("new_seat_code_postal"),
+        F.col("seat_gps").alias("new_seat_gps"),
+    )
+    both = before.join(after, before["_b_dept"].eqNullSafe(after["_a_dept"]), "full_outer")
+    moved = ~(
+        F.col("old_seat_code_postal").eqNullSafe(F.col("new_seat_code_postal"))
+        & F.col("old_seat_gps").eqNullSafe(F.col("new_seat_gps"))
+    )
+    return both.where(moved).select(
+        F.when(F.col("_b_dept").isNotNull() | F.col("_a_dept").isNull(), F.col("_b_dept"))
+        .otherwise(F.col("_a_dept"))
+        .alias(S.DEPARTMENT),
+        "old_seat_code_postal",
+        "old_seat_gps",
+        "new_seat_code_postal",
+        "new_seat_gps",
+    )

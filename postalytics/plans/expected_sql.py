@@ -424,3 +424,19 @@ REFINED_WRITE_BY_DEPARTMENT = f"""
 SELECT code_commune_insee, nom_de_la_commune, code_postal, ligne_5, libelle_d_acheminement,
        {_lat('coordonnees_gps')} AS latitude, {_lon('coordonnees_gps')} AS longitude, {DEPT} AS departement
 FROM localities"""
+
+_SEAT_OF = """
+SELECT departement, code_postal AS cp, coordonnees_gps AS gps FROM (
+  SELECT *, row_number() OVER (PARTITION BY departement
+                               ORDER BY code_postal ASC NULLS FIRST, coordonnees_gps ASC) AS rn
+  FROM (SELECT *, {dept} AS departement FROM ({rows}) r) a WHERE coordonnees_gps IS NOT NULL
+) s WHERE rn = 1"""
+
+DEPARTMENT_SEAT_CHANGES = f"""
+WITH old AS ({_SEAT_OF.format(dept=DEPT, rows="SELECT * FROM localities")}),
+new AS ({_SEAT_OF.format(dept=DEPT, rows=CHANGES_CURRENT_STATE)})
+SELECT coalesce(old.departement, new.departement) AS departement,
+       old.cp AS old_seat_code_postal, old.gps AS old_seat_gps,
+       new.cp AS new_seat_code_postal, new.gps AS new_seat_gps
+FROM old FULL OUTER JOIN new ON old.departement IS NOT DISTINCT FROM new.departement
+WHERE old.cp IS DISTINCT FROM new.cp OR old.gps IS DISTINCT FROM new.gps"""
