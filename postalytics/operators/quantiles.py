@@ -73,15 +73,14 @@ def group_quantile(
     def lookup_of(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
-    state = materialize(
-        stats.select(
-            *keys,
-            "_lo",
-            "_hi",
-            F.col("_n").alias("_m"),
-            _rank_for(q, F.col("_n")).alias("_k"),
-        ).withColumn("_done", (F.col("_m") == 0) | (F.col("_lo") == F.col("_hi")))
-    )
+    # A projection of the stored statistics; only narrowed states are stored anew.
+    state = stats.select(
+        *keys,
+        "_lo",
+        "_hi",
+        F.col("_n").alias("_m"),
+        _rank_for(q, F.col("_n")).alias("_k"),
+    ).withColumn("_done", (F.col("_m") == 0) | (F.col("_lo") == F.col("_hi")))
 
     for _ in range(max_rounds):
         active_cond = ~F.col("_done") & (F.col("_m") > exact_limit)
