@@ -82,3 +82,27 @@ def test_change_windows_do_not_depend_on_batch_split(spark, mid_dir):
             J.run_to_completion(J.change_windows_stream(stream, f"{root}/state", f"{root}/ck"))
         results.append(_rows(J.change_window_counts(spark, f"{root}/state")))
     assert results[0] == results[1]
+
+
+def test_extract_ingest_stream_processes_each_file_once(spark, scratch_dir):
+    # Made-up extract files landing one by one, with a restart after each.
+    header = "code_commune_insee;nom_de_la_commune;code_postal;ligne_5;libelle_d_acheminement;coordonnees_gps"
+    batches = [
+        ["01001;A;01400;;A;46.1,4.9", "01002;B;01400;X;B;"],
+        ["2A004;C;20000;;C;41.9,8.7"],
+        ["02001;D;02100;;D;49.5,3.6", "02001;D;02100;;D;49.5,3.6"],
+    ]
+    landing = os.path.join(scratch_dir, "landing")
+    root = work_path(spark, "test-stream-ingest")
+    for i, lines in enumerate(batches):
+        folder = os.path.join(landing, f"drop{i}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, f"extract_{i}.csv"), "w", encoding="utf-8") as f:
+            f.write("\n".join([header] + lines) + "\n")
+        query = J.extract_ingest_stream(spark, f"{landing}/*/*.csv", f"{root}/table", f"{root}/ck")
+        J.run_to_completion(query)
+    got = sorted(map(tuple, spark.read.parquet(f"{root}/table").collect()), key=repr)
+    want = sorted(
+        (tuple(v if v != "" else None for v in line.split(";")) for lines in batches for line in lines), key=repr
+    )
+    assert got == want
