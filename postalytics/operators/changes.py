@@ -152,3 +152,48 @@ def most_changed(changes: DataFrame, n: int = 20) -> DataFrame:
     return head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long")).select(
         "position", *S.ENTRY_KEY, "nb_changes"
     ).orderBy("position")
+
+
+def commune_summary(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per municipality code, its changes by type and the share of its entries they touch.
+
+    Base entries and changes (replays removed) are tagged and unioned, then
+    aggregated twice: once per entry key, which says whether the entry is in
+    the base table and how often each change type hits it, and once per
+    municipality.  Both aggregations combine partially before their
+    shuffle, so a municipality with a very large share of rows or changes
+    still costs only one row per map task; no join is needed.
+
+    An entry counts as touched when the base table holds it and at least one
+    add, update or remove refers to it; changes of any other type are
+    counted as ``nb_unknown_type`` only.  ``touched_share`` is NULL for a
+    municipality with no base entry.  NULL codes form a group of their own.
+    """
+    t = normalized_type()
+    kind = F.when(t.isin(*CHANGE_TYPES), t).otherwise(F.lit("unknown"))
+    zero = F.lit(0).cast("long")
+    from_base = base.select(
+        *S.ENTRY_KEY, F.lit(1).cast("long").alias("_in_base"), *[zero.alias(f"_{k}") for k in (*CHANGE_TYPES, "unknown")]
+    )
+    from_feed = without_replays(changes).withColumn("_kind", kind).select(
+        *S.ENTRY_KEY,
+        zero.alias("_in_base"),
+        *[(F.col("_kind") == F.lit(k)).cast("long").alias(f"_{k}") for k in (*CHANGE_TYPES, "unknown")],
+    )
+    counted = [f"_{k}" for k in (*CHANGE_TYPES, "unknown")]
+    per_entry = from_base.unionByName(from_feed).groupBy(*S.ENTRY_KEY).agg(
+        F.max("_in_base").alias("_in_base"), *[F.sum(c).alias(c) for c in counted]
+    )
+    known = F.col("_add") + F.col("_update") + F.col("_remove")
+    touched = ((F.col("_in_base") == 1) & (known > 0)).cast("long")
+    out = per_entry.groupBy(S.CODE_INSEE).agg(
+        F.sum(known + F.col("_unknown")).alias("nb_changes"),
+        F.sum("_add").alias("nb_adds"),
+        F.sum("_update").alias("nb_updates"),
+        F.sum("_remove").alias("nb_removes"),
+        F.sum("_unknown").alias("nb_unknown_type"),
+        F.sum("_in_base").alias("nb_entries"),
+        F.sum(touched).alias("nb_entries_touched"),
+    )
+    share = F.when(F.col("nb_entries") > 0, F.col("nb_entries_touched") / F.col("nb_entries"))
+    return out.withColumn("touched_share", share.cast("double"))

@@ -78,3 +78,8 @@ def department_seat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "new_seat_code_postal",
         "new_seat_gps",
     )
+
+
+def commune_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per municipality, changes by type and the share of its entries touched by the feed."""
+    return C.commune_summary(tables.localities(spark, data_dir), _feed(spark, data_dir))

@@ -440,3 +440,34 @@ SELECT coalesce(old.departement, new.departement) AS departement,
        new.cp AS new_seat_code_postal, new.gps AS new_seat_gps
 FROM old FULL OUTER JOIN new ON old.departement IS NOT DISTINCT FROM new.departement
 WHERE old.cp IS DISTINCT FROM new.cp OR old.gps IS DISTINCT FROM new.gps"""
+
+_KEY_MATCH = """{a}.code_commune_insee IS NOT DISTINCT FROM {b}.code_commune_insee
+   AND {a}.code_postal IS NOT DISTINCT FROM {b}.code_postal AND {a}.ligne_5 IS NOT DISTINCT FROM {b}.ligne_5"""
+
+COMMUNE_CHANGE_SUMMARY = f"""
+WITH entries AS (SELECT DISTINCT code_commune_insee, code_postal, ligne_5 FROM localities),
+changes AS (
+  SELECT DISTINCT change_id, code_commune_insee, code_postal, ligne_5,
+         CASE WHEN {_TYPE} IN ('add', 'update', 'remove') THEN {_TYPE} ELSE 'unknown' END AS kind
+  FROM locality_changes
+),
+touched AS (
+  SELECT DISTINCT e.* FROM entries e JOIN changes c ON {_KEY_MATCH.format(a="e", b="c")} WHERE c.kind <> 'unknown'
+),
+communes AS (SELECT code_commune_insee FROM entries UNION SELECT code_commune_insee FROM changes),
+ch AS (
+  SELECT code_commune_insee, count(*) AS n, count(*) FILTER (WHERE kind = 'add') AS a,
+         count(*) FILTER (WHERE kind = 'update') AS u, count(*) FILTER (WHERE kind = 'remove') AS r,
+         count(*) FILTER (WHERE kind = 'unknown') AS x
+  FROM changes GROUP BY code_commune_insee
+),
+en AS (SELECT code_commune_insee, count(*) AS n FROM entries GROUP BY code_commune_insee),
+tc AS (SELECT code_commune_insee, count(*) AS n FROM touched GROUP BY code_commune_insee)
+SELECT m.code_commune_insee, coalesce(ch.n, 0) AS nb_changes, coalesce(ch.a, 0) AS nb_adds,
+       coalesce(ch.u, 0) AS nb_updates, coalesce(ch.r, 0) AS nb_removes, coalesce(ch.x, 0) AS nb_unknown_type,
+       coalesce(en.n, 0) AS nb_entries, coalesce(tc.n, 0) AS nb_entries_touched,
+       CASE WHEN coalesce(en.n, 0) > 0 THEN coalesce(tc.n, 0) / en.n END AS touched_share
+FROM communes m
+LEFT JOIN ch ON m.code_commune_insee IS NOT DISTINCT FROM ch.code_commune_insee
+LEFT JOIN en ON m.code_commune_insee IS NOT DISTINCT FROM en.code_commune_insee
+LEFT JOIN tc ON m.code_commune_insee IS NOT DISTINCT FROM tc.code_commune_insee"""

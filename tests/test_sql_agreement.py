@@ -51,6 +51,7 @@ CASES = [
     (changes.changes_current_state, X.CHANGES_CURRENT_STATE),
     (changes.change_history_validity, X.CHANGE_HISTORY_VALIDITY),
     (changes.department_seat_changes, X.DEPARTMENT_SEAT_CHANGES),
+    (changes.commune_change_summary, X.COMMUNE_CHANGE_SUMMARY),
     (geography.department_bounding_boxes, X.DEPARTMENT_BOUNDING_BOXES),
     (geography.department_centroids, X.DEPARTMENT_CENTROIDS),
     (geography.centroid_distance_stats, X.CENTROID_DISTANCE_STATS),
