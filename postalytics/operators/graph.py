@@ -57,11 +57,12 @@ def _star(edges: DataFrame, large: bool, small_nodes: bool) -> DataFrame:
         low = F.broadcast(low)
     joined = d.join(low, d["src"] == low["_u"])
     if large:
-        out = joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("a"), F.col("_m").alias("b"))
-    else:
-        out = joined.select(F.col("dst").alias("a"), F.col("_m").alias("b")).unionByName(
-            low.select(F.col("_u").alias("a"), F.col("_m").alias("b"))
-        )
+        # At most one row per input edge and never a self-loop (dst > src >= _m); repeats are
+        # left for the small-star step, whose output is deduplicated, saving a shuffle.
+        return joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("a"), F.col("_m").alias("b"))
+    out = joined.select(F.col("dst").alias("a"), F.col("_m").alias("b")).unionByName(
+        low.select(F.col("_u").alias("a"), F.col("_m").alias("b"))
+    )
     return _normalized(out)
 
 
