@@ -72,6 +72,14 @@ def test_nearest_points_at_scale_matches_neighbourhood(spark, small_dir):
         assert math.isclose(got[p], best, rel_tol=1e-12, abs_tol=1e-15)
 
 
+@pytest.mark.parametrize("limit", [0, 400])
+def test_nearest_points_same_with_shuffled_or_mixed_grid_sizes(spark, odd_dir, limit):
+    loc = departments._localities(spark, odd_dir)
+    everything_broadcast = sorted(map(tuple, spatial.nearest_points(loc).collect()))
+    split = sorted(map(tuple, spatial.nearest_points(loc, probe_broadcast_rows=limit).collect()))
+    assert split == everything_broadcast
+
+
 def test_components_union_find(spark):
     rows = [
         ("A", "10000"), ("B", "10000"), ("B", " 20000"), ("C", "20000 "), ("D", "30000"),
