@@ -18,12 +18,12 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd_dir, ansi):
     loc = tables.localities(spark, odd_dir)
     try:
         spark.conf.set("spark.sql.ansi.enabled", "true")
-        reference_rows = _sorted(anchor.with_seat_distance(refine.with_department(refine.split_coordinates(loc, keep_text=True))))
+        ansi_on_rows = _sorted(anchor.with_seat_distance(refine.with_department(refine.split_coordinates(loc, keep_text=True))))
         spark.conf.set("spark.sql.ansi.enabled", ansi)
         rows = _sorted(anchor.with_seat_distance(refine.with_department(refine.split_coordinates(loc, keep_text=True))))
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
-    assert rows == reference_rows
+    assert rows == ansi_on_rows
 
 
 def test_anchor_ignores_input_partitioning(spark, odd_dir):
