@@ -1,8 +1,9 @@
 """Connected components of municipalities linked by shared postal codes.
 
-The graph is bipartite: municipalities on one side, trimmed postal codes on
-the other, as one node set (ids prefixed ``c`` and ``p`` so that every
-municipality sorts before every code).  Components are found with the
+Municipalities are linked through trimmed postal codes.  Each code is first
+replaced by a star around its smallest municipality (a partially aggregated
+minimum per code and a join), so the graph holds municipalities only and at
+most one edge per (municipality, code) link.  Components are found with the
 alternating large-star / small-star algorithm (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014): each step links nodes to the
 smallest id in their neighbourhood, so every component collapses into a star
@@ -73,13 +74,14 @@ def _fingerprint(edges: DataFrame):
 def components(df: DataFrame, max_steps: int = 400) -> DataFrame:
     """One row per municipality: its component (smallest member code) and size."""
     links = postal_code_edges(df)
+    # Each postal code first becomes a star around its smallest municipality, which removes
+    # code nodes from the graph without changing which municipalities are connected.
+    code_min = links.groupBy("code").agg(F.min("node").alias("_root"))
     edges = materialize(
-        _normalized(
-            links.select(F.concat(F.lit("c"), "node").alias("a"), F.concat(F.lit("p"), "code").alias("b"))
-        )
+        _normalized(links.join(code_min, "code").select(F.col("node").alias("a"), F.col("_root").alias("b")))
     )
     nodes = materialize(df.select(F.col(S.CODE_INSEE).alias("node")).where(F.col("node").isNotNull()).distinct())
-    small_nodes = nodes.count() + edges.select("b").distinct().count() <= BROADCAST_ROW_LIMIT
+    small_nodes = nodes.count() <= BROADCAST_ROW_LIMIT
     seen = _fingerprint(edges)
     for _ in range(max_steps):
         stepped = _star(_star(edges, large=True, small_nodes=small_nodes), large=False, small_nodes=small_nodes)
@@ -90,11 +92,9 @@ def components(df: DataFrame, max_steps: int = 400) -> DataFrame:
         seen = now
     else:
         raise RuntimeError("components did not converge")
-    # At convergence every component is a star around its smallest id, a municipality.
+    # At convergence every component is a star around its smallest municipality.
     roots = _both_ways(edges).groupBy("src").agg(F.min("dst").alias("_m"))
-    roots = roots.where(F.col("src").startswith("c")).select(
-        F.expr("substring(src, 2)").alias("node"), F.expr("substring(least(src, _m), 2)").alias("label")
-    )
+    roots = roots.select(F.col("src").alias("node"), F.least("src", "_m").alias("label"))
     labels = nodes.join(roots, "node", "left").select(
         "node", F.coalesce(F.col("label"), F.col("node")).alias("label")
     )
