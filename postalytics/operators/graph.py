@@ -1,16 +1,17 @@
-"""Connected components of municipalities linked by shared postal codes.
-
-Municipalities are linked through trimmed postal codes.  Each code is first
-replaced by a star around its smallest municipality (a partially aggregated
-minimum per code and a join), so the graph holds municipalities only and at
-most one edge per (municipality, code) link.  Components are found with the
-alternating large-star / small-star algorithm (Kiveris et al., "Connected
-Components in MapReduce and Beyond", 2014): each step links nodes to the
-smallest id in their neighbourhood, so every component collapses into a star
-around its smallest node in O(log² n) steps, whatever its diameter.  Each
-step is a partially aggregated minimum per node plus a join, edges never
-outnumber the input links, and no pairs are formed within a group.  The
-edge table is stored after each step so lineage stays short.
+"""Connected components: of any edge table, and of municipalities linked by shared postal codes.
+
+Components are found with the alternating large-star / small-star algorithm
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): each
+step links nodes to the smallest id in their neighbourhood, so every component
+collapses into a star around its smallest node in O(log² n) steps, whatever
+its diameter.  Each step is a partially aggregated minimum per node plus a
+join, edges never outnumber the input links, and no pairs are formed within a
+group.  The edge table is stored after each step so lineage stays short.
+
+A node may be linked to a third of all others.  Minima too many to broadcast
+are stored before they are joined, and the joined edges are stored before
+they are deduplicated; adaptive execution can then split the large node's
+edges over many tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from postalytics import schemas as S
 from postalytics.functions.postal import trimmed
-from postalytics.runtime import BROADCAST_ROW_LIMIT, materialize
+from postalytics.runtime import BROADCAST_ROW_LIMIT, materialize, materialize_measured, temporary_tables
 
 
 def postal_code_edges(df: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def postal_code_edges(df: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    return edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select(
+        F.col("e.a").alias("src"), F.col("e.b").alias("dst")
     )
 
 
@@ -47,59 +48,70 @@ def _normalized(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _joined(big: DataFrame, per_key: DataFrame, key: str, small: bool) -> DataFrame:
+    """``big`` joined to its per-key values, such that one key's rows can be split over tasks."""
+    if small:
+        return big.join(F.broadcast(per_key), key)
+    return materialize(big.join(materialize(per_key), key))
+
+
 def _star(edges: DataFrame, large: bool, small_nodes: bool) -> DataFrame:
     """One large-star or small-star step."""
-    d = _both_ways(edges)
-    if not large:
-        d = d.where(F.col("dst") <= F.col("src"))
-    low = d.groupBy("src").agg(F.min("dst").alias("_m"))
-    low = low.select(F.col("src").alias("_u"), F.least(F.col("src"), F.col("_m")).alias("_m"))
-    if small_nodes:
-        low = F.broadcast(low)
-    joined = d.join(low, d["src"] == low["_u"])
+    d = _both_ways(edges) if large else edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    low = d.groupBy("src").agg(F.min("dst").alias("_m")).select("src", F.least("src", "_m").alias("_m"))
+    joined = _joined(d, low, "src", small_nodes)
     if large:
         # At most one row per input edge and never a self-loop (dst > src >= _m); repeats are
         # left for the small-star step, whose output is deduplicated, saving a shuffle.
-        return joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("a"), F.col("_m").alias("b"))
-    out = joined.select(F.col("dst").alias("a"), F.col("_m").alias("b")).unionByName(
-        low.select(F.col("_u").alias("a"), F.col("_m").alias("b"))
-    )
-    return _normalized(out)
-
-
-def _fingerprint(edges: DataFrame):
-    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
-
-def components(df: DataFrame, max_steps: int = 400) -> DataFrame:
-    """One row per municipality: its component (smallest member code) and size."""
-    links = postal_code_edges(df)
-    # Each postal code first becomes a star around its smallest municipality, which removes
-    # code nodes from the graph without changing which municipalities are connected.
+        return joined.where(F.col("dst") > F.col("src")).select(F.col("_m").alias("a"), F.col("dst").alias("b"))
+    # The centre itself is linked too, by the row of its smallest neighbour.
+    child = F.when(F.col("dst") == F.col("_m"), F.col("src")).otherwise(F.col("dst"))
+    return _normalized(joined.select(child.alias("a"), F.col("_m").alias("b")))
+
+
+def connected_components(edges: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Each node of ``edges`` (columns ``a`` and ``b`` of one orderable type) with its component.
+
+    Returns ``node`` and ``component``, the smallest node it is connected
+    with.  Edges may repeat, run either way or join a node to itself; NULL
+    ends are ignored.
+    """
+    spark = edges.sparkSession
+    measures = {"n": F.count(F.lit(1)), "sum": F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))}
+    edges = edges.select("a", "b").where("a is not null and b is not null")
+    with temporary_tables(spark) as tables:
+        loops = materialize(edges.where("a = b").select(F.col("a").alias("node")).distinct())
+        edges, seen = materialize_measured(_normalized(edges), **measures)
+        small = 2 * seen["n"] <= broadcast_rows
+        while True:
+            stepped = _star(_star(edges, large=True, small_nodes=small), large=False, small_nodes=small)
+            edges, now = materialize_measured(stepped, **measures)
+            if now == seen:
+                break
+            seen = now
+        # Every component is now a star around its smallest node.
+        members = edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
+        centres = edges.select("a").union(loops).distinct().select(F.col("a").alias("node"), F.col("a").alias("component"))
+        labels = members.unionByName(centres).groupBy("node").agg(F.min("component").alias("component"))
+        return tables.keep(labels)
+
+
+def components(df: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """One row per municipality: its component (smallest member code) and size.
+
+    Each postal code first becomes a star around its smallest municipality,
+    which removes code nodes from the graph without changing which
+    municipalities are connected.
+    """
+    links = materialize(postal_code_edges(df))
     code_min = links.groupBy("code").agg(F.min("node").alias("_root"))
-    edges = materialize(
-        _normalized(links.join(code_min, "code").select(F.col("node").alias("a"), F.col("_root").alias("b")))
-    )
-    nodes = materialize(df.select(F.col(S.CODE_INSEE).alias("node")).where(F.col("node").isNotNull()).distinct())
-    small_nodes = nodes.count() <= BROADCAST_ROW_LIMIT
-    seen = _fingerprint(edges)
-    for _ in range(max_steps):
-        stepped = _star(_star(edges, large=True, small_nodes=small_nodes), large=False, small_nodes=small_nodes)
-        edges = materialize(stepped)
-        now = _fingerprint(edges)
-        if now == seen:
-            break
-        seen = now
-    else:
-        raise RuntimeError("components did not converge")
-    # At convergence every component is a star around its smallest municipality.
-    roots = _both_ways(edges).groupBy("src").agg(F.min("dst").alias("_m"))
-    roots = roots.select(F.col("src").alias("node"), F.least("src", "_m").alias("label"))
-    labels = nodes.join(roots, "node", "left").select(
-        "node", F.coalesce(F.col("label"), F.col("node")).alias("label")
-    )
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    out = labels.join(sizes, "label")
-    return out.select(
-        F.col("node").alias(S.CODE_INSEE), F.col("label").alias("component"), F.col("component_size").cast("long")
+    edges = _joined(links, code_min, "code", links.count() <= broadcast_rows)
+    labels = connected_components(edges.select(F.col("node").alias("a"), F.col("_root").alias("b")), broadcast_rows)
+    alone = df.select(F.col(S.CODE_INSEE).alias("node")).where(F.col("node").isNotNull()).distinct()
+    labels = materialize(
+        labels.unionByName(alone.withColumn("component", F.col("node")))
+        .groupBy("node").agg(F.min("component").alias("component"))
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    out = labels.join(materialize(sizes), "component")
+    return out.select(F.col("node").alias(S.CODE_INSEE), "component", F.col("component_size").cast("long"))

@@ -1,52 +1,44 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts.
+"""Session-level helpers: the shared work folder, staged tables and size-checked broadcasts.
 
 Intermediate results that must survive the loss of an executor are written
 as Parquet tables under the cluster's checkpoint folder
-(``spark.checkpoint.dir``), never to a machine-local temporary folder.  Only a local-mode session with no
-checkpoint folder configured gets a private one, so that tests and laptops
-work out of the box.
+(``spark.checkpoint.dir``).  A session without one uses a folder beside its
+warehouse tables, which every executor reaches too.
 """
 
 from __future__ import annotations
 
-import tempfile
+import contextvars
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a computed lookup table may have to be broadcast.
 BROADCAST_ROW_LIMIT = 200_000
 
+_open_tables: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("open_tables", default=None)
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's reliable checkpoint folder, setting one only when unset.
 
-    A cluster must name a shared folder in ``spark.checkpoint.dir``; a
-    local-mode session without one gets a fresh private folder.
-    """
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, set under the warehouse only where none is named."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a shared folder on a cluster; "
-            "it is used for checkpoints and job outputs"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="postalytics-checkpoint-"))
+    sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
@@ -61,14 +53,57 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage like a reliable checkpoint, computes ``df`` only
     once, and survives the loss of any executor because the files live in
-    the shared folder.
+    the shared folder.  Inside :class:`temporary_tables` the table goes when
+    the block ends.
     """
     spark = df.sparkSession
     path = work_path(spark, "stage")
-    df.write.mode("overwrite").parquet(path)
+    tables = _open_tables.get()
+    if tables is not None:
+        tables.append(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, with aggregates of the rows taken while they are written."""
+    seen = Observation()
+    table = materialize(df.observe(seen, *[column.alias(name) for name, column in measures.items()]))
+    return table, seen.get
+
+
+class temporary_tables:
+    """Removes the tables that :func:`materialize` wrote inside the block.
+
+    ``keep`` writes a result that outlives it::
+
+        with temporary_tables(spark) as tables:
+            ...
+            return tables.keep(result)
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __enter__(self) -> temporary_tables:
+        self.token = _open_tables.set(self.paths)
+        return self
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        _open_tables.reset(self.token)
+        try:
+            return materialize(df)
+        finally:
+            self.token = _open_tables.set(self.paths)
+
+    def __exit__(self, *error) -> None:
+        _open_tables.reset(self.token)
+        for path in self.paths:
+            fs, hpath = _file_system(self.spark, path)
+            fs.delete(hpath, True)
+
+
 def bounded_broadcast(
     df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialized: bool = False
 ) -> DataFrame:
