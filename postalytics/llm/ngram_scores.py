@@ -16,31 +16,64 @@ from postalytics.llm.word_dedup import word_values
 from postalytics.runtime import materialize
 
 BACKOFF = 0.4
+# A word that makes up at least one in so many words is common; there are no more common words than that.
+COMMON_SHARE = 1 << 17
 
 
-def _document_bigrams(documents: DataFrame) -> DataFrame:
-    """Each document's distinct word pairs: hashes of both words and how often they follow each other.
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (mixed(before.view(np.uint64)) + words.view(np.uint64)).view(np.int64)
 
-    A document's first word follows 0.
+
+def _following(words: np.ndarray) -> np.ndarray:
+    """The word before each word of a document; 0 before its first."""
+    return np.concatenate(([0], words[:-1])).astype(np.int64)
+
+
+def _ngram_counts(documents: DataFrame) -> DataFrame:
+    """How often words (``before`` is NULL) and word pairs occur, summed over each batch of documents."""
+    schema = "before long, word long, times long"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [word_values(text.as_py()).view(np.int64) for text in batch.column("text")]
+            words = np.concatenate([*texts, np.zeros(0, np.int64)])
+            before = np.concatenate([*map(_following, filter(len, texts)), np.zeros(0, np.int64)])
+            single, times = np.unique(words, return_counts=True)
+            _, first, together = np.unique(_pair_keys(before, words), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({
+                "before": pa.concat_arrays([pa.nulls(len(single), pa.int64()), pa.array(before[first])]),
+                "word": pa.array(np.concatenate((single, words[first]))),
+                "times": pa.array(np.concatenate((times, together))),
+            })
+
+    return documents.select("text").mapInArrow(count, schema)
+
+
+def _document_ngrams(documents: DataFrame, common: np.ndarray, values: np.ndarray) -> DataFrame:
+    """Each document's distinct pairs and uncommon words as ``key`` with their number as ``weight``.
+
+    Key 0 has what is known of the document already: its number of words
+    ``n`` and, as ``weight``, the summed values of its common words.
     """
-    numbers = ["before", "word", "times"]
-    schema = T.StructType(repeats.key_fields(documents) + [T.StructField(n, T.LongType()) for n in numbers])
+    fields = [T.StructField("key", T.LongType()), T.StructField("weight", T.DoubleType()), T.StructField("n", T.LongType())]
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
+            rows, keys, weights, numbers = [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 words = word_values(text.as_py()).view(np.int64)
-                if len(words):
-                    before = np.concatenate(([0], words[:-1]))
-                    _, first, times = np.unique(mixed(before.view(np.uint64)) + words.view(np.uint64), return_index=True, return_counts=True)
-                    rows.append(np.full(len(first), i))
-                    found.append((before[first], words[first], times))
+                place = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
+                known = common[place] == words if len(common) else np.zeros(len(words), bool)
+                own, times = np.unique(np.concatenate((words[~known], _pair_keys(_following(words), words) if len(words) else words)), return_counts=True)
+                rows.append(np.full(len(own) + 1, i))
+                keys += [[0], own]
+                weights += [[values[place[known]].sum()], times]
+                numbers += [[len(words)], np.zeros(len(own), np.int64)]
             if rows:
-                columns = dict(zip(numbers, map(np.concatenate, zip(*found))))
+                columns = {"key": np.concatenate(keys).astype(np.int64), "weight": np.concatenate(weights).astype(float), "n": np.concatenate(numbers).astype(np.int64)}
                 yield repeats.take_rows(batch, ["doc", "body"], np.concatenate(rows), columns)
 
-    return documents.mapInArrow(explode, schema)
+    return documents.mapInArrow(explode, T.StructType(repeats.key_fields(documents) + fields))
 
 
 def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_count: int = 2) -> DataFrame:
@@ -48,9 +81,11 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     A word that follows another at least ``min_count`` times in the corpus
     scores the share of its followings; any other word scores ``BACKOFF``
-    times its share of all words.  The backed-off score is summed for every
-    word from the word counts, and what known pairs gain over it from the
-    pair counts, so each count table is joined once to the documents' n-grams.
+    times its share of all words.  A document's score is thus the backed-off
+    value of each word plus what each known pair gains over it.  Both are
+    values of single n-grams: one table holds them by 64-bit hash, is joined
+    to the documents' n-grams and the products are summed.  Words so common
+    that their number is bounded get their value without that join.
 
     Returns ``id_col``, ``n_words``, ``log_score`` (natural logarithm, summed)
     and ``mean_log_score``.  Texts that are NULL or have no words score 0 with
@@ -58,31 +93,34 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     as they occur.
     """
     documents = repeats.keyed_documents(docs, id_col, text_col)
-    grams = _document_bigrams(documents)
-    words = materialize(grams.groupBy("word").agg(F.sum("times").alias("count")))
+    counts = _ngram_counts(documents).groupBy("before", "word").agg(F.sum("times").alias("count"))
+    counts = materialize(counts.where((F.col("count") >= min_count) | F.col("before").isNull()))
+    words = counts.where("before is null").select("word", "count")
     total = words.agg(F.sum("count")).first()[0] or 1
-    base = words.select("word", F.log(F.col("count") * (BACKOFF / total)).alias("value"))
-    followed = F.when(F.col("before") == 0, F.lit(total)).otherwise(F.col("preceding"))
-    pairs = grams.groupBy("before", "word").agg(F.sum("times").alias("together")).where(F.col("together") >= min_count)
+    base = F.log(F.col("count") * (BACKOFF / total))
+    known = words.where(F.col("count") * COMMON_SHARE >= total).select("word", base.alias("value")).orderBy("word").toPandas()
+    common, common_values = known["word"].to_numpy(np.int64), known["value"].to_numpy(float)
+
+    pairs = counts.where("before is not null").withColumnRenamed("count", "together")
     preceding = words.select(F.col("word").alias("before"), F.col("count").alias("preceding"))
-    gains = materialize(
-        pairs.join(preceding, "before", "left").join(base, "word").select(
-            "before", "word", (F.log(F.col("together") / followed) - F.col("value")).alias("value")
-        )
-    )
-    key = ["doc", "body"]
-    value = (F.sum(F.col("times") * F.col("value"))).alias("value")
-    sums = grams.join(base, "word").groupBy(*key).agg(F.sum("times").alias("n"), value).unionByName(
-        grams.join(gains, ["before", "word"]).groupBy(*key).agg(F.lit(0).cast("long").alias("n"), value)
-    )
-    # Rows with equal id and text are one key here; each of them brought the same n-grams.
-    copies = documents.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
-    scores = sums.groupBy(*key).agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
-    out = copies.join(scores, repeats.same_document(copies, scores), "left").select(
-        copies["doc"].alias(id_col), "copies", "n", "value"
+    pairs = pairs.join(preceding, "before", "left").join(words, "word")
+    share = F.col("together") / F.when(F.col("before") == 0, total).otherwise(F.col("preceding"))
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _pair_keys(*(batch.column(n).to_numpy() for n in ("before", "word")))
+            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "value": batch.column("value")})
+
+    gains = pairs.select("before", "word", (F.log(share) - base).alias("value")).mapInArrow(add_keys, "key long, value double")
+    uncommon = words.where(F.col("count") * COMMON_SHARE < total).select(F.col("word").alias("key"), base.alias("value"))
+    one = docs.sparkSession.range(1).select(F.col("id").alias("key"), F.lit(1.0).alias("value"))
+    values = materialize(gains.unionByName(uncommon).unionByName(one))
+
+    # Rows with equal id and text are one key; each of them brought the same n-grams.
+    scores = _document_ngrams(documents, common, common_values).join(values, "key").groupBy("doc", "body").agg(
+        F.sum("n").alias("n"), F.sum(F.col("weight") * F.col("value")).alias("value"), F.count_if(F.col("key") == 0).alias("copies")
     )
-    out = out.select(
-        id_col, (F.coalesce("n", F.lit(0)) / F.col("copies")).cast("long").alias("n_words"),
-        (F.coalesce("value", F.lit(0.0)) / F.col("copies")).alias("log_score"), F.explode(F.expr("sequence(1L, copies)")).alias("_copy"),
-    ).drop("_copy")
-    return out.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
+    return scores.select(
+        F.col("doc").alias(id_col), (F.col("n") / F.col("copies")).cast("long").alias("n_words"),
+        (F.col("value") / F.col("copies")).alias("log_score"), F.explode(F.expr("sequence(1L, copies)")).alias("_copy"),
+    ).drop("_copy").withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
