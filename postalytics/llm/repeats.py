@@ -60,7 +60,8 @@ def repeated_contexts(documents: DataFrame, values: Callable[[bytes], np.ndarray
 
     schema = T.StructType(key_fields(documents) + [T.StructField(n, T.LongType()) for n in NUMBERS])
     rows = materialize(documents.mapInArrow(find, schema))
-    common = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored first, so that the join reads both sides from plain shuffles and can split a hot anchor.
+    common = materialize(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     return materialize(rows.join(common, "anchor", "left_semi"))
 
 
