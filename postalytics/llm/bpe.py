@@ -9,17 +9,15 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postalytics.llm.repeats import text_slices
 from postalytics.llm.vocabulary import PRE_TOKENS, Vocabulary, shared_vocabulary
 
 _PRE_TOKEN = regex.compile(PRE_TOKENS)
-# Texts indexed at once; their words, positions and ids take some thirty times as much memory.
-_SLICE_BYTES = 8_000_000
 
 
 class PairIndex:
@@ -134,14 +132,6 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return ids[take].astype(np.int32), sizes
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch's rows in slices of about ``_SLICE_BYTES`` of text, or of one longer text."""
-    sizes = pc.fill_null(pc.binary_length(batch.column("_text")), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
-    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
-
-
 def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every whole text as token ids: ``id_col`` and ``ids`` (array of int).
 
@@ -152,7 +142,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
     schema = T.StructType([docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in _slices(batch)):
+        for part in (part for batch in batches for part in text_slices(batch, "_text")):
             texts = [text or "" for text in part.column("_text").to_pylist()]
             ids, sizes = encode_texts(texts, vocabulary())
             offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)

@@ -34,7 +34,7 @@ def _ngram_counts(documents: DataFrame) -> DataFrame:
     schema = "before long, word long, times long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in repeats.text_slices(whole, "text")):
             texts = [word_values(text.as_py()).view(np.int64) for text in batch.column("text")]
             words = np.concatenate([*texts, np.zeros(0, np.int64)])
             before = np.concatenate([*map(_following, filter(len, texts)), np.zeros(0, np.int64)])
@@ -58,7 +58,7 @@ def _document_ngrams(documents: DataFrame, common: np.ndarray, values: np.ndarra
     fields = [T.StructField("key", T.LongType()), T.StructField("weight", T.DoubleType()), T.StructField("n", T.LongType())]
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in repeats.text_slices(whole, "text")):
             rows, keys, weights, numbers = [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 words = word_values(text.as_py()).view(np.int64)

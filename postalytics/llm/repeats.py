@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,8 @@ from postalytics.runtime import materialize
 # being searched in one task's memory.
 GROUP_SYMBOLS = 1_500_000
 SHARD_SYMBOLS = 500_000
+# Texts whose words are held in memory at once, which takes some thirty times as much.
+SLICE_BYTES = 8_000_000
 NUMBERS = ("start", "windows", "lead", "anchor", "context")
 
 
@@ -47,6 +50,13 @@ def take_rows(batch: pa.RecordBatch, names: list[str], index, new: dict) -> pa.R
     )
 
 
+def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in slices of about ``SLICE_BYTES`` of text, or of one longer text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    return (batch.slice(a, b - a) for a, b in _runs(part))
+
+
 def repeated_contexts(documents: DataFrame, values: Callable[[bytes], np.ndarray], window: int) -> DataFrame:
     """Every context whose anchor occurs more than once; no other context can hold a repeated window."""
 
