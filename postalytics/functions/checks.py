@@ -25,11 +25,11 @@ def is_blank(c) -> Column:
 
 
 def postal_code_ok(code) -> Column:
-    return F.coalesce(_col(code).rlike(r"^[0-9]{5}$"), F.lit(False))
+    return F.coalesce(_col(code).rlike(r"^[0-9]{5}\z"), F.lit(False))
 
 
 def insee_code_ok(code) -> Column:
-    return F.coalesce(_col(code).rlike(r"^([0-9]{2}|2A|2B)[0-9]{3}$"), F.lit(False))
+    return F.coalesce(_col(code).rlike(r"^([0-9]{2}|2A|2B)[0-9]{3}\z"), F.lit(False))
 
 
 def name_ok(name) -> Column:

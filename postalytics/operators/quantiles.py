@@ -46,7 +46,6 @@ def group_quantile(
     extra_aggs: Sequence[Column] = (),
     buckets: int = 1024,
     exact_limit: int = 50_000,
-    max_rounds: int = 64,
 ) -> DataFrame:
     """Per group of ``keys``, the ``ceil(q*n)``-th smallest non-NULL ``value``.
 
@@ -82,7 +81,7 @@ def group_quantile(
         _rank_for(q, F.col("_n")).alias("_k"),
     ).withColumn("_done", (F.col("_m") == 0) | (F.col("_lo") == F.col("_hi")))
 
-    for _ in range(max_rounds):
+    while True:
         active_cond = ~F.col("_done") & (F.col("_m") > exact_limit)
         active = state.where(active_cond)
         if active.limit(1).count() == 0:
@@ -117,8 +116,6 @@ def group_quantile(
             (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k"),
         ).withColumn("_done", F.col("_lo") == F.col("_hi"))
         state = materialize(state.where(~active_cond).unionByName(narrowed))
-    else:
-        raise RuntimeError("order statistic did not converge")
 
     answers = state.where(F.col("_done") & (F.col("_m") > 0)).select(*keys, F.col("_lo").alias(name))
     remaining = state.where(~F.col("_done"))

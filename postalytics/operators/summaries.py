@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postalytics import schemas as S
 from postalytics.operators.quantiles import group_quantile, group_quantiles_approx
-from postalytics.runtime import bounded_broadcast, materialize
+from postalytics.runtime import bounded_broadcast
 
 
 def department_counts(df: DataFrame, dept_col: str = S.DEPARTMENT) -> DataFrame:
@@ -63,7 +63,7 @@ def distance_stats_exact(
     interpolation.  See :func:`group_quantile` for how skew is handled.
     """
     return group_quantile(
-        df,
+        df.withColumn(value, F.col(value).try_cast("double")),
         [dept_col],
         value,
         0.5,
@@ -84,8 +84,3 @@ def distance_deciles(df: DataFrame, dept_col: str = S.DEPARTMENT, accuracy: int
     """Approximate deciles 0.1 ... 0.9 of ``distance`` per department."""
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     return group_quantiles_approx(df, [dept_col], S.DISTANCE, qs, accuracy)
-
-
-def materialized_counts(df: DataFrame, dept_col: str = S.DEPARTMENT) -> DataFrame:
-    """Department counts stored in the shared folder (small, reused)."""
-    return materialize(department_counts(df, dept_col))

@@ -71,14 +71,15 @@ def ranking_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def refined_write_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refined localities written partitioned by department and read back whole.
 
-    Files are written by the tasks that hold the rows, without a shuffle on
-    the department, so a dominant department is spread over many files.
+    Rows are rebalanced by department first: small departments fill one file
+    and a dominant one is split over several, so the number of files follows
+    the data and not the number of input tasks.
     The read declares the schema so department folder names such as
     ``01`` stay text.
     """
     path = work_path(spark, "refined-by-department")
     refined = refine.refined(tables.localities(spark, data_dir))
-    files.write_parquet(refined, path, partition_by=[S.DEPARTMENT])
+    files.write_parquet(refined.hint("rebalance", S.DEPARTMENT), path, partition_by=[S.DEPARTMENT])
     return files.read_parquet(spark, path, REFINED_SCHEMA)
 
 

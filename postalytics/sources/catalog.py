@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +56,21 @@ def scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 def save_managed(df: DataFrame, name: str) -> DataFrame:
-    """Save ``df`` as a managed table, replacing an earlier one, and return it read back."""
-    name = _ident(name)
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Save ``df`` as a managed table, replacing an earlier one, and return it read back.
+
+    A catalog that lives only as long as its session forgets tables whose
+    files stay.  Those files are not ours to remove, so a table whose own
+    folder they occupy is stored in a new folder beside it.
+    """
+    spark, name = df.sparkSession, _ident(name)
+    writer = df.write.mode("overwrite").format("parquet")
+    if not spark.catalog.tableExists(name):
+        database = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
+        folder = f"{database.rstrip('/')}/{name.strip('`').lower()}"
+        if path_exists(spark, folder):
+            writer = writer.option("path", f"{folder}-{uuid.uuid4().hex[:12]}")
+    writer.saveAsTable(name)
+    return spark.table(name)
 
 
 def is_listed(spark: SparkSession, name: str) -> bool:

@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 from postalytics import schemas as S
 from postalytics.functions import postal
 from postalytics.operators import anchor, changes, refine, summaries
-from postalytics.runtime import bounded_broadcast, materialize, null_safe_on
+from postalytics.runtime import bounded_broadcast, materialize, null_safe_on, temporary_tables
 from postalytics.sources import files
 from postalytics.streaming.store import path_exists, read_batches, write_batch
 
 # Buckets used to spread a stored table by a hash of its key, so that a
-# batch rewrites only the buckets it touches.
+# batch reads only the buckets it touches.
 KEY_BUCKETS = 64
 
 
@@ -58,7 +58,10 @@ def department_counts_stream(rows: DataFrame, output: str, checkpoint: str):
 
 # Seat distance statistics ---------------------------------------------------------
 
-_ROW_SCHEMA = T.StructType(S.RAW_SCHEMA.fields + [T.StructField("_bucket", T.IntegerType(), True)])
+_COUNTED_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in (S.DEPARTMENT, S.CODE_POSTAL, S.GPS)]
+    + [T.StructField("n", T.LongType(), True), T.StructField("_bucket", T.IntegerType(), True)]
+)
 
 
 def _dept_bucket(dept_col) -> F.Column:
@@ -68,30 +71,36 @@ def _dept_bucket(dept_col) -> F.Column:
 def distance_stats_stream(rows: DataFrame, root: str, checkpoint: str):
     """Keep exact per-department seat distance statistics as rows arrive.
 
-    A new row may move its department's seat and so every distance in it,
-    so each batch stores its rows (bucketed by department) and recomputes
-    the statistics of the departments it touched from all their stored
-    rows; untouched departments keep their published values.  Each batch
-    publishes a complete statistics version under ``root/stats``.
+    A new row may move its department's seat and so every distance in it.
+    The distances depend only on postal code and GPS text, so each batch
+    stores how often each pair of them arrived per department, in folders by
+    a hash of the department, and recomputes the departments it touched from
+    the folders that hold them; other departments keep their published
+    values.  Each batch publishes a complete statistics version under
+    ``root/stats``.
     """
     store = f"{root}/rows"
     published = f"{root}/stats"
+    counted = [S.DEPARTMENT, S.CODE_POSTAL, S.GPS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = refine.with_department(batch.select(*S.RAW_COLUMNS))
-        staged = staged.withColumn("_bucket", _dept_bucket(S.DEPARTMENT))
-        write_batch(staged.select(*S.RAW_COLUMNS, "_bucket"), store, batch_id)
-        touched = materialize(staged.select(S.DEPARTMENT, "_bucket").distinct())
-        buckets = [r[0] for r in touched.select("_bucket").distinct().collect()]
-        stored = read_batches(spark, store, _ROW_SCHEMA).where(F.col("_bucket").isin(buckets))
-        stored = refine.with_department(stored.select(*S.RAW_COLUMNS))
-        keys = bounded_broadcast(touched.select(F.col(S.DEPARTMENT).alias("_t")))
-        affected = stored.join(keys, null_safe_on(stored, keys, [(S.DEPARTMENT, "_t")]), "left_semi")
-        fresh = summaries.distance_stats_exact(anchor.with_seat_distance(affected))
-        previous = latest_stats(spark, published, before=batch_id)
-        kept = previous.join(keys, null_safe_on(previous, keys, [(S.DEPARTMENT, "_t")]), "left_anti")
-        write_batch(kept.unionByName(fresh.select(*S.STATS_SCHEMA.fieldNames())), published, batch_id)
+        arrived = refine.with_department(batch.select(*S.RAW_COLUMNS)).groupBy(*counted).agg(F.count(F.lit(1)).alias("n"))
+        write_batch(arrived.withColumn("_bucket", _dept_bucket(S.DEPARTMENT)), store, batch_id, ["_bucket"])
+        with temporary_tables(spark):
+            stored = read_batches(spark, store, _COUNTED_SCHEMA, before=batch_id + 1, also=["batch"])
+            touched = materialize(stored.where(F.col("batch") == batch_id).select(S.DEPARTMENT, "_bucket").distinct())
+            buckets = [r[0] for r in touched.select("_bucket").distinct().collect()]
+            keys = bounded_broadcast(touched.select(F.col(S.DEPARTMENT).alias("_t")), materialized=True)
+            stored = stored.where(F.col("_bucket").isin(buckets))
+            affected = stored.join(keys, null_safe_on(stored, keys, [(S.DEPARTMENT, "_t")]), "left_semi")
+            totals = materialize(affected.groupBy(*counted).agg(F.sum("n").alias("n")))
+            distances = anchor.with_seat_distance(totals)
+            rows = distances.select(S.DEPARTMENT, S.DISTANCE, F.explode(F.expr("sequence(1L, n)")).alias("_copy"))
+            fresh = summaries.distance_stats_exact(rows.drop("_copy"))
+            previous = latest_stats(spark, published, before=batch_id)
+            kept = previous.join(keys, null_safe_on(previous, keys, [(S.DEPARTMENT, "_t")]), "left_anti")
+            write_batch(kept.unionByName(fresh.select(*S.STATS_SCHEMA.fieldNames())), published, batch_id)
 
     return (
         rows.writeStream.foreachBatch(apply)
@@ -122,19 +131,29 @@ _STORE_EXTRA = [
     T.StructField("_event_time", T.TimestampType(), True),
     T.StructField("_change_id", T.LongType(), True),
     T.StructField("_removed", T.BooleanType(), True),
-    T.StructField("_bucket", T.IntegerType(), True),
 ]
-STORE_SCHEMA = T.StructType(S.RAW_SCHEMA.fields + _STORE_EXTRA)
+_ORDER = ["_event_time", "_change_id"]
+
+
+def _version(spark: SparkSession, store: str) -> str | None:
+    """Folder of the store's latest complete version; a version is complete once its ``ready`` record exists."""
+    number = 0
+    while path_exists(spark, f"{store}/version-{number}/ready"):
+        number += 1
+    return f"{store}/version-{number - 1}" if number else None
 
 
-def _key_bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in S.ENTRY_KEY]), F.lit(KEY_BUCKETS)).cast("int")
+def _write_version(rows: DataFrame, folder: str) -> None:
+    files.write_parquet(rows, f"{folder}/base")
+    files.write_parquet(rows.sparkSession.range(1), f"{folder}/ready")
 
 
 def _store_rows(rows: DataFrame, derive) -> DataFrame:
+    """Raw columns, derived ones and the store's own, in that order."""
+    extra = [f.name for f in _STORE_EXTRA]
     out = derive(rows) if derive is not None else rows
-    extra = [c for c in out.columns if c not in STORE_SCHEMA.fieldNames()]
-    return out.select(*S.RAW_COLUMNS, *extra, *[f.name for f in _STORE_EXTRA])
+    more = [c for c in out.columns if c not in S.RAW_COLUMNS and c not in extra]
+    return out.select(*S.RAW_COLUMNS, *more, *extra)
 
 
 def initialize_store(base: DataFrame, store: str, derive=None) -> None:
@@ -142,68 +161,79 @@ def initialize_store(base: DataFrame, store: str, derive=None) -> None:
 
     Base rows carry no event time, so any change of their entry wins.
     ``derive`` optionally appends columns computed from the six raw ones
-    (for a refined table); they are recomputed for every merged change.
+    (for a refined table); they are computed for every merged change too.
+    """
+    if _version(base.sparkSession, store) is None:
+        rows = base.select(
+            *S.RAW_COLUMNS,
+            F.lit(None).cast("timestamp").alias("_event_time"),
+            F.lit(None).cast("long").alias("_change_id"),
+            F.lit(False).alias("_removed"),
+        )
+        _write_version(_store_rows(rows, derive), f"{store}/version-0")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """The latest change of every entry among stored rows."""
+    whole = F.struct(*[F.col(c) for c in rows.columns])
+    return rows.groupBy(*S.ENTRY_KEY).agg(F.max_by(whole, F.struct(*_ORDER)).alias("_w")).select("_w.*")
+
+
+def _stored(spark: SparkSession, store: str, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The base table and the changes merged since, of batches before ``before``."""
+    folder = _version(spark, store)
+    base = spark.read.parquet(f"{folder}/base")
+    return base, read_batches(spark, f"{folder}/changes", base.schema, before)
+
+
+def merge_changes(spark: SparkSession, batch: DataFrame, store: str, derive=None, batch_id: int | None = None) -> None:
+    """Merge a batch of changes into the stored table without touching what is stored.
+
+    Per entry the batch's latest change (by event time, then change id) is
+    kept if it is later than the stored one, in a folder of the batch's own.
+    Late changes thus lose to newer ones and replays add nothing.  Removed
+    entries stay as tombstones carrying their event time.  A batch that is
+    run again under the same ``batch_id`` replaces its earlier try.
     """
-    spark = base.sparkSession
-    if path_exists(spark, f"{store}/_SUCCESS"):
-        return
-    rows = base.select(
+    if batch_id is None:
+        numbers = read_batches(spark, f"{_version(spark, store)}/changes", T.StructType([]), also=["batch"])
+        batch_id = 1 + (numbers.agg(F.max("batch")).first()[0] or 0)
+    base, merged = _stored(spark, store, before=batch_id)
+    winners = changes.latest_per_entry(changes.effective_changes(batch)).select(
         *S.RAW_COLUMNS,
-        F.lit(None).cast("timestamp").alias("_event_time"),
-        F.lit(None).cast("long").alias("_change_id"),
-        F.lit(False).alias("_removed"),
-        _key_bucket().alias("_bucket"),
+        F.col(changes.EVENT_TIME).alias("_event_time"),
+        F.col("change_id").alias("_change_id"),
+        (F.col("change_type") == "remove").alias("_removed"),
     )
-    files.write_parquet(_store_rows(rows, derive), store, partition_by=["_bucket"])
+    known = merged.unionByName(base.where(F.col("_event_time").isNotNull()))
+    known = known.groupBy(*[F.col(k).alias("_k_" + k) for k in S.ENTRY_KEY]).agg(F.max(F.struct(*_ORDER)).alias("_known"))
+    joined = winners.join(known, null_safe_on(winners, known, [(k, "_k_" + k) for k in S.ENTRY_KEY]), "left")
+    later = joined.where(F.col("_known").isNull() | (F.struct(*_ORDER) > F.col("_known"))).select(*winners.columns)
+    write_batch(_store_rows(later, derive), f"{_version(spark, store)}/changes", batch_id)
 
 
-def merge_changes(spark: SparkSession, batch: DataFrame, store: str, derive=None) -> None:
-    """Merge a batch of changes into the stored table, rewriting only touched buckets.
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Fold all merged changes into a new version of the base table.
 
-    Per entry the stored winner (latest event time, then largest change id)
-    is compared with the batch's winner and the larger stays, so late
-    changes lose to newer ones and replays change nothing.  Removed
-    entries stay as tombstones carrying their event time.  Buckets holding
-    no changed entry are not rewritten.
+    Run it between merges.  Readers of the version before keep their files.
     """
-    winners = changes.latest_per_entry(changes.effective_changes(batch))
-    winners = materialize(winners.withColumn("_bucket", _key_bucket()))
-    buckets = [r[0] for r in winners.select("_bucket").distinct().collect()]
-    if not buckets:
-        return
-    current = spark.read.parquet(store).where(F.col("_bucket").isin(buckets))
-    incoming = _store_rows(
-        winners.select(
-            *S.RAW_COLUMNS,
-            F.col(changes.EVENT_TIME).alias("_event_time"),
-            F.col("change_id").alias("_change_id"),
-            (F.col("change_type") == "remove").alias("_removed"),
-            "_bucket",
-        ),
-        derive,
-    )
-    columns = incoming.columns
-    candidates = current.where(F.col("_event_time").isNotNull()).select(*columns).unionByName(incoming)
-    order = F.struct(F.col("_event_time"), F.col("_change_id"))
-    best = candidates.groupBy(*S.ENTRY_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_w")
-    ).select("_w.*")
-    touched = bounded_broadcast(best.select(*[F.col(k).alias("_k_" + k) for k in S.ENTRY_KEY]))
-    untouched = current.join(touched, null_safe_on(current, touched, [(k, "_k_" + k) for k in S.ENTRY_KEY]), "left_anti")
-    rewritten = materialize(untouched.select(*columns).unionByName(best))
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(store)
-    )
+    number = int(_version(spark, store).rpartition("-")[2])
+    _write_version(_combined(*_stored(spark, store)), f"{store}/version-{number + 1}")
+
+
+def _combined(base: DataFrame, merged: DataFrame) -> DataFrame:
+    """Base rows of entries without a merged change, and each other entry's latest change."""
+    latest = _latest(merged)
+    keys = latest.select(*[F.col(k).alias("_k_" + k) for k in S.ENTRY_KEY])
+    same = null_safe_on(base, keys, [(k, "_k_" + k) for k in S.ENTRY_KEY])
+    return base.join(keys, same, "left_anti").unionByName(latest)
 
 
 def change_apply_stream(changes_stream: DataFrame, store: str, checkpoint: str):
     """Apply the change feed batch by batch to the stored table; returns the started query."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(batch.sparkSession, batch, store)
+        merge_changes(batch.sparkSession, batch, store, batch_id=batch_id)
 
     return (
         changes_stream.writeStream.foreachBatch(apply)
@@ -215,7 +245,7 @@ def change_apply_stream(changes_stream: DataFrame, store: str, checkpoint: str):
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The current rows held by a change store, without its bookkeeping columns."""
-    stored = spark.read.parquet(store)
+    stored = _combined(*_stored(spark, store))
     keep = [c for c in stored.columns if not c.startswith("_")]
     return stored.where(~F.col("_removed")).select(*keep)
 
