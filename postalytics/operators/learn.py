@@ -1,8 +1,7 @@
 """Models of where departments lie: clustering, classification, suspect codes.
 
-Training and scoring run on Spark ML or on native expressions.  The only
-things that reach the driver are model parameters of bounded size (one
-centre per department or cluster), never rows.
+Training and scoring run on Spark ML or on native expressions.  Department
+centres stay a table, however many labels dirty postal codes produce.
 """
 
 from __future__ import annotations
@@ -11,18 +10,20 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postalytics import schemas as S
 from postalytics.functions import geo, postal
 from postalytics.operators import spatial
 from postalytics.operators.quantiles import group_quantile
+from postalytics.runtime import bounded_broadcast, materialize
 
 LAT, LON = S.LATITUDE, S.LONGITUDE
 
-# Most centres a nearest-centre model may hold; departments number about a hundred.
-MAX_CENTRES = 5_000
+# A random forest keeps counts per class in every node.  Beyond this many labels (departments
+# number about a hundred) only the nearest-centre model is fitted.
+FOREST_LABELS = 500
 
 
 def labelled_rows(df: DataFrame) -> DataFrame:
@@ -49,40 +50,22 @@ def kmeans_clusters(df: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 3
     return out.select(*S.RAW_COLUMNS, LAT, LON, F.col("cluster").cast("int"))
 
 
-def _nearest_label(centres: list[tuple[str, float, float]], lat: Column, lon: Column) -> Column:
-    """Label of the nearest centre, evaluated per row with JVM array functions."""
-    arr = F.array(
-        *[
-            F.struct(F.lit(label).alias("label"), F.lit(float(a)).alias("clat"), F.lit(float(b)).alias("clon"))
-            for label, a, b in centres
-        ]
-    )
-    scored = F.transform(
-        arr,
-        lambda c: F.struct(
-            ((lat - c["clat"]) * (lat - c["clat"]) + (lon - c["clon"]) * (lon - c["clon"])).alias("d2"),
-            c["label"].alias("label"),
-        ),
-    )
-    return F.array_min(scored)["label"]
-
-
-def fit_centres(rows: DataFrame, label_col: str, how: str = "mean") -> list[tuple[str, float, float]]:
-    """Per label, its mean (or lower-median) point; a bounded model sent to the driver."""
+def fit_centres(rows: DataFrame, label_col: str, how: str = "mean") -> DataFrame:
+    """Per label, its mean (or lower-median) point: ``label``, ``clat``, ``clon``."""
     if how == "mean":
         centres = rows.groupBy(label_col).agg(F.avg(LAT).alias("clat"), F.avg(LON).alias("clon"))
     else:
         mlat = group_quantile(rows, [label_col], LAT, 0.5, name="clat")
         mlon = group_quantile(rows, [label_col], LON, 0.5, name="clon").withColumnRenamed(label_col, "_l2")
-        centres = mlat.join(mlon, mlat[label_col] == mlon["_l2"]).select(label_col, "clat", "clon")
-    limited = centres.limit(MAX_CENTRES + 1).collect()
-    if len(limited) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} labels; a nearest-centre model would not fit")
-    return sorted((r[0], r[1], r[2]) for r in limited)
+        centres = mlat.join(mlon, mlat[label_col] == mlon["_l2"])
+    return materialize(centres.select(F.col(label_col).alias("label"), "clat", "clon"))
 
 
-def nearest_centre_predictions(df: DataFrame, centres, out_col: str = "predicted") -> DataFrame:
-    return df.withColumn(out_col, _nearest_label(centres, F.col(LAT), F.col(LON)))
+def nearest_centre_predictions(df: DataFrame, centres: DataFrame, out_col: str = "predicted") -> DataFrame:
+    """Append the label of the centre nearest to each located row, however many centres there are."""
+    near = spatial.nearest_centres(df.select(F.col(LAT).alias("lat"), F.col(LON).alias("lon")), centres)
+    near = materialize(near.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), F.col("label").alias(out_col)))
+    return df.join(near, (df[LAT] == near["_lat"]) & (df[LON] == near["_lon"])).drop("_lat", "_lon")
 
 
 def classify_departments(df: DataFrame, num_trees: int = 20, max_depth: int = 12, seed: int = 11) -> DataFrame:
@@ -91,9 +74,14 @@ def classify_departments(df: DataFrame, num_trees: int = 20, max_depth: int = 12
     A random forest over (latitude, longitude) is fitted on four fifths of
     the labelled rows and compared, on the held-out fifth, with a
     nearest-department-centre model; the more accurate one scores every
-    labelled row.
+    labelled row.  With more than ``FOREST_LABELS`` labels the nearest centre
+    decides alone.
     """
-    rows = labelled_rows(df)
+    rows = materialize(labelled_rows(df))
+    columns = [*S.RAW_COLUMNS, S.DEPARTMENT, "predicted"]
+    centres = fit_centres(rows, S.DEPARTMENT)
+    if centres.count() > FOREST_LABELS:
+        return nearest_centre_predictions(rows, centres).select(*columns)
     train, held = rows.randomSplit([0.8, 0.2], seed=seed)
     indexer = StringIndexer(inputCol=S.DEPARTMENT, outputCol="_label", handleInvalid="keep").fit(train)
     assembler = VectorAssembler(inputCols=[LAT, LON], outputCol="_features")
@@ -113,8 +101,8 @@ def classify_departments(df: DataFrame, num_trees: int = 20, max_depth: int = 12
     if rf_acc >= nc_acc:
         scored = forest.transform(rows)
     else:
-        scored = nearest_centre_predictions(rows, fit_centres(rows, S.DEPARTMENT))
-    return scored.select(*S.RAW_COLUMNS, S.DEPARTMENT, "predicted")
+        scored = nearest_centre_predictions(rows, centres)
+    return scored.select(*columns)
 
 
 def suspect_postal_codes(df: DataFrame, factor: float = 3.0, min_offset: float = 0.5) -> DataFrame:
@@ -126,16 +114,17 @@ def suspect_postal_codes(df: DataFrame, factor: float = 3.0, min_offset: float =
     ``min_offset`` degrees) from its own department's point and nearer to
     another department's point.
     """
-    rows = labelled_rows(df)
+    rows = materialize(labelled_rows(df))
     centres = fit_centres(rows, S.DEPARTMENT, how="median")
-    table = rows.sparkSession.createDataFrame(centres, "label string, clat double, clon double")
-    own = rows.join(F.broadcast(table), rows[S.DEPARTMENT] == table["label"]).withColumn(
+    table = bounded_broadcast(centres, materialized=True)
+    own = rows.join(table, rows[S.DEPARTMENT] == table["label"]).withColumn(
         "offset", geo.planar_distance(LAT, LON, "clat", "clon")
     )
     spread = group_quantile(own, [S.DEPARTMENT], "offset", 0.5, name="spread").withColumnRenamed(
         S.DEPARTMENT, "_s_dept"
     )
-    scored = own.join(F.broadcast(spread), own[S.DEPARTMENT] == spread["_s_dept"])
+    spread = bounded_broadcast(spread)
+    scored = own.join(spread, own[S.DEPARTMENT] == spread["_s_dept"])
     scored = nearest_centre_predictions(scored, centres, "likely_departement")
     suspect = (
         (F.col("offset") > F.greatest(F.col("spread") * factor, F.lit(min_offset)))

@@ -64,11 +64,11 @@ def save_managed(df: DataFrame, name: str) -> DataFrame:
     """
     spark, name = df.sparkSession, _ident(name)
     writer = df.write.mode("overwrite").format("parquet")
-    if not spark.catalog.tableExists(name):
-        database = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
-        folder = f"{database.rstrip('/')}/{name.strip('`').lower()}"
-        if path_exists(spark, folder):
-            writer = writer.option("path", f"{folder}-{uuid.uuid4().hex[:12]}")
+    database = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
+    folder = f"{database.rstrip('/')}/{name.lower()}"
+    own = spark.catalog.tableExists(name) and table_location(spark, name).endswith(f"/{name.lower()}")
+    if not own and path_exists(spark, folder):
+        writer = writer.option("path", f"{folder}-{uuid.uuid4().hex[:12]}")
     writer.saveAsTable(name)
     return spark.table(name)
 

@@ -102,18 +102,17 @@ def test_ranking_ties_by_department_with_null_first(spark):
 
 
 def test_seat_anchor_and_distances(spark):
+    # Two departments; the seat is the located row with the smallest postal code, wherever it stands.
     rows = [
-        ("c1", "prefecture 10000", "10000", None, None, "44.700000000,5.300000000"),
-        ("c2", "ville 1", "10001", None, None, "44.800000000,5.400000000"),
-        ("c3", "ville 2", "10002", None, None, "44.900000000,5.500000000"),
-        ("c4", "prefecture 30000", "30000", None, None, "45.700000000,6.300000000"),
-        ("c5", "ville 3", "30001", None, None, "45.800000000,6.400000000"),
+        ("x", "Harbour", "62120", None, None, "50.5,2.0"),
+        ("y", "Hilltop", "62000", None, None, "50.5,5.0"),
+        ("z", "Meadow", "62500", None, None, "54.5,2.0"),
+        ("u", "Lakeside", "74999", None, None, "46.25,6.5"),
     ]
-    out = anchor.with_seat_distance(refine.with_department(raw(spark, rows))).orderBy(S.CODE_POSTAL).collect()
-    assert [r[S.SEAT_GPS] for r in out] == ["44.700000000,5.300000000"] * 3 + ["45.700000000,6.300000000"] * 2
-    expected = [0.0, 0.14142135623730587, 0.2828427124746161, 0.0, 0.14142135623730587]
-    for r, e in zip(out, expected):
-        assert math.isclose(r[S.DISTANCE], e, rel_tol=1e-9, abs_tol=1e-12)
+    out = {r[S.CODE_INSEE]: r for r in anchor.with_seat_distance(refine.with_department(raw(spark, rows))).collect()}
+    assert {k: (r[S.SEAT_GPS], r[S.DISTANCE]) for k, r in out.items()} == {
+        "x": ("50.5,5.0", 3.0), "y": ("50.5,5.0", 0.0), "z": ("50.5,5.0", 5.0), "u": ("46.25,6.5", 0.0)
+    }
 
 
 def test_seat_edge_cases(spark):
