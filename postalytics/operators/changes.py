@@ -197,3 +197,75 @@ def commune_summary(base: DataFrame, changes: DataFrame) -> DataFrame:
     )
     share = F.when(F.col("nb_entries") > 0, F.col("nb_entries_touched") / F.col("nb_entries"))
     return out.withColumn("touched_share", share.cast("double"))
+
+
+def _with_previous_type(eff: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Effective changes with ``_before``, the type of the same entry's change just before.
+
+    A busy entry's changes spread over several ranges, as in
+    :func:`validity_history`; the first change in a range looks at the last
+    one of the range before.
+    """
+    order = [*S.ENTRY_KEY, EVENT_TIME, "change_id"]
+    n = partitions or int(eff.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = eff.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
+    ranged = materialize(ranged.withColumn("_p", F.spark_partition_id()))
+    within = Window.partitionBy("_p", *S.ENTRY_KEY).orderBy(EVENT_TIME, "change_id")
+    lasts = ranged.groupBy("_p").agg(F.max(F.struct(*order, "change_type")).alias("_last"))
+    lasts = bounded_broadcast(
+        lasts.select(F.col("_p").alias("_lp"), F.lag("_last").over(Window.orderBy("_p")).alias("_last"))
+    )
+    joined = ranged.withColumn("_own", F.lag("change_type").over(within)).join(lasts, F.col("_p") == F.col("_lp"), "left")
+    same = F.col("_last").isNotNull()
+    for k in S.ENTRY_KEY:
+        same = same & F.col(k).eqNullSafe(F.col(f"_last.{k}"))
+    before = F.coalesce("_own", F.when(same, F.col("_last.change_type")))
+    return joined.withColumn("_before", before).drop("_own", "_last", "_lp", "_p")
+
+
+def conflicts(base: DataFrame, changes: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Changes that contradict the table they meet, in order of event time.
+
+    ``conflict`` is ``already_exists`` for an add of an entry that exists and
+    ``missing`` for an update or removal of one that does not.  An entry
+    exists after any add or update and is gone after a removal, whether or
+    not that change was a conflict itself.
+    """
+    eff = _with_previous_type(effective_changes(changes), partitions)
+    known = materialize(base.select(*[F.col(k).alias("_k_" + k) for k in S.ENTRY_KEY]).distinct().withColumn("_in_base", F.lit(True)))
+    rows = eff.join(known, null_safe_on(eff, known, [(k, "_k_" + k) for k in S.ENTRY_KEY]), "left")
+    exists = F.coalesce(F.col("_before") != "remove", F.col("_in_base"), F.lit(False))
+    conflict = F.when((F.col("change_type") == "add") & exists, "already_exists").when(
+        (F.col("change_type") != "add") & ~exists, "missing"
+    )
+    out = rows.withColumn("conflict", conflict).where("conflict is not null")
+    return out.select("change_id", *S.ENTRY_KEY, "change_type", EVENT_TIME, "conflict")
+
+
+def counts_by_delivery(base: DataFrame, changes: DataFrame, department: Column) -> DataFrame:
+    """Rows per department as they stood after each delivery of changes.
+
+    ``department`` must depend on the postal code alone, which is part of an
+    entry's key: a change then only adds or removes rows of one department.
+    Each entry's latest change so far is followed over the deliveries, of
+    which there is one a week, and only the differences are summed.
+    """
+    latest = F.max(F.struct(EVENT_TIME, "change_id", "change_type")).alias("_w")
+    steps = effective_changes(changes).groupBy(*S.ENTRY_KEY, "delivery_id").agg(latest)
+    over = Window.partitionBy(*S.ENTRY_KEY).orderBy("delivery_id")
+    steps = steps.withColumn("_rows", (F.max("_w").over(over)["change_type"] != "remove").cast("long"))
+    steps = steps.withColumn("_before", F.lag("_rows").over(over))
+    known = materialize(base.groupBy(*[F.col(k).alias("_k_" + k) for k in S.ENTRY_KEY]).agg(F.count(F.lit(1)).alias("_base")))
+    steps = steps.join(known, null_safe_on(steps, known, [(k, "_k_" + k) for k in S.ENTRY_KEY]), "left")
+    moved = F.col("_rows") - F.coalesce("_before", "_base", F.lit(0))
+    differences = steps.select("delivery_id", department.alias(S.DEPARTMENT), moved.alias("_n"))
+    start = base.select(F.lit(None).cast("long").alias("delivery_id"), department.alias(S.DEPARTMENT), F.lit(1).cast("long").alias("_n"))
+    sums = materialize(differences.unionByName(start).groupBy("delivery_id", S.DEPARTMENT).agg(F.sum("_n").alias("_n")))
+    deliveries = [r[0] for r in changes.select("delivery_id").where("delivery_id is not null").distinct().collect()]
+    every = sums.select(S.DEPARTMENT).distinct().withColumn(
+        "delivery_id", F.explode(F.array(*map(F.lit, deliveries)).cast("array<bigint>"))
+    )
+    rows = sums.unionByName(every.withColumn("_n", F.lit(0).cast("long"))).groupBy("delivery_id", S.DEPARTMENT).agg(F.sum("_n").alias("_n"))
+    so_far = Window.partitionBy(S.DEPARTMENT).orderBy(F.col("delivery_id").asc_nulls_first())
+    rows = rows.withColumn(S.COUNT, F.sum("_n").over(so_far))
+    return rows.where(F.col("delivery_id").isNotNull() & (F.col(S.COUNT) > 0)).select("delivery_id", S.DEPARTMENT, S.COUNT)

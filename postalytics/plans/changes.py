@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postalytics import schemas as S
+from postalytics.functions import postal
 from postalytics.operators import anchor, refine
 from postalytics.operators import changes as C
 from postalytics.sources import tables
@@ -83,3 +84,14 @@ def department_seat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def commune_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per municipality, changes by type and the share of its entries touched by the feed."""
     return C.commune_summary(tables.localities(spark, data_dir), _feed(spark, data_dir))
+
+
+def change_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that add an entry that exists, or update or remove one that does not."""
+    return C.conflicts(tables.localities(spark, data_dir), _feed(spark, data_dir))
+
+
+def department_counts_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locality rows per department as they stood after each weekly delivery of changes."""
+    base = tables.localities(spark, data_dir)
+    return C.counts_by_delivery(base, _feed(spark, data_dir), postal.department(S.CODE_POSTAL))

@@ -120,3 +120,9 @@ def rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per department: counts, coverage, seat distances and residents."""
     return jobs.department_summary(tables.localities(spark, data_dir), tables.people(spark, data_dir))
+
+
+def commune_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A clean directory of municipalities, one row each; rows without a valid code are set aside."""
+    out = jobs.JobOutputs(work_path(spark, "commune-directory"))
+    return jobs.commune_directory_job(spark, tables.localities(spark, data_dir), out)
