@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from postalytics.llm import repeats
 from postalytics.llm.windows import mixed
 from postalytics.llm.word_dedup import word_values
-from postalytics.runtime import materialize
+from postalytics.runtime import materialize, temporary_tables
 
 BACKOFF = 0.4
 # A word that makes up at least one in so many words is common; there are no more common words than that.
@@ -93,31 +93,33 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     as they occur.
     """
     documents = repeats.keyed_documents(docs, id_col, text_col)
-    counts = _ngram_counts(documents).groupBy("before", "word").agg(F.sum("times").alias("count"))
-    counts = materialize(counts.where((F.col("count") >= min_count) | F.col("before").isNull()))
-    words = counts.where("before is null").select("word", "count")
-    total = words.agg(F.sum("count")).first()[0] or 1
-    base = F.log(F.col("count") * (BACKOFF / total))
-    known = words.where(F.col("count") * COMMON_SHARE >= total).select("word", base.alias("value")).orderBy("word").toPandas()
-    common, common_values = known["word"].to_numpy(np.int64), known["value"].to_numpy(float)
-
-    pairs = counts.where("before is not null").withColumnRenamed("count", "together")
-    preceding = words.select(F.col("word").alias("before"), F.col("count").alias("preceding"))
-    pairs = pairs.join(preceding, "before", "left").join(words, "word")
-    share = F.col("together") / F.when(F.col("before") == 0, total).otherwise(F.col("preceding"))
-
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = _pair_keys(*(batch.column(n).to_numpy() for n in ("before", "word")))
-            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "value": batch.column("value")})
-
-    gains = pairs.select("before", "word", (F.log(share) - base).alias("value")).mapInArrow(add_keys, "key long, value double")
-    uncommon = words.where(F.col("count") * COMMON_SHARE < total).select(F.col("word").alias("key"), base.alias("value"))
-    one = docs.sparkSession.range(1).select(F.col("id").alias("key"), F.lit(1.0).alias("value"))
-    values = materialize(gains.unionByName(uncommon).unionByName(one))
+    with temporary_tables(docs.sparkSession) as tables:
+        counts = _ngram_counts(documents).groupBy("before", "word").agg(F.sum("times").alias("count"))
+        counts = materialize(counts.where((F.col("count") >= min_count) | F.col("before").isNull()))
+        words = counts.where("before is null").select("word", "count")
+        total = words.agg(F.sum("count")).first()[0] or 1
+        base = F.log(F.col("count") * (BACKOFF / total))
+        known = words.where(F.col("count") * COMMON_SHARE >= total).select("word", base.alias("value")).orderBy("word").toPandas()
+        common, common_values = known["word"].to_numpy(np.int64), known["value"].to_numpy(float)
+
+        pairs = counts.where("before is not null").withColumnRenamed("count", "together")
+        preceding = words.select(F.col("word").alias("before"), F.col("count").alias("preceding"))
+        pairs = pairs.join(preceding, "before", "left").join(words, "word")
+        share = F.col("together") / F.when(F.col("before") == 0, total).otherwise(F.col("preceding"))
+
+        def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = _pair_keys(*(batch.column(n).to_numpy() for n in ("before", "word")))
+                yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "value": batch.column("value")})
+
+        gains = pairs.select("before", "word", (F.log(share) - base).alias("value")).mapInArrow(add_keys, "key long, value double")
+        uncommon = words.where(F.col("count") * COMMON_SHARE < total).select(F.col("word").alias("key"), base.alias("value"))
+        one = docs.sparkSession.range(1).select(F.col("id").alias("key"), F.lit(1.0).alias("value"))
+        values = tables.keep(gains.unionByName(uncommon).unionByName(one))
 
     # Rows with equal id and text are one key; each of them brought the same n-grams.
-    scores = _document_ngrams(documents, common, common_values).join(values, "key").groupBy("doc", "body").agg(
+    # Hashing the smaller table spares sorting the documents' n-grams.
+    scores = _document_ngrams(documents, common, common_values).join(values.hint("shuffle_hash"), "key").groupBy("doc", "body").agg(
         F.sum("n").alias("n"), F.sum(F.col("weight") * F.col("value")).alias("value"), F.count_if(F.col("key") == 0).alias("copies")
     )
     return scores.select(
