@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Largest number of rows a computed lookup table may have to be broadcast.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Spark's setting to delete the shuffle files of a query when it ends; a stored table needs them no more.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _open_tables: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("open_tables", default=None)
 
 
@@ -61,7 +64,12 @@ def materialize(df: DataFrame) -> DataFrame:
     tables = _open_tables.get()
     if tables is not None:
         tables.append(path)
-    df.write.parquet(path)
+    kept = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, kept)
     return spark.read.schema(df.schema).parquet(path)
 
 
