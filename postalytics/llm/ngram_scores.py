@@ -6,27 +6,37 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postalytics.llm import repeats
-from postalytics.llm.windows import mixed
 from postalytics.llm.word_dedup import word_values
 from postalytics.runtime import materialize, temporary_tables
 
 BACKOFF = 0.4
-# A word that makes up at least one in so many words is common; there are no more common words than that.
-COMMON_SHARE = 1 << 17
+# An n-gram that makes up at least one in so many is frequent; there are no more frequent words or pairs than that.
+FREQUENT_SHARE = 1 << 20
+# Stands before a document's first word: the hash of empty text, which is no word's.
+START = np.array([xxhash.xxh64_intdigest(b"")], np.uint64).view(np.int64)
 
 
 def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (mixed(before.view(np.uint64)) + words.view(np.uint64)).view(np.int64)
+    """One key for two word hashes in order: the first one rotated by 21 bits, combined with the second."""
+    bits = before.view(np.uint64)
+    return ((bits << np.uint64(21)) | (bits >> np.uint64(43))).view(np.int64) ^ words
+
+
+def _pair_key_column() -> Column:
+    """:func:`_pair_keys` of the columns ``before`` and ``word``."""
+    rotated = F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43))
+    return rotated.bitwiseXOR(F.col("word"))
 
 
 def _following(words: np.ndarray) -> np.ndarray:
-    """The word before each word of a document; 0 before its first."""
-    return np.concatenate(([0], words[:-1])).astype(np.int64)
+    """The word before each word of a document."""
+    return np.concatenate((START, words[:-1]))[: len(words)]
 
 
 def _ngram_counts(documents: DataFrame) -> DataFrame:
@@ -37,7 +47,7 @@ def _ngram_counts(documents: DataFrame) -> DataFrame:
         for batch in (part for whole in batches for part in repeats.text_slices(whole, "text")):
             texts = [word_values(text.as_py()).view(np.int64) for text in batch.column("text")]
             words = np.concatenate([*texts, np.zeros(0, np.int64)])
-            before = np.concatenate([*map(_following, filter(len, texts)), np.zeros(0, np.int64)])
+            before = np.concatenate([*map(_following, texts), np.zeros(0, np.int64)])
             single, times = np.unique(words, return_counts=True)
             _, first, together = np.unique(_pair_keys(before, words), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({
@@ -49,11 +59,12 @@ def _ngram_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, schema)
 
 
-def _document_ngrams(documents: DataFrame, common: np.ndarray, values: np.ndarray) -> DataFrame:
-    """Each document's distinct pairs and uncommon words as ``key`` with their number as ``weight``.
+def _document_ngrams(documents: DataFrame, frequent: np.ndarray, values: np.ndarray) -> DataFrame:
+    """Each document's distinct n-grams that are not frequent, as ``key`` with their number as ``weight``.
 
     Key 0 has what is known of the document already: its number of words
-    ``n`` and, as ``weight``, the summed values of its common words.
+    ``n`` and, as ``weight``, the summed values of its frequent n-grams.
+    ``frequent`` is in ascending order.
     """
     fields = [T.StructField("key", T.LongType()), T.StructField("weight", T.DoubleType()), T.StructField("n", T.LongType())]
 
@@ -62,13 +73,13 @@ def _document_ngrams(documents: DataFrame, common: np.ndarray, values: np.ndarra
             rows, keys, weights, numbers = [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 words = word_values(text.as_py()).view(np.int64)
-                place = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
-                known = common[place] == words if len(common) else np.zeros(len(words), bool)
-                own, times = np.unique(np.concatenate((words[~known], _pair_keys(_following(words), words) if len(words) else words)), return_counts=True)
-                rows.append(np.full(len(own) + 1, i))
-                keys += [[0], own]
-                weights += [[values[place[known]].sum()], times]
-                numbers += [[len(words)], np.zeros(len(own), np.int64)]
+                own, times = np.unique(np.concatenate((words, _pair_keys(_following(words), words))), return_counts=True)
+                place = np.searchsorted(frequent, own)
+                known = np.searchsorted(frequent, own, "right") > place
+                rows.append(np.full(1 + np.count_nonzero(~known), i))
+                keys += [[0], own[~known]]
+                weights += [[values[place[known]] @ times[known]], times[~known]]
+                numbers += [[len(words)], np.zeros(len(rows[-1]) - 1, np.int64)]
             if rows:
                 columns = {"key": np.concatenate(keys).astype(np.int64), "weight": np.concatenate(weights).astype(float), "n": np.concatenate(numbers).astype(np.int64)}
                 yield repeats.take_rows(batch, ["doc", "body"], np.concatenate(rows), columns)
@@ -84,8 +95,8 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     times its share of all words.  A document's score is thus the backed-off
     value of each word plus what each known pair gains over it.  Both are
     values of single n-grams: one table holds them by 64-bit hash, is joined
-    to the documents' n-grams and the products are summed.  Words so common
-    that their number is bounded get their value without that join.
+    to the documents' n-grams and the products are summed.  N-grams so
+    frequent that their number is bounded get their value without that join.
 
     Returns ``id_col``, ``n_words``, ``log_score`` (natural logarithm, summed)
     and ``mean_log_score``.  Texts that are NULL or have no words score 0 with
@@ -99,27 +110,22 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         words = counts.where("before is null").select("word", "count")
         total = words.agg(F.sum("count")).first()[0] or 1
         base = F.log(F.col("count") * (BACKOFF / total))
-        known = words.where(F.col("count") * COMMON_SHARE >= total).select("word", base.alias("value")).orderBy("word").toPandas()
-        common, common_values = known["word"].to_numpy(np.int64), known["value"].to_numpy(float)
 
         pairs = counts.where("before is not null").withColumnRenamed("count", "together")
         preceding = words.select(F.col("word").alias("before"), F.col("count").alias("preceding"))
         pairs = pairs.join(preceding, "before", "left").join(words, "word")
-        share = F.col("together") / F.when(F.col("before") == 0, total).otherwise(F.col("preceding"))
-
-        def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys = _pair_keys(*(batch.column(n).to_numpy() for n in ("before", "word")))
-                yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "value": batch.column("value")})
-
-        gains = pairs.select("before", "word", (F.log(share) - base).alias("value")).mapInArrow(add_keys, "key long, value double")
-        uncommon = words.where(F.col("count") * COMMON_SHARE < total).select(F.col("word").alias("key"), base.alias("value"))
+        share = F.col("together") / F.when(F.col("before") == int(START[0]), total).otherwise(F.col("preceding"))
+        gains = pairs.select(_pair_key_column().alias("key"), (F.log(share) - base).alias("value"), F.col("together").alias("count"))
+        values = materialize(gains.unionByName(words.select(F.col("word").alias("key"), base.alias("value"), "count")))
+        is_frequent = F.col("count") * FREQUENT_SHARE >= total
+        known = values.where(is_frequent).select("key", "value").toPandas().sort_values("key")
+        frequent, frequent_values = known["key"].to_numpy(np.int64), known["value"].to_numpy(float)
         one = docs.sparkSession.range(1).select(F.col("id").alias("key"), F.lit(1.0).alias("value"))
-        values = tables.keep(gains.unionByName(uncommon).unionByName(one))
+        values = tables.keep(values.where(~is_frequent).select("key", "value").unionByName(one))
 
     # Rows with equal id and text are one key; each of them brought the same n-grams.
     # Hashing the smaller table spares sorting the documents' n-grams.
-    scores = _document_ngrams(documents, common, common_values).join(values.hint("shuffle_hash"), "key").groupBy("doc", "body").agg(
+    scores = _document_ngrams(documents, frequent, frequent_values).join(values.hint("shuffle_hash"), "key").groupBy("doc", "body").agg(
         F.sum("n").alias("n"), F.sum(F.col("weight") * F.col("value")).alias("value"), F.count_if(F.col("key") == 0).alias("copies")
     )
     return scores.select(

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from postalytics.llm import ngram_scores as ngram_module
 from postalytics.llm.ngram_scores import ngram_scores
 from postalytics.llm.quality import fit_quality_model, with_quality
 
@@ -35,7 +36,9 @@ def test_quality_without_enough_labels(spark):
     assert with_quality(docs.limit(0), fit_quality_model(docs.limit(0), none)).count() == 0
 
 
-def test_scores_match_direct_counts(spark):
+@pytest.mark.parametrize("share", [0, ngram_module.FREQUENT_SHARE])
+def test_scores_match_direct_counts(spark, monkeypatch, share):
+    monkeypatch.setattr(ngram_module, "FREQUENT_SHARE", share)
     rng = random.Random(8)
     texts = [" ".join(rng.choice("a b c d éé f g hh".split()) for _ in range(rng.randrange(30))) for _ in range(80)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(5, texts[5]), (5, "rare words only"), (None, "a b"), (200, None), (201, " \n")]
