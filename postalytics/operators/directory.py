@@ -18,6 +18,29 @@ def valid_insee_code() -> Column:
     return F.when(checks.insee_code_ok(code), code)
 
 
+def commune_names(rows: DataFrame) -> DataFrame:
+    """The most frequent normalised name of each ``code_insee``, ties to the smallest."""
+    spellings = rows.where(F.col(S.NAME).isNotNull()).groupBy("code_insee", S.NAME).agg(F.count(F.lit(1)).alias("n"))
+    names = spellings.withColumn("name", text.normalized_name(S.NAME)).where("name != ''")
+    names = names.groupBy("code_insee", "name").agg(F.sum("n").alias("n"))
+    return names.groupBy("code_insee").agg(F.min(F.struct((-F.col("n")).alias("n"), "name"))["name"].alias("name"))
+
+
+def median_points(rows: DataFrame, key: str) -> DataFrame:
+    """Lower median latitude and longitude of each ``key`` over its rows with both numbers."""
+    points = split_coordinates(rows.select(key, *S.RAW_COLUMNS)).where(
+        F.col(S.LATITUDE).isNotNull() & F.col(S.LONGITUDE).isNotNull() & F.col(key).isNotNull()
+    )
+    latitudes, longitudes = (group_quantile(points, [key], axis, 0.5, name=axis) for axis in (S.LATITUDE, S.LONGITUDE))
+    return latitudes.join(longitudes, key)
+
+
+def insee_department() -> Column:
+    """Department of ``code_insee``: two characters, or three overseas."""
+    two = F.substring("code_insee", 1, 2)
+    return F.when(two == "97", F.substring("code_insee", 1, 3)).otherwise(two)
+
+
 def commune_directory(df: DataFrame) -> DataFrame:
     """Each municipality's usual name, department, postal codes, median point and rows.
 
@@ -27,20 +50,40 @@ def commune_directory(df: DataFrame) -> DataFrame:
     per map task, and the medians are found without gathering its rows.
     """
     rows = materialize(df.withColumn("code_insee", valid_insee_code()).where("code_insee is not null"))
-    spellings = rows.where(F.col(S.NAME).isNotNull()).groupBy("code_insee", S.NAME).agg(F.count(F.lit(1)).alias("n"))
-    names = spellings.withColumn("name", text.normalized_name(S.NAME)).where("name != ''")
-    names = names.groupBy("code_insee", "name").agg(F.sum("n").alias("n"))
-    names = names.groupBy("code_insee").agg(F.min(F.struct((-F.col("n")).alias("n"), "name"))["name"].alias("name"))
     communes = rows.groupBy("code_insee").agg(
         F.sort_array(F.collect_set(postal.repaired_postal_code(S.CODE_POSTAL))).alias("postal_codes"),
         F.count(F.lit(1)).alias("nb_rows"),
     )
-    points = split_coordinates(rows.select("code_insee", *S.RAW_COLUMNS)).where(
-        F.col(S.LATITUDE).isNotNull() & F.col(S.LONGITUDE).isNotNull()
+    out = communes.join(commune_names(rows), "code_insee", "left").join(median_points(rows, "code_insee"), "code_insee", "left")
+    return out.select(
+        "code_insee", "name", insee_department().alias(S.DEPARTMENT), "postal_codes", S.LATITUDE, S.LONGITUDE, "nb_rows"
+    )
+
+
+def confusable_names(df: DataFrame) -> DataFrame:
+    """Pairs of municipality names that one inserted, deleted or replaced character turns into each other.
+
+    Two names are a typing error apart when they are equal without the
+    character at one place, or one equals the other without a character.
+    Both are equi-joins on shortened names, so the work follows the number
+    of names and their length, not the number of pairs of names.
+    """
+    rows = df.withColumn("code_insee", valid_insee_code()).where("code_insee is not null")
+    names = commune_names(rows).groupBy("name").agg(
+        F.count(F.lit(1)).alias("communes"), F.collect_set(insee_department()).alias("departments")
+    )
+    names = materialize(names)
+    shortened = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("place"))
+    rest = F.concat(F.expr("substring(name, 1, place - 1)"), F.expr("substring(name, place + 1)"))
+    shortened = materialize(shortened.select("name", "place", rest.alias("rest")))
+    other = shortened.select(F.col("name").alias("other"), "place", "rest")
+    replaced = shortened.join(other, ["place", "rest"]).where("name < other").select("name", "other")
+    deleted = shortened.join(names.select(F.col("name").alias("rest")), "rest").select("name", F.col("rest").alias("other"))
+    pairs = replaced.unionByName(deleted).select(F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(names.select(*[F.col(c).alias(f"{c}_{side}") for c in names.columns]), f"name_{side}")
+    shared = F.size(F.array_intersect("departments_a", "departments_b")).cast("long")
+    return pairs.select(
+        "name_a", "name_b", F.col("communes_a").alias("nb_communes_a"), F.col("communes_b").alias("nb_communes_b"),
+        shared.alias("nb_shared_departements"),
     )
-    out = communes.join(names, "code_insee", "left")
-    for axis in (S.LATITUDE, S.LONGITUDE):
-        out = out.join(group_quantile(points, ["code_insee"], axis, 0.5, name=axis), "code_insee", "left")
-    two = F.substring("code_insee", 1, 2)
-    department = F.when(two == "97", F.substring("code_insee", 1, 3)).otherwise(two)
-    return out.select("code_insee", "name", department.alias(S.DEPARTMENT), "postal_codes", S.LATITUDE, S.LONGITUDE, "nb_rows")

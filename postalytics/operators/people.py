@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postalytics import schemas as S
-from postalytics.functions import postal, text
+from postalytics.functions import geo, postal, text
+from postalytics.operators.directory import median_points
 from postalytics.operators.quantiles import group_quantile
 from postalytics.runtime import bounded_broadcast
 
@@ -75,6 +76,39 @@ def unmatched(people: DataFrame, localities: DataFrame) -> DataFrame:
     return invalid.unionByName(unknown)
 
 
+def prefecture_access(people: DataFrame, localities: DataFrame) -> DataFrame:
+    """Per department, its residents' mean distance to their prefecture and how many live nearer to another's.
+
+    People are counted per postal code first, so only codes are compared
+    with prefectures.  Five-digit codes have at most 112 departments, whose
+    prefectures fit into one constant.
+    """
+    area = postal.department(S.CODE_POSTAL, postal.CORRECTED_CORSICA_RANGES)
+    area = F.when(area == "97", F.substring(S.CODE_POSTAL, 1, 3)).otherwise(area)
+    rows = localities.withColumn("_code", postal.repaired_postal_code(S.CODE_POSTAL))
+    places = bounded_broadcast(median_points(rows, "_code").withColumnRenamed("_code", S.CODE_POSTAL))
+    place = F.struct(S.CODE_POSTAL, F.col(S.LATITUDE).alias("lat"), F.col(S.LONGITUDE).alias("lon"))
+    seats = places.groupBy(area.alias("dept")).agg(F.min(place).alias("seat")).select("dept", "seat.lat", "seat.lon").collect()
+    seats = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in seat.asDict().items()]) for seat in seats])
+    seats = seats.cast("array<struct<dept:string,lat:double,lon:double>>")
+
+    codes = people.groupBy(postal.zip_to_postal_code("ZipCode").alias(S.CODE_POSTAL)).agg(F.count(F.lit(1)).alias("n"))
+    codes = codes.where(F.col(S.CODE_POSTAL).isNotNull()).join(places, S.CODE_POSTAL, "left").withColumn(S.DEPARTMENT, area)
+
+    def distances(own: bool) -> Column:
+        chosen = F.filter(seats, lambda s: (s["dept"] == F.col(S.DEPARTMENT)) == F.lit(own))
+        return F.array_min(F.transform(chosen, lambda s: geo.planar_distance(S.LATITUDE, S.LONGITUDE, s["lat"], s["lon"])))
+
+    codes = codes.withColumn("own", distances(True)).withColumn("other", distances(False))
+    placed = F.coalesce(F.sum(F.when(F.col("own").isNotNull(), F.col("n"))), F.lit(0))
+    return codes.groupBy(S.DEPARTMENT).agg(
+        F.sum("n").alias("nb_people"),
+        placed.alias("nb_placed"),
+        F.try_divide(F.sum(F.col("own") * F.col("n")), placed).alias("dist_avg"),
+        F.coalesce(F.sum(F.when(F.col("other") < F.col("own"), F.col("n"))), F.lit(0)).alias("nb_nearer_elsewhere"),
+    )
+
+
 def name_duplicates(people: DataFrame) -> DataFrame:
     """People recorded several times under spellings differing only by case or spacing."""
     rows = people.where(F.col("FirstName").isNotNull() & F.col("LastName").isNotNull())

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from postalytics import schemas as S
 from postalytics.functions import postal
-from postalytics.operators import anchor, refine
+from postalytics.operators import anchor, refine, releases
 from postalytics.operators import changes as C
-from postalytics.sources import tables
+from postalytics.sources import files, tables
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +95,9 @@ def department_counts_by_delivery(spark: SparkSession, data_dir: str) -> DataFra
     """Locality rows per department as they stood after each weekly delivery of changes."""
     base = tables.localities(spark, data_dir)
     return C.counts_by_delivery(base, _feed(spark, data_dir), postal.department(S.CODE_POSTAL))
+
+
+def release_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries added, removed or updated from each full release of the postal file to the next."""
+    lines = tables.postal_releases(spark, data_dir)
+    return releases.release_changes(files.parsed_lines(lines, "released_on"), lines)

@@ -28,6 +28,11 @@ def people_unmatched_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.unmatched(tables.people(spark, data_dir), tables.localities(spark, data_dir))
 
 
+def people_prefecture_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each department's residents live from their prefecture."""
+    return P.prefecture_access(tables.people(spark, data_dir), tables.localities(spark, data_dir))
+
+
 def people_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """People recorded more than once under spellings differing by case or spacing."""
     return P.name_duplicates(tables.people(spark, data_dir))

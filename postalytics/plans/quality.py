@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postalytics.functions import text
-from postalytics.operators import quality, refine
+from postalytics.operators import directory, quality, refine
 from postalytics.sources import tables
 
 
@@ -91,3 +91,8 @@ def extract_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("data"))
     )
     return lines.select("file_name", "line_no", n_fields.alias("n_fields"), status.alias("status"))
+
+
+def confusable_commune_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipality names that one typing error turns into each other."""
+    return directory.confusable_names(_loc(spark, data_dir))

@@ -126,3 +126,9 @@ def commune_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean directory of municipalities, one row each; rows without a valid code are set aside."""
     out = jobs.JobOutputs(work_path(spark, "commune-directory"))
     return jobs.commune_directory_job(spark, tables.localities(spark, data_dir), out)
+
+
+def locality_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Localities with codes restored and swapped coordinates put right; hopeless rows are set aside."""
+    out = jobs.JobOutputs(work_path(spark, "locality-repair"))
+    return jobs.locality_repair_job(spark, tables.localities(spark, data_dir), out)

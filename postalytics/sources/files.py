@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postalytics import schemas as S
+from postalytics.functions import text
 
 # CSV options that write text exactly as it is: Spark's writer trims
 # leading and trailing spaces unless told otherwise.
@@ -94,6 +96,18 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**EXTRACT_OPTIONS).schema(S.RAW_SCHEMA).csv(path)
 
 
+def parsed_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """The six string columns of extract lines held in a table, beside the columns ``keep``.
+
+    ``lines`` has ``line_no`` and ``line``.  Headers and blank lines give no
+    row; the others are read as :func:`read_extracts` reads them in a file.
+    """
+    options = {k: v for k, v in EXTRACT_OPTIONS.items() if k not in ("header", "encoding", "recursiveFileLookup")}
+    body = lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(r"^\s*$"))
+    row = F.from_csv(text.without_final_cr("line"), S.RAW_SCHEMA.simpleString()[7:-1].replace(":", " "), options)
+    return body.select(*keep, row.alias("_row")).select(*keep, "_row.*")
+
+
 def ingest_extracts(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Convert extract files to a Parquet table at ``target`` and return it read back.
 

@@ -36,6 +36,11 @@ def postal_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "postal_file_lines").select("file_name", "line_no", "line")
 
 
+def postal_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw text lines of the monthly full releases, each in several files."""
+    return read_table(spark, data_dir, "postal_releases").select("file_name", "released_on", "line_no", "line")
+
+
 def postal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postal code range rules: ruleset, lo, hi, departement."""
     return read_table(spark, data_dir, "postal_ranges").select("range_id", "ruleset", "lo", "hi", "departement")

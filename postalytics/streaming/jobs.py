@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from postalytics import schemas as S
 from postalytics.functions import postal
-from postalytics.operators import anchor, changes, refine, summaries
+from postalytics.operators import anchor, changes, refine, releases, summaries
 from postalytics.runtime import bounded_broadcast, materialize, null_safe_on, temporary_tables
 from postalytics.sources import files
 from postalytics.streaming.store import path_exists, read_batches, write_batch
@@ -360,3 +360,43 @@ def _stream_extract_options() -> dict:
     opts = dict(files.EXTRACT_OPTIONS)
     opts.pop("recursiveFileLookup", None)
     return opts
+
+
+# Release history ---------------------------------------------------------------------
+
+_LISTED_SCHEMA = T.StructType(S.RAW_SCHEMA.fields + [T.StructField("releases", T.ArrayType(T.DateType()), True)])
+
+
+def _latest_batch(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    versions = read_batches(spark, root, schema, before, also=["batch"])
+    last = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == F.lit(last)).drop("batch")
+
+
+def release_history_stream(spark: SparkSession, source: str, store: str, checkpoint: str):
+    """Keep the listing history up to date as files of monthly releases land; returns the started query.
+
+    Files lie under ``source`` in ``released_on=<date>/file_name=<name>/``
+    and may arrive in any order.  The store has one row per distinct line
+    with its releases.  A release lists nearly all entries anew, so every
+    batch writes the whole store to a folder of its own, made from the folder
+    before it; a batch that is run again replaces its earlier try.
+    """
+    place = [T.StructField("released_on", T.DateType(), True), T.StructField("file_name", T.StringType(), True)]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        known = _latest_batch(batch.sparkSession, store, _LISTED_SCHEMA, before=batch_id)
+        write_batch(releases.merged_releases(known, releases.rows_with_releases(batch)), store, batch_id)
+
+    stream = spark.readStream.schema(T.StructType(S.RAW_SCHEMA.fields + place)).options(**_stream_extract_options()).csv(source)
+    return (
+        stream.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def release_history(spark: SparkSession, store: str) -> DataFrame:
+    """From when to when each row was listed, from a release-history job's store."""
+    return releases.listing_history(_latest_batch(spark, store, _LISTED_SCHEMA))
