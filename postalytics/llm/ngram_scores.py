@@ -105,7 +105,8 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     documents = repeats.keyed_documents(docs, id_col, text_col)
     with temporary_tables(docs.sparkSession) as tables:
-        counts = _ngram_counts(documents).groupBy("before", "word").agg(F.sum("times").alias("count"))
+        # Batches are summed already and most pairs are rare: summing again before the shuffle would not pay.
+        counts = _ngram_counts(documents).repartition("before", "word").groupBy("before", "word").agg(F.sum("times").alias("count"))
         counts = materialize(counts.where((F.col("count") >= min_count) | F.col("before").isNull()))
         words = counts.where("before is null").select("word", "count")
         total = words.agg(F.sum("count")).first()[0] or 1
