@@ -16,8 +16,9 @@ from postalytics.llm.word_dedup import word_values
 from postalytics.runtime import materialize, temporary_tables
 
 BACKOFF = 0.4
-# An n-gram that makes up at least one in so many is frequent; there are no more frequent words or pairs than that.
-FREQUENT_SHARE = 1 << 20
+# An n-gram that makes up at least one in so many is frequent.  There are no more frequent words or pairs than
+# that, so their keys and values take 128 MB at most.
+FREQUENT_SHARE = 1 << 22
 # Stands before a document's first word: the hash of empty text, which is no word's.
 START = np.array([xxhash.xxh64_intdigest(b"")], np.uint64).view(np.int64)
 
