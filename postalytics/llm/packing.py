@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,47 +12,210 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postalytics.llm.vocabulary import Vocabulary, shared_vocabulary
+from postalytics.operators.graph import connected_components
+from postalytics.runtime import materialize, temporary_tables
 
 SHARD_TOKENS = 3_000_000
-QUERY_TERMS = 12
+BLOCK_TOKENS = 10_000_000
+NEIGHBOURS = 8
+# The commonest terms are scored by a matrix product, the others through their postings.
+COMMON_TERMS = 512
+_QUERIES = 256  # scored at a time
 _K1, _B = 1.2, 0.75
-_SEQUENCE_BITS = 33  # a partition's sequences are numbered below its own number
-
-
-class InvertedIndex:
-    """BM25 over the documents of one shard, with token ids as terms."""
-
-    def __init__(self, documents: list[np.ndarray], vocabulary_size: int):
-        count = len(documents)
-        lengths = np.fromiter(map(len, documents), np.int64, count)
-        keys = np.concatenate(documents).astype(np.int64) * count + np.repeat(np.arange(count), lengths)
-        keys.sort()
-        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        frequency = np.diff(np.append(first, len(keys)))
-        terms, self.holders = np.divmod(keys[first], count)
-        self.starts = np.searchsorted(terms, np.arange(vocabulary_size + 1))
-        holders = np.diff(self.starts)
-        self.rarity = np.log(1 + (count - holders + 0.5) / (holders + 0.5))
-        self.rarity[holders < 2] = 0  # nothing else to find
-        norm = _K1 * (1 - _B + _B * lengths / lengths.mean())
-        self.weights = (self.rarity[terms] * frequency * (_K1 + 1) / (frequency + norm[self.holders])).astype(np.float32)
-        self.count = count
-
-    def neighbours(self, document: np.ndarray, unused: np.ndarray, wanted: int) -> list[int]:
-        """Unused documents that share the document's rarest terms, best first."""
-        terms = np.unique(document)
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.rarity[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms.tolist() if self.rarity[t] > 0]
-        if not spans:
-            return []
-        holders = np.concatenate([self.holders[s] for s in spans])
-        scores = np.bincount(holders, np.concatenate([self.weights[s] for s in spans]), self.count) * unused
-        best = np.argpartition(-scores, wanted)[:wanted] if self.count > wanted else np.arange(self.count)
-        return best[np.lexsort((best, -scores[best]))][: np.count_nonzero(scores[best])].tolist()
-
-
-def pack_shard(documents: list[np.ndarray], window: int, vocabulary_size: int) -> list[tuple[int, int, int, int, int]]:
+_ROW_BITS = 33  # a partition's rows and sequences are numbered below its own number
+
+_BLOCK = "block long, rows binary, lengths binary, distinct binary, terms binary, times binary"
+_FOUND = "_row long, score double, other long"
+
+
+def _highest(scores: np.ndarray, rows: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``wanted`` highest scores of every line, in order, and their rows."""
+    lines, count = scores.shape
+    width = count // (4 * wanted)
+    if width > 1:
+        # As many stretches as are wanted have a score of at least this, so no lower one is among the highest.
+        peaks = scores[:, : 4 * wanted * width].reshape(lines, 4 * wanted, width).max(2)
+        least = np.partition(peaks, 3 * wanted, axis=1)[:, 3 * wanted]
+    else:
+        least = np.full(lines, -np.inf)
+    best = np.empty((lines, wanted), np.int64)
+    for i in range(lines):
+        able = np.flatnonzero(scores[i] >= least[i])
+        best[i] = able[np.argsort(-scores[i, able], kind="stable")[:wanted]]
+    return np.take_along_axis(scores, best, 1), rows[best]
+
+
+class Block:
+    """The distinct terms of some documents, document by document."""
+
+    def __init__(self, rows: bytes, lengths: bytes, distinct: bytes, terms: bytes, times: bytes):
+        self.rows, self.lengths = np.frombuffer(rows, np.int64), np.frombuffer(lengths, np.int64)
+        self.terms, self.times = np.frombuffer(terms, np.uint32), np.frombuffer(times, np.uint32)
+        self.starts = np.concatenate(([0], np.cumsum(np.frombuffer(distinct, np.int64))))
+        self.owners = np.repeat(np.arange(len(self.rows)), np.diff(self.starts))
+
+
+class Ranking:
+    """BM25 with document frequencies and mean length of the whole corpus."""
+
+    def __init__(self, holders: np.ndarray, documents: int, mean_length: float):
+        self.rarity = np.log(1 + (documents - holders + 0.5) / (holders + 0.5))
+        self.mean_length = mean_length
+        common = np.argsort(-holders, kind="stable")[:COMMON_TERMS]
+        self.column = np.full(len(holders), -1)
+        self.column[common] = np.arange(len(common))
+        self.columns = len(common)
+
+    def questions(self, block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Which common terms each document has, and its other terms."""
+        column = self.column[block.terms]
+        common = np.zeros((len(block.rows), self.columns), np.float32)
+        common[block.owners[column >= 0], column[column >= 0]] = 1
+        rest = np.bincount(block.owners[column < 0], minlength=len(block.rows))
+        return common, np.split(block.terms[column < 0], np.cumsum(rest)[:-1])
+
+    def best(self, asked: Block, questions: tuple[np.ndarray, list[np.ndarray]], block: Block, wanted: int):
+        """For each asked document its best others in ``block``, scored on all its terms: scores and rows."""
+        count = len(block.rows)
+        norm = _K1 * (1 - _B + _B * block.lengths / self.mean_length)
+        weights = self.rarity[block.terms] * block.times * (_K1 + 1) / (block.times + norm[block.owners])
+        column = self.column[block.terms]
+        common = np.zeros((self.columns, count), np.float32)
+        common[column[column >= 0], block.owners[column >= 0]] = weights[column >= 0]
+        terms = block.terms[column < 0]
+        order = np.argsort(terms.astype(np.uint16) if len(self.column) <= 1 << 16 else terms, kind="stable")
+        holders, weights = block.owners[column < 0][order], weights[column < 0][order]
+        starts = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(self.column)))))
+        wanted = min(wanted, count)
+        scores, rows = np.empty((len(asked.rows), wanted)), np.empty((len(asked.rows), wanted), np.int64)
+        for first in range(0, len(asked.rows), _QUERIES):
+            part = slice(first, first + _QUERIES)
+            found = questions[0][part] @ common
+            for line, own in zip(found, questions[1][part]):
+                begins, ends = starts[own], starts[own + 1]
+                held = begins < ends
+                spans = [slice(a, b) for a, b in zip(begins[held].tolist(), ends[held].tolist())]
+                if spans:
+                    line += np.bincount(np.concatenate([holders[s] for s in spans]), np.concatenate([weights[s] for s in spans]), count)
+            if asked.rows[0] == block.rows[0]:  # the same block
+                np.fill_diagonal(found[:, first:], -1)  # the document itself
+            scores[part], rows[part] = _highest(found, block.rows, wanted)
+        return scores, rows
+
+
+def _blocks(tokens: DataFrame, count: int) -> DataFrame:
+    """The documents' distinct terms in ``count`` blocks, one row each."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, lengths, terms, times = [], [], [], []
+        for batch in batches:
+            rows += batch.column("_row").to_pylist()
+            for ids in batch.column("_ids"):
+                document = np.frombuffer(ids.as_buffer(), "<u4")[:-1]  # the end mark is in all of them
+                own, often = np.unique(document, return_counts=True)
+                lengths.append(len(document) + 1)
+                terms.append(own)
+                times.append(often)
+        if rows:
+            arrays = [np.array(rows, np.int64), np.array(lengths, np.int64), np.array([*map(len, terms)], np.int64)]
+            arrays += [np.concatenate(terms).astype(np.uint32), np.concatenate(times).astype(np.uint32)]
+            names = ["rows", "lengths", "distinct", "terms", "times"]
+            yield pa.RecordBatch.from_pydict(
+                {"block": [rows[0]]} | {n: pa.array([a.tobytes()], pa.binary()) for n, a in zip(names, arrays)}
+            )
+
+    return tokens.select("_row", "_ids").repartition(count, "_row").mapInArrow(gather, _BLOCK)
+
+
+def _read_block(batch: pa.RecordBatch, row: int, first: int) -> Block:
+    return Block(*(batch.column(first + i)[row].as_buffer() for i in range(5)))
+
+
+def _holders(blocks: DataFrame, vocabulary_size: int) -> np.ndarray:
+    """In how many documents each term occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                terms, holders = np.unique(_read_block(batch, row, 1).terms, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"term": terms.astype(np.int64), "holders": holders.astype(np.int64)})
+
+    found = blocks.mapInArrow(count, "term long, holders long").groupBy("term").agg(F.sum("holders").alias("holders")).toPandas()
+    holders = np.zeros(vocabulary_size)
+    holders[found["term"].to_numpy(np.int64)] = found["holders"]
+    return holders
+
+
+def nearest_documents(tokens: DataFrame, vocabulary_size: int, wanted: int = NEIGHBOURS, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """The ``wanted`` best BM25 matches of every document among all others, on all its terms.
+
+    ``tokens`` has ``_row`` (unique), ``_length`` and ``_ids``.  Every block of
+    documents is compared with every other, so the work grows with the square
+    of their number.  Returns ``_row`` and ``near``, an array of (``score``,
+    ``other``) from the best on; documents that share no term with another are
+    left out.
+    """
+    documents, total = tokens.agg(F.count("*"), F.sum("_length")).first()
+    count = max(1, -(-(total or 0) // block_tokens))
+    blocks = materialize(_blocks(tokens, count))
+    ranking = tokens.sparkSession.sparkContext.broadcast(
+        Ranking(_holders(blocks, vocabulary_size), documents, (total or 1) / max(documents, 1))
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, asked, questions, best = None, None, None, None
+
+        def found() -> pa.RecordBatch:
+            scores, others = best
+            known = scores > 0
+            rows = np.broadcast_to(asked.rows[:, None], scores.shape)[known]
+            return pa.RecordBatch.from_pydict({"_row": rows, "score": scores[known], "other": others[known]})
+
+        for batch in batches:
+            for row in range(batch.num_rows):
+                if batch.column(0)[row].as_py() != current:
+                    if best:
+                        yield found()
+                    current, asked, best = batch.column(0)[row].as_py(), _read_block(batch, row, 1), None
+                    questions = ranking.value.questions(asked)
+                more = ranking.value.best(asked, questions, _read_block(batch, row, 7), wanted)
+                if best:
+                    scores, others = (np.concatenate(x, axis=1) for x in zip(best, more))
+                    top = np.argsort(-scores, axis=1, kind="stable")[:, :wanted]
+                    more = np.take_along_axis(scores, top, 1), np.take_along_axis(others, top, 1)
+                best = more
+        if best:
+            yield found()
+
+    # One task compares a block with many others in turn and keeps only the best of them.
+    tasks = max(count, tokens.sparkSession.sparkContext.defaultParallelism * 4)
+    pairs = blocks.crossJoin(blocks.toDF(*(f"{c}_2" for c in blocks.columns))).coalesce(tasks)
+    found = pairs.mapInArrow(search, _FOUND).groupBy("_row").agg(F.collect_list(F.struct("score", "other")).alias("near"))
+    return found.select("_row", F.slice(F.sort_array("near", asc=False), 1, wanted).alias("near"))
+
+
+def _groups(documents: DataFrame, window: int) -> DataFrame:
+    """Bring similar documents together: ``_row`` and ``group``.
+
+    Every group that does not fill a window joins the group of the best match
+    that any of its documents has outside it, until none has one.
+    """
+    links = materialize(documents.select("_row", F.explode("near").alias("n")).select("_row", "n.score", "n.other"))
+    members = documents.select("_row", "_length", F.col("_row").alias("group"))
+    while True:
+        small = members.groupBy("group").agg(F.sum("_length").alias("size")).where(F.col("size") < window).select("group")
+        asking = members.join(small, "group").select("_row", "group")
+        there = members.select(F.col("_row").alias("other"), F.col("group").alias("to"))
+        leaving = links.join(asking, "_row").join(there, "other").where(F.col("group") != F.col("to"))
+        best = materialize(leaving.groupBy("group").agg(F.max(F.struct("score", "to")).alias("best")))
+        if best.isEmpty():
+            return members.select("_row", "group")
+        joined = connected_components(best.select(F.col("group").alias("a"), F.col("best.to").alias("b")))
+        members = members.join(joined, members["group"] == joined["node"], "left")
+        members = materialize(members.select("_row", "_length", F.coalesce("component", "group").alias("group")))
+
+
+def pack_shard(lengths: list[int], near: list[list[int]], window: int) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold every token once.
 
     A document opens a sequence and its nearest unused neighbours follow until
@@ -60,9 +223,7 @@ def pack_shard(documents: list[np.ndarray], window: int, vocabulary_size: int) -
     next sequence.  Only the shard's last tokens do not fill a sequence; they
     go into sequences whose lengths are powers of two.
     """
-    index = InvertedIndex(documents, vocabulary_size)
-    unused = np.ones(len(documents), bool)
-    lengths = [len(d) for d in documents]
+    unused = np.ones(len(lengths), bool)
     remaining = sum(lengths)
     pieces, sequence, size, filled, following, queue, current, start = [], 0, window, 0, 0, [], None, 0
     while remaining:
@@ -80,14 +241,14 @@ def pack_shard(documents: list[np.ndarray], window: int, vocabulary_size: int) -
             unused[current] = False
             start = 0
             if not queue:
-                queue = index.neighbours(documents[current], unused, 8)
+                queue = [d for d in near[current] if unused[d]]
         length = min(lengths[current] - start, size - filled)
         pieces.append((current, start, length, sequence, filled))
         start, filled, remaining = start + length, filled + length, remaining - length
         if filled == size:
             sequence, filled, queue = sequence + 1, 0, []
             if start < lengths[current]:
-                queue = index.neighbours(documents[current], unused, 8)
+                queue = [d for d in near[current] if unused[d]]
         if start == lengths[current]:
             current = None
     return pieces
@@ -100,10 +261,11 @@ def pack_documents(
     """Pack all documents into sequences of at most ``window`` tokens.
 
     A document is its whole text's token ids and then ``end_id``; a NULL text
-    is empty and leaves ``end_id`` alone.  Input partitions are packed in
-    shards of about ``shard_tokens``, each with its own index, so memory is
-    bounded and nothing is shuffled.  ``docs`` should be a stored table: a
-    task that is run again must see the same rows.
+    is empty and leaves ``end_id`` alone.  Neighbours come from all of ``docs``,
+    however its rows are partitioned (:func:`nearest_documents`).  Groups of
+    neighbours are then laid side by side and packed in shards of about
+    ``shard_tokens``, so memory is bounded; only a group at the edge of a
+    shard is divided.
 
     Returns one row per piece: ``id_col``, ``start`` (tokens of the document
     before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset``
@@ -115,38 +277,62 @@ def pack_documents(
     schema = T.StructType(
         [docs.schema[id_col], *[T.StructField(n, T.LongType()) for n in numbers], T.StructField("ids", T.BinaryType())]
     )
+    with temporary_tables(docs.sparkSession) as tables:
+        tokens = tables.keep(_encoded(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), vocabulary, end_id))
+        near = materialize(nearest_documents(tokens, len(vocabulary().tokens)))
+        documents = materialize(tokens.select("_row", "_length").join(near, "_row", "left"))
+        places = tables.keep(documents.join(_groups(documents, window), "_row").select("_row", "group", F.col("near.other").alias("near")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Vocabulary = vocabulary()
-        first = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        for keys, documents in _shards(batches, words, end_id, shard_tokens):
-            pieces = pack_shard(documents, window, len(words.tokens))
-            of, start, length, sequence, offset = np.array(pieces, np.int64).T
+        first = TaskContext.get().partitionId() << _ROW_BITS
+        for shard in _shards(batches, shard_tokens):
+            documents = [np.frombuffer(ids.as_buffer(), "<u4") for ids in shard["_ids"]]
+            place = {row: i for i, row in enumerate(shard["_row"].to_pylist())}
+            near = [[place[r] for r in rows or [] if r in place] for rows in shard["near"].to_pylist()]
             sizes = np.fromiter(map(len, documents), np.int64, len(documents))
-            ids = [documents[d][a : a + n].astype("<u4").tobytes() for d, a, n, _, _ in pieces]
+            of, start, length, sequence, offset = np.array(pack_shard(sizes.tolist(), near, window), np.int64).T
+            ids = [documents[d][a : a + n].tobytes() for d, a, n in zip(of, start, length)]
             columns = dict(zip(numbers, (start, length, sizes[of], sequence + first, offset)))
             yield pa.RecordBatch.from_pydict(
-                {id_col: keys.take(pa.array(of))} | {n: pa.array(c) for n, c in columns.items()} | {"ids": pa.array(ids, pa.binary())}
+                {id_col: shard["_id"].combine_chunks().take(pa.array(of))} | {n: pa.array(c) for n, c in columns.items()} | {"ids": pa.array(ids, pa.binary())}
             )
             first += int(sequence[-1]) + 1
 
-    return docs.select(id_col, F.col(text_col).alias("_text")).mapInArrow(pack, schema)
+    # The best neighbour keeps the parts of a group that is larger than a shard together.
+    order = ["group", F.element_at("near", 1), "_row"]
+    arranged = tokens.join(places, "_row").repartitionByRange(*order).sortWithinPartitions(*order)
+    return arranged.select("_id", "_row", "_ids", "near").mapInArrow(pack, schema)
+
+
+def _encoded(texts: DataFrame, vocabulary: Callable[[], Vocabulary], end_id: int) -> DataFrame:
+    """Token ids of every text, with a number for the row that is unique once the result is stored."""
+    fields = [T.StructField("_row", T.LongType()), T.StructField("_length", T.LongType()), T.StructField("_ids", T.BinaryType())]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, first = vocabulary().encoding, TaskContext.get().partitionId() << _ROW_BITS
+        for batch in batches:
+            texts = (text.as_py() or "" for text in batch.column("_text"))
+            ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), np.uint32(end_id)).astype("<u4") for t in texts]
+            yield pa.RecordBatch.from_pydict({
+                "_id": batch.column("_id"), "_row": np.arange(first, first + len(ids)), "_length": np.array([*map(len, ids)], np.int64),
+                "_ids": pa.array([i.tobytes() for i in ids], pa.binary()),
+            })
+            first += len(ids)
+
+    return texts.mapInArrow(encode, T.StructType([texts.schema["_id"], *fields]))
 
 
-def _shards(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, shard_tokens: int
-) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    """Ids and token arrays of documents, in shards of at least ``shard_tokens`` tokens but for the last."""
-    keys, documents, size = [], [], 0
+def _shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
+    """The rows in shards of at least ``shard_tokens`` tokens but for the last."""
+    parts, size = [], 0
     for batch in batches:
         begun = 0
-        for row, text in enumerate(batch.column("_text")):
-            ids = vocabulary.encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-            documents.append(np.append(ids, np.uint32(end_id)))
-            size += len(ids) + 1
+        for row, ids in enumerate(batch.column("_ids")):
+            size += len(ids.as_buffer()) // 4
             if size >= shard_tokens:
-                yield pa.concat_arrays([*keys, batch.column(0).slice(begun, row + 1 - begun)]), documents
-                keys, documents, size, begun = [], [], 0, row + 1
-        keys.append(batch.column(0).slice(begun))
-    if documents:
-        yield pa.concat_arrays(keys), documents
+                yield pa.Table.from_batches([*parts, batch.slice(begun, row + 1 - begun)])
+                parts, size, begun = [], 0, row + 1
+        if begun < batch.num_rows:
+            parts.append(batch.slice(begun))
+    if parts:
+        yield pa.Table.from_batches(parts)

@@ -72,6 +72,16 @@ def test_similar_documents_share_sequences(spark):
     assert mixed <= 3
 
 
+def test_neighbours_meet_across_partitions(spark):
+    topics = ["wherever rivers flood", "planets orbit stars", "bakers knead dough", "judges weigh claims"]
+    rows = [(i, (topics[i // 15] + " and ") * 12) for i in range(60)]
+    # Fifteen partitions with one document of each topic: no neighbour lies in a document's own partition.
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(15, F.col("doc_id") % 15)
+    pieces = pack_documents(df, VOCABULARY, window=256).select("sequence_id", F.expr("doc_id div 15").alias("topic"))
+    mixed = pieces.groupBy("sequence_id").agg(F.countDistinct("topic").alias("topics")).where("topics > 1").count()
+    assert mixed <= 4
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert encode_documents(empty, VOCABULARY).count() == 0
