@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postalytics.llm import repeats
 from postalytics.llm.vocabulary import Vocabulary, shared_vocabulary
 from postalytics.operators.graph import connected_components
 from postalytics.runtime import materialize, temporary_tables
 
 SHARD_TOKENS = 3_000_000
-BLOCK_TOKENS = 10_000_000
+BLOCK_TOKENS = 4_000_000
 NEIGHBOURS = 8
 # The commonest terms are scored by a matrix product, the others through their postings.
 COMMON_TERMS = 512
@@ -310,7 +311,7 @@ def _encoded(texts: DataFrame, vocabulary: Callable[[], Vocabulary], end_id: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, first = vocabulary().encoding, TaskContext.get().partitionId() << _ROW_BITS
-        for batch in batches:
+        for batch in (part for whole in batches for part in repeats.text_slices(whole, "_text")):
             texts = (text.as_py() or "" for text in batch.column("_text"))
             ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), np.uint32(end_id)).astype("<u4") for t in texts]
             yield pa.RecordBatch.from_pydict({

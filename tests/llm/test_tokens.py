@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from postalytics.llm import packing
 from postalytics.llm.bpe import encode_documents, with_decoded
 from postalytics.llm.packing import pack_documents
 
@@ -82,6 +83,26 @@ def test_neighbours_meet_across_partitions(spark):
     assert mixed <= 4
 
 
+@pytest.mark.parametrize("block_tokens", [10_000_000, 900])
+def test_nearest_documents_match_direct_scores(spark, monkeypatch, block_tokens):
+    monkeypatch.setattr(packing, "COMMON_TERMS", 20)
+    rng = np.random.default_rng(4)
+    # Every document has far more than a dozen terms, most of them common.
+    documents = [np.minimum(rng.geometric(0.03, rng.integers(1, 120)), 199) for _ in range(90)]
+    rows = [(i, len(d) + 1, np.append(d, 0).astype("<u4").tobytes()) for i, d in enumerate(documents)]
+    tokens = spark.createDataFrame(rows, "_row long, _length long, _ids binary")
+    times = np.array([np.bincount(d, minlength=200) for d in documents])
+    held, lengths = (times > 0).sum(0), np.array([r[1] for r in rows])
+    norm = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
+    scores = (times > 0) @ (np.log(1 + (90 - held + 0.5) / (held + 0.5)) * times * 2.2 / (times + norm[:, None])).T
+    np.fill_diagonal(scores, 0)
+    found = {r._row: r.near for r in packing.nearest_documents(tokens, 200, block_tokens=block_tokens).collect()}
+    for i, own in enumerate(scores):
+        best = np.sort(own)[::-1][:8]
+        assert [n.score for n in found[i]] == pytest.approx(best[best > 0].tolist(), rel=1e-4)
+        assert [own[n.other] for n in found[i]] == pytest.approx([n.score for n in found[i]], rel=1e-4)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert encode_documents(empty, VOCABULARY).count() == 0
