@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postalytics.llm import bpe, byte_dedup, embedding_dedup, nearest, ngram_scores, packing, quality, simhash, url_filter, word_dedup
+from postalytics.llm import bpe, byte_dedup, embedding_dedup, licenses, nearest, ngram_scores, packing, quality, simhash, url_filter, word_dedup
 from postalytics.sources.tables import read_table
 
 # Texts scoring at least this are taken as good.
 QUALITY_THRESHOLD = 0.3
 
+COMMON_NOTICES = ["mit license", "apache license", "general public license"]
+
 URL_RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -105,3 +107,15 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate links and groups among embeddings of one label."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names, those of the three commonest notices apart, and how much they restrict reuse."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("notices", lambda notice: notice["phrase"].isin(*COMMON_NOTICES))
+    listed = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    return scanned.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"), F.array_max("base.word").alias("last_word"),
+        listed(F.col("base.license")).alias("base_labels"), listed(F.col("licenses")).alias("labels"), F.col("restriction").alias("score"),
+    )
