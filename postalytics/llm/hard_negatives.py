@@ -22,7 +22,7 @@ SAMPLE_ANCHORS = 20_000
 ANCHOR_BLOCK = 8_192
 CANDIDATE_BLOCK = 16_384
 _STEP = 512  # candidates taken from a list at a time
-_NONE = np.iinfo(np.int64).min
+_NONE = -(1 << 62)  # below every score; its negative is a number too
 # Scaled vectors may be this long, so that scores and their tie order fit into 64 bits.
 LONGEST = 2.0**20
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postalytics.llm.hard_negatives import hard_negatives
+from postalytics.llm.hard_negatives import hard_negatives, walk_list
 
 SCHEMA = "vec_id long, embedding array<double>, label int, cluster string"
 
@@ -55,3 +55,20 @@ def test_one_width_uses_several_lists(spark, rows, monkeypatch):
 
 def test_empty_table(spark):
     assert hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 5 == 0).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_list_is_walked_far_enough(seed):
+    rng = np.random.default_rng(seed)
+    candidates = np.floor(rng.normal(size=(5000, 8)) * 40)
+    anchors = np.floor(rng.normal(size=(20, 8)) * 10 + 20)
+    scores = (anchors @ candidates.T).astype(int)
+    low = np.sort(scores, axis=1)[:, [-9, -2500, -2]] - [0, 0, 5]
+    high = np.stack((scores.max(axis=1), low[:, 1] + 3, scores.max(axis=1) - 1), axis=1)
+    fits = lambda rows, columns: (rows[:, None] + columns) % 3 != 0
+    found = walk_list(anchors, low, high, fits, candidates, 4)
+    for a in range(20):
+        for i in range(3):
+            able = [c for c in range(5000) if (a + c) % 3 and low[a, i] <= scores[a, c] <= high[a, i]]
+            best = sorted(able, key=lambda c: (-scores[a, c], c))[:4]
+            assert found[a, i].tolist() == best + [-1] * (4 - len(best))
