@@ -43,6 +43,7 @@ def group_quantile(
     *,
     name: str = "quantile",
     count_name: str | None = None,
+    weight: str | None = None,
     extra_aggs: Sequence[Column] = (),
     buckets: int = 1024,
     exact_limit: int = 50_000,
@@ -52,17 +53,20 @@ def group_quantile(
     For ``q = 0.5`` this is the lower median (for 1, 2, 3, 4 it is 2).
     Groups whose values are all NULL get NULL.  NULL keys form a group.
     ``extra_aggs`` are computed in the same first pass (for example a mean)
-    and returned alongside; they may refer only to ``keys`` and ``value``.  The result has one row per group: ``keys``,
-    ``name``, the optional count column and the extra aggregates.
+    and returned alongside; they may refer only to ``keys``, ``value`` and ``weight``.
+    A row with a ``weight`` (a positive whole number) counts that many times.
+    The result has one row per group: ``keys``, ``name``, the optional count
+    column and the extra aggregates.
     """
     keys = list(keys)
+    times = F.col(weight) if weight else F.lit(1).cast("long")
     # The narrow (keys, value) projection is written once, so the passes
     # below read it instead of recomputing whatever produced the values.
-    narrow = materialize(df.select(*keys, F.col(value)))
-    base = narrow.select(*keys, F.col(value).alias(_V))
+    narrow = materialize(df.select(*keys, F.col(value), *([weight] if weight else [])))
+    base = narrow.select(*keys, F.col(value).alias(_V), times.alias("_w"))
     stats = materialize(
         narrow.withColumn(_V, F.col(value)).groupBy(*keys).agg(
-            F.count(_V).alias("_n"), F.min(_V).alias("_lo"), F.max(_V).alias("_hi"), *extra_aggs
+            F.coalesce(F.sum(F.when(F.col(_V).isNotNull(), times)), F.lit(0)).alias("_n"), F.min(_V).alias("_lo"), F.max(_V).alias("_hi"), *extra_aggs
         )
     )
     # Every lookup below is a subset of the per-group state, so one count of
@@ -100,7 +104,7 @@ def group_quantile(
             .otherwise(inner)
         )
         hist = cand.groupBy(*keys, bucket.cast("long").alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min(_V).alias("_bmin"), F.max(_V).alias("_bmax")
+            F.sum("_w").alias("_c"), F.min(_V).alias("_bmin"), F.max(_V).alias("_bmax")
         )
         w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hist = hist.withColumn("_cum", F.sum("_c").over(w))
@@ -124,10 +128,10 @@ def group_quantile(
         cand = base.join(lookup, null_safe_on(base, lookup, [(k, "_g_" + k) for k in keys])).where(
             F.col(_V).between(F.col("_lo"), F.col("_hi"))
         )
-        w = Window.partitionBy(*keys).orderBy(_V)
+        w = Window.partitionBy(*keys).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         picked = (
-            cand.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == F.col("_k"))
+            cand.withColumn("_rn", F.sum("_w").over(w))
+            .where((F.col("_rn") - F.col("_w") < F.col("_k")) & (F.col("_k") <= F.col("_rn")))
             .select(*keys, F.col(_V).alias(name))
         )
         answers = answers.unionByName(picked)

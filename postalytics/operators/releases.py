@@ -54,9 +54,15 @@ def merged_releases(*parts: DataFrame) -> DataFrame:
     return whole.groupBy(*S.RAW_COLUMNS).agg(dates.alias("releases"))
 
 
-def listing_history(listed: DataFrame) -> DataFrame:
-    """One row per distinct row and unbroken run of releases that list it."""
-    dates = _numbered(listed.select(F.explode("releases").alias("released_on")))
+def listing_history(listed: DataFrame, releases: DataFrame | None = None) -> DataFrame:
+    """One row per distinct row and unbroken run of releases that list it.
+
+    ``releases`` holds every ``released_on`` date; without it, a release that
+    lists no row at all is not known and interrupts no run.
+    """
+    if releases is None:
+        releases = listed.select(F.explode("releases").alias("released_on"))
+    dates = _numbered(releases)
     last = dates.agg(F.max("position")).first()[0]
     # Within a run both the release's position and its place among the row's own releases go up by one.
     own = listed.select(*S.RAW_COLUMNS, F.posexplode(F.array_sort("releases")).alias("place", "released_on"))

@@ -55,13 +55,18 @@ def distance_stats_approx(df: DataFrame, dept_col: str = S.DEPARTMENT, accuracy:
 
 
 def distance_stats_exact(
-    df: DataFrame, dept_col: str = S.DEPARTMENT, value: str = S.DISTANCE, with_count: str | None = None
+    df: DataFrame, dept_col: str = S.DEPARTMENT, value: str = S.DISTANCE, with_count: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per department, the exact lower median (``dist_mean``) and mean (``dist_avg``).
 
     The lower median is the ceil(n/2)-th smallest non-NULL value, never an
-    interpolation.  See :func:`group_quantile` for how skew is handled.
+    interpolation.  A row counts ``weight`` times, if such a column is named.
+    See :func:`group_quantile` for how skew is handled.
     """
+    mean = F.avg(value)
+    if weight:
+        mean = F.sum(F.col(value) * F.col(weight)) / F.sum(F.when(F.col(value).isNotNull(), F.col(weight)))
     return group_quantile(
         df.withColumn(value, F.col(value).try_cast("double")),
         [dept_col],
@@ -69,7 +74,8 @@ def distance_stats_exact(
         0.5,
         name="dist_mean",
         count_name=with_count,
-        extra_aggs=[F.avg(value).alias("dist_avg")],
+        weight=weight,
+        extra_aggs=[mean.alias("dist_avg")],
     )
 
 

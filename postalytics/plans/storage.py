@@ -46,7 +46,7 @@ def people_managed_table(spark: SparkSession, data_dir: str, name: str = "postal
     people = tables.people(spark, data_dir).select(
         *[F.col(f.name).cast(f.dataType) for f in S.PEOPLE_SCHEMA.fields]
     )
-    return catalog.save_managed(people, name)
+    return spark.table(catalog.save_managed(people, name))
 
 
 def ranking_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

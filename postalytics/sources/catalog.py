@@ -9,7 +9,6 @@ entry; dropping a managed table removes its data too.
 from __future__ import annotations
 
 import re
-
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from postalytics import schemas as S
 from postalytics.runtime import path_exists
 
-_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
 def _ident(name: str) -> str:
@@ -55,22 +54,29 @@ def scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {_ident(name)}")
 
 
-def save_managed(df: DataFrame, name: str) -> DataFrame:
-    """Save ``df`` as a managed table, replacing an earlier one, and return it read back.
+def save_managed(df: DataFrame, name: str) -> str:
+    """Save ``df`` as a managed table, replacing an earlier one; returns the name to read it by.
 
     A catalog that lives only as long as its session forgets tables whose
-    files stay.  Those files are not ours to remove, so a table whose own
-    folder they occupy is stored in a new folder beside it.
+    files stay.  Those files are not ours to remove, and Spark saves no managed
+    table over them.  A table whose folder they occupy therefore goes into a
+    database of its own, which has a new folder, and the returned name starts
+    with that database.
     """
     spark, name = df.sparkSession, _ident(name)
-    writer = df.write.mode("overwrite").format("parquet")
-    database = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
-    folder = f"{database.rstrip('/')}/{name.lower()}"
-    own = spark.catalog.tableExists(name) and table_location(spark, name).endswith(f"/{name.lower()}")
-    if not own and path_exists(spark, folder):
-        writer = writer.option("path", f"{folder}-{uuid.uuid4().hex[:12]}")
-    writer.saveAsTable(name)
-    return spark.table(name)
+    prefix = f"{name.lower()}_in_"
+    databases = [d.name for d in spark.catalog.listDatabases(f"{prefix}*") if spark.catalog.tableExists(f"{d.name}.{name}")]
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "MANAGED":
+        drop(spark, name)  # a mere declaration; its files stay
+    folder = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
+    if databases:
+        name = f"{databases[0]}.{name}"
+    elif not spark.catalog.tableExists(name) and path_exists(spark, f"{folder.rstrip('/')}/{name.lower()}"):
+        database = prefix + uuid.uuid4().hex[:12]
+        spark.sql(f"CREATE DATABASE {database}")
+        name = f"{database}.{name}"
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return name
 
 
 def is_listed(spark: SparkSession, name: str) -> bool:
@@ -109,8 +115,7 @@ def lifecycle(spark: SparkSession, name: str, location: str, note: str = "postal
     listed = is_listed(spark, name)
     set_property(spark, name, "comment_text", note)
     value = get_property(spark, name, "comment_text")
-    managed = f"{name}_managed"
-    save_managed(scan(spark, name), managed)
+    managed = save_managed(scan(spark, name), f"{name}_managed")
     managed_files = table_location(spark, managed)
     drop(spark, managed)
     if managed_files and path_exists(spark, managed_files):

@@ -96,8 +96,7 @@ def distance_stats_stream(rows: DataFrame, root: str, checkpoint: str):
             affected = stored.join(keys, null_safe_on(stored, keys, [(S.DEPARTMENT, "_t")]), "left_semi")
             totals = materialize(affected.groupBy(*counted).agg(F.sum("n").alias("n")))
             distances = anchor.with_seat_distance(totals)
-            rows = distances.select(S.DEPARTMENT, S.DISTANCE, F.explode(F.expr("sequence(1L, n)")).alias("_copy"))
-            fresh = summaries.distance_stats_exact(rows.drop("_copy"))
+            fresh = summaries.distance_stats_exact(distances, weight="n")
             previous = latest_stats(spark, published, before=batch_id)
             kept = previous.join(keys, null_safe_on(previous, keys, [(S.DEPARTMENT, "_t")]), "left_anti")
             write_batch(kept.unionByName(fresh.select(*S.STATS_SCHEMA.fieldNames())), published, batch_id)
@@ -364,7 +363,9 @@ def _stream_extract_options() -> dict:
 
 # Release history ---------------------------------------------------------------------
 
+_DATES_SCHEMA = T.StructType([T.StructField("released_on", T.DateType(), True)])
 _LISTED_SCHEMA = T.StructType(S.RAW_SCHEMA.fields + [T.StructField("releases", T.ArrayType(T.DateType()), True)])
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _latest_batch(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
@@ -378,17 +379,24 @@ def release_history_stream(spark: SparkSession, source: str, store: str, checkpo
 
     Files lie under ``source`` in ``released_on=<date>/file_name=<name>/``
     and may arrive in any order.  The store has one row per distinct line
-    with its releases.  A release lists nearly all entries anew, so every
+    with its releases, and the dates of all releases, also of those whose
+    files hold nothing but a header.  A release lists nearly all entries anew, so every
     batch writes the whole store to a folder of its own, made from the folder
     before it; a batch that is run again replaces its earlier try.
     """
     place = [T.StructField("released_on", T.DateType(), True), T.StructField("file_name", T.StringType(), True)]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        known = _latest_batch(batch.sparkSession, store, _LISTED_SCHEMA, before=batch_id)
-        write_batch(releases.merged_releases(known, releases.rows_with_releases(batch)), store, batch_id)
-
-    stream = spark.readStream.schema(T.StructType(S.RAW_SCHEMA.fields + place)).options(**_stream_extract_options()).csv(source)
+        write_batch(batch.select("released_on").distinct(), f"{store}/dates", batch_id)
+        known = _latest_batch(batch.sparkSession, f"{store}/rows", _LISTED_SCHEMA, before=batch_id)
+        listed = releases.rows_with_releases(batch.where(~F.col("is_file")))
+        write_batch(releases.merged_releases(known, listed), f"{store}/rows", batch_id)
+
+    lines = spark.readStream.schema(T.StructType(S.RAW_SCHEMA.fields + place)).options(**_stream_extract_options()).csv(source)
+    # One row per file, whose content is not read: a file without lines still belongs to a release.
+    seen = spark.readStream.format("binaryFile").schema(T.StructType(T.StructType.fromDDL(_FILE_SCHEMA).fields + place)).load(source)
+    seen = seen.select("released_on", F.lit(True).alias("is_file"))
+    stream = lines.drop("file_name").withColumn("is_file", F.lit(False)).unionByName(seen, allowMissingColumns=True)
     return (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
@@ -399,4 +407,5 @@ def release_history_stream(spark: SparkSession, source: str, store: str, checkpo
 
 def release_history(spark: SparkSession, store: str) -> DataFrame:
     """From when to when each row was listed, from a release-history job's store."""
-    return releases.listing_history(_latest_batch(spark, store, _LISTED_SCHEMA))
+    dates = read_batches(spark, f"{store}/dates", _DATES_SCHEMA)
+    return releases.listing_history(_latest_batch(spark, f"{store}/rows", _LISTED_SCHEMA), dates)

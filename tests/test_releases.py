@@ -54,12 +54,12 @@ def test_release_change_feed(spark, scale, request):
 
 
 def test_history_of_releases_that_arrive_late(spark, scratch_dir):
-    # Invented entries: which of the releases 1 to 4 list them.
-    listed = {"KEPT": [1, 2, 3, 4], "BACK AGAIN": [1, 2, 4], "LATE": [3], "GONE": [1], "": [2, 3]}
-    days = [None] + [datetime.date(2026, m, 1) for m in range(1, 5)]
-    releases = [(days[n], {("01001", name or None, None, None, None, "1.5,2") for name, at in listed.items() if n in at}) for n in range(1, 5)]
+    # Invented entries: which of the releases 1 to 6 list them. Release 5 has a file without entries.
+    listed = {"KEPT": [1, 2, 3, 4, 6], "BACK AGAIN": [1, 2, 4], "LATE": [3], "GONE": [1], "": [2, 3]}
+    days = [None] + [datetime.date(2026, m, 1) for m in range(1, 7)]
+    releases = [(days[n], {("01001", name or None, None, None, None, "1.5,2") for name, at in listed.items() if n in at}) for n in range(1, 7)]
     source, store, progress = (os.path.join(scratch_dir, n) for n in ("source", "store", "progress"))
-    for arriving in ([3, 1], [4], [2]):
+    for arriving in ([3, 1], [4, 6], [2], [5]):
         for n in arriving:
             folder = f"{source}/released_on={days[n]}/file_name=a.csv"
             os.makedirs(folder)
@@ -68,4 +68,4 @@ def test_history_of_releases_that_arrive_late(spark, scratch_dir):
                 file.write("\n".join([";".join(S.RAW_COLUMNS), *rows, *rows[:1], ""]))
         jobs.run_to_completion(jobs.release_history_stream(spark, source, store, progress))
     got = [tuple(r) for r in jobs.release_history(spark, store).collect()]
-    assert len(got) == 6 and set(got) == _history(releases)
+    assert len(got) == 7 and set(got) == _history(releases)

@@ -70,17 +70,28 @@ def test_a_failure_inside_a_batch_is_made_good_by_the_restart(spark, mid_dir, fe
     assert _rows(J.read_store(spark, f"{root}/store")) == _rows(changes.apply_changes(base, feed))
 
 
-def test_managed_table_is_replaced_by_a_later_session(mid_dir, scratch_dir):
+def test_managed_tables_in_a_later_session(mid_dir, scratch_dir):
+    """The first session's files lie where the second one wants to save its tables."""
     script = f"""
+import os
 from pyspark.sql import SparkSession
 from postalytics.plans import storage
+from postalytics.sources import catalog
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
          .config("spark.sql.warehouse.dir", {scratch_dir!r} + "/warehouse").getOrCreate())
 for _ in range(2):
-    print("ROWS", storage.people_managed_table(spark, {mid_dir!r}).count())
+    table = storage.people_managed_table(spark, {mid_dir!r})
+    print("ROWS", table.count())
+    names = [d.name + "." + t.name for d in spark.catalog.listDatabases() for t in spark.catalog.listTables(d.name)]
+    print("TYPES", [spark.catalog.getTable(n).tableType for n in names if n.endswith("postal_people")])
 print("ROWS", spark.read.parquet({mid_dir!r} + "/people.parquet").count())
+os.makedirs({scratch_dir!r} + "/extracts", exist_ok=True)
+with open({scratch_dir!r} + "/extracts/part.txt", "w") as out:
+    out.write("a;b;c;d;e;f\\n01001;X;01400;;X;\\n")
+os.makedirs({scratch_dir!r} + "/warehouse/cycle_managed", exist_ok=True)  # left by a session that was cut short
+print("CYCLE", catalog.lifecycle(spark, "cycle", {scratch_dir!r} + "/extracts").first().nb_rows)
 """
-    counts = []
+    counts, others = [], []
     for _ in range(2):
         root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
         done = subprocess.run(
@@ -88,7 +99,9 @@ print("ROWS", spark.read.parquet({mid_dir!r} + "/people.parquet").count())
             env=os.environ | {"PYTHONPATH": root},
         )
         counts += [line for line in done.stdout.splitlines() if line.startswith("ROWS")]
+        others += [line for line in done.stdout.splitlines() if line.startswith(("TYPES", "CYCLE"))]
     assert len(counts) == 6 and len(set(counts)) == 1
+    assert others == ["TYPES ['MANAGED']", "TYPES ['MANAGED']", "CYCLE 1"] * 2
 
 
 def test_partitioned_write_has_few_files_from_many_tasks(spark, mid_dir):
