@@ -11,22 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postalytics.llm import repeats
+from postalytics.llm import repeats, routing
 from postalytics.llm.vocabulary import Vocabulary, shared_vocabulary
-from postalytics.operators.graph import connected_components
 from postalytics.runtime import materialize, temporary_tables
 
 SHARD_TOKENS = 3_000_000
-BLOCK_TOKENS = 4_000_000
 NEIGHBOURS = 8
+# Topics are fitted on about this many documents; there are at most MAX_TOPICS, larger ones fill several shards.
+SAMPLE_DOCUMENTS = 2_000
+MAX_TOPICS = 128
 # The commonest terms are scored by a matrix product, the others through their postings.
 COMMON_TERMS = 512
 _QUERIES = 256  # scored at a time
 _K1, _B = 1.2, 0.75
 _ROW_BITS = 33  # a partition's rows and sequences are numbered below its own number
-
-_BLOCK = "block long, rows binary, lengths binary, distinct binary, terms binary, times binary"
-_FOUND = "_row long, score double, other long"
+_TEXT_BYTES_PER_TOKEN = 3
 
 
 def _highest(scores: np.ndarray, rows: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,16 +45,6 @@ def _highest(scores: np.ndarray, rows: np.ndarray, wanted: int) -> tuple[np.ndar
     return np.take_along_axis(scores, best, 1), rows[best]
 
 
-class Block:
-    """The distinct terms of some documents, document by document."""
-
-    def __init__(self, rows: bytes, lengths: bytes, distinct: bytes, terms: bytes, times: bytes):
-        self.rows, self.lengths = np.frombuffer(rows, np.int64), np.frombuffer(lengths, np.int64)
-        self.terms, self.times = np.frombuffer(terms, np.uint32), np.frombuffer(times, np.uint32)
-        self.starts = np.concatenate(([0], np.cumsum(np.frombuffer(distinct, np.int64))))
-        self.owners = np.repeat(np.arange(len(self.rows)), np.diff(self.starts))
-
-
 class Ranking:
     """BM25 with document frequencies and mean length of the whole corpus."""
 
@@ -67,153 +56,57 @@ class Ranking:
         self.column[common] = np.arange(len(common))
         self.columns = len(common)
 
-    def questions(self, block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Which common terms each document has, and its other terms."""
-        column = self.column[block.terms]
-        common = np.zeros((len(block.rows), self.columns), np.float32)
-        common[block.owners[column >= 0], column[column >= 0]] = 1
-        rest = np.bincount(block.owners[column < 0], minlength=len(block.rows))
-        return common, np.split(block.terms[column < 0], np.cumsum(rest)[:-1])
-
-    def best(self, asked: Block, questions: tuple[np.ndarray, list[np.ndarray]], block: Block, wanted: int):
-        """For each asked document its best others in ``block``, scored on all its terms: scores and rows."""
-        count = len(block.rows)
-        norm = _K1 * (1 - _B + _B * block.lengths / self.mean_length)
-        weights = self.rarity[block.terms] * block.times * (_K1 + 1) / (block.times + norm[block.owners])
-        column = self.column[block.terms]
+    def neighbours(self, documents: list[np.ndarray], wanted: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """For each document its best others by the score of all its terms: scores and places in the list."""
+        count = len(documents)
+        distinct = [np.unique(ids, return_counts=True) for ids in documents]
+        sizes = [len(terms) for terms, _ in distinct]
+        owners = np.repeat(np.arange(count), sizes)
+        terms, times = (np.concatenate(x) for x in zip(*distinct))
+        norm = _K1 * (1 - _B + _B * np.array([len(ids) + 1 for ids in documents]) / self.mean_length)
+        weights = (self.rarity[terms] * times * (_K1 + 1) / (times + norm[owners])).astype(np.float32)
+        column = self.column[terms]
+        known = column >= 0
         common = np.zeros((self.columns, count), np.float32)
-        common[column[column >= 0], block.owners[column >= 0]] = weights[column >= 0]
-        terms = block.terms[column < 0]
-        order = np.argsort(terms.astype(np.uint16) if len(self.column) <= 1 << 16 else terms, kind="stable")
-        holders, weights = block.owners[column < 0][order], weights[column < 0][order]
-        starts = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(self.column)))))
+        common[column[known], owners[known]] = weights[known]
+        # Postings of the other terms: who holds each, and with what weight.
+        rest, owners, weights = terms[~known], owners[~known], weights[~known]
+        order = np.argsort(rest, kind="stable")
+        holders, values = owners[order], weights[order]
+        starts = np.concatenate(([0], np.cumsum(np.bincount(rest, minlength=len(self.column)))))
+        asked = np.split(rest, np.cumsum(np.bincount(owners, minlength=count))[:-1])
         wanted = min(wanted, count)
-        scores, rows = np.empty((len(asked.rows), wanted)), np.empty((len(asked.rows), wanted), np.int64)
-        for first in range(0, len(asked.rows), _QUERIES):
+        scores, places = np.empty((count, wanted)), np.empty((count, wanted), np.int64)
+        for first in range(0, count, _QUERIES):
             part = slice(first, first + _QUERIES)
-            found = questions[0][part] @ common
-            for line, own in zip(found, questions[1][part]):
-                begins, ends = starts[own], starts[own + 1]
-                held = begins < ends
-                spans = [slice(a, b) for a, b in zip(begins[held].tolist(), ends[held].tolist())]
+            found = (common[:, part] > 0).astype(np.float32).T @ common
+            for line, own in zip(found, asked[part]):
+                spans = [slice(a, b) for a, b in zip(starts[own].tolist(), starts[own + 1].tolist())]
                 if spans:
-                    line += np.bincount(np.concatenate([holders[s] for s in spans]), np.concatenate([weights[s] for s in spans]), count)
-            if asked.rows[0] == block.rows[0]:  # the same block
-                np.fill_diagonal(found[:, first:], -1)  # the document itself
-            scores[part], rows[part] = _highest(found, block.rows, wanted)
-        return scores, rows
-
+                    line += np.bincount(np.concatenate([holders[s] for s in spans]), np.concatenate([values[s] for s in spans]), count)
+            np.fill_diagonal(found[:, first:], -1)  # the document itself
+            scores[part], places[part] = _highest(found, np.arange(count), wanted)
+        return scores, places
 
-def _blocks(tokens: DataFrame, count: int) -> DataFrame:
-    """The documents' distinct terms in ``count`` blocks, one row each."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, lengths, terms, times = [], [], [], []
-        for batch in batches:
-            rows += batch.column("_row").to_pylist()
-            for ids in batch.column("_ids"):
-                document = np.frombuffer(ids.as_buffer(), "<u4")[:-1]  # the end mark is in all of them
-                own, often = np.unique(document, return_counts=True)
-                lengths.append(len(document) + 1)
-                terms.append(own)
-                times.append(often)
-        if rows:
-            arrays = [np.array(rows, np.int64), np.array(lengths, np.int64), np.array([*map(len, terms)], np.int64)]
-            arrays += [np.concatenate(terms).astype(np.uint32), np.concatenate(times).astype(np.uint32)]
-            names = ["rows", "lengths", "distinct", "terms", "times"]
-            yield pa.RecordBatch.from_pydict(
-                {"block": [rows[0]]} | {n: pa.array([a.tobytes()], pa.binary()) for n, a in zip(names, arrays)}
-            )
 
-    return tokens.select("_row", "_ids").repartition(count, "_row").mapInArrow(gather, _BLOCK)
-
-
-def _read_block(batch: pa.RecordBatch, row: int, first: int) -> Block:
-    return Block(*(batch.column(first + i)[row].as_buffer() for i in range(5)))
-
-
-def _holders(blocks: DataFrame, vocabulary_size: int) -> np.ndarray:
-    """In how many documents each term occurs."""
+def _ranking(tokens: DataFrame, vocabulary_size: int) -> Ranking:
+    """Document frequencies and lengths over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(vocabulary_size, np.int64)
         for batch in batches:
-            for row in range(batch.num_rows):
-                terms, holders = np.unique(_read_block(batch, row, 1).terms, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"term": terms.astype(np.int64), "holders": holders.astype(np.int64)})
+            for ids in batch.column("_ids"):
+                own = np.zeros(vocabulary_size, bool)
+                own[_numbers(ids)[:-1]] = True  # the end mark is in all of them
+                held += own
+        terms = np.flatnonzero(held)
+        yield pa.RecordBatch.from_pydict({"term": terms, "holders": held[terms]})
 
-    found = blocks.mapInArrow(count, "term long, holders long").groupBy("term").agg(F.sum("holders").alias("holders")).toPandas()
+    documents, total = tokens.agg(F.count("*"), F.sum("_length")).first()
+    found = tokens.select("_ids").mapInArrow(count, "term long, holders long").groupBy("term").agg(F.sum("holders").alias("holders")).toPandas()
     holders = np.zeros(vocabulary_size)
     holders[found["term"].to_numpy(np.int64)] = found["holders"]
-    return holders
-
-
-def nearest_documents(tokens: DataFrame, vocabulary_size: int, wanted: int = NEIGHBOURS, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """The ``wanted`` best BM25 matches of every document among all others, on all its terms.
-
-    ``tokens`` has ``_row`` (unique), ``_length`` and ``_ids``.  Every block of
-    documents is compared with every other, so the work grows with the square
-    of their number.  Returns ``_row`` and ``near``, an array of (``score``,
-    ``other``) from the best on; documents that share no term with another are
-    left out.
-    """
-    documents, total = tokens.agg(F.count("*"), F.sum("_length")).first()
-    count = max(1, -(-(total or 0) // block_tokens))
-    blocks = materialize(_blocks(tokens, count))
-    ranking = tokens.sparkSession.sparkContext.broadcast(
-        Ranking(_holders(blocks, vocabulary_size), documents, (total or 1) / max(documents, 1))
-    )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, asked, questions, best = None, None, None, None
-
-        def found() -> pa.RecordBatch:
-            scores, others = best
-            known = scores > 0
-            rows = np.broadcast_to(asked.rows[:, None], scores.shape)[known]
-            return pa.RecordBatch.from_pydict({"_row": rows, "score": scores[known], "other": others[known]})
-
-        for batch in batches:
-            for row in range(batch.num_rows):
-                if batch.column(0)[row].as_py() != current:
-                    if best:
-                        yield found()
-                    current, asked, best = batch.column(0)[row].as_py(), _read_block(batch, row, 1), None
-                    questions = ranking.value.questions(asked)
-                more = ranking.value.best(asked, questions, _read_block(batch, row, 7), wanted)
-                if best:
-                    scores, others = (np.concatenate(x, axis=1) for x in zip(best, more))
-                    top = np.argsort(-scores, axis=1, kind="stable")[:, :wanted]
-                    more = np.take_along_axis(scores, top, 1), np.take_along_axis(others, top, 1)
-                best = more
-        if best:
-            yield found()
-
-    # One task compares a block with many others in turn and keeps only the best of them.
-    tasks = max(count, tokens.sparkSession.sparkContext.defaultParallelism * 4)
-    pairs = blocks.crossJoin(blocks.toDF(*(f"{c}_2" for c in blocks.columns))).coalesce(tasks)
-    found = pairs.mapInArrow(search, _FOUND).groupBy("_row").agg(F.collect_list(F.struct("score", "other")).alias("near"))
-    return found.select("_row", F.slice(F.sort_array("near", asc=False), 1, wanted).alias("near"))
-
-
-def _groups(documents: DataFrame, window: int) -> DataFrame:
-    """Bring similar documents together: ``_row`` and ``group``.
-
-    Every group that does not fill a window joins the group of the best match
-    that any of its documents has outside it, until none has one.
-    """
-    links = materialize(documents.select("_row", F.explode("near").alias("n")).select("_row", "n.score", "n.other"))
-    members = documents.select("_row", "_length", F.col("_row").alias("group"))
-    while True:
-        small = members.groupBy("group").agg(F.sum("_length").alias("size")).where(F.col("size") < window).select("group")
-        asking = members.join(small, "group").select("_row", "group")
-        there = members.select(F.col("_row").alias("other"), F.col("group").alias("to"))
-        leaving = links.join(asking, "_row").join(there, "other").where(F.col("group") != F.col("to"))
-        best = materialize(leaving.groupBy("group").agg(F.max(F.struct("score", "to")).alias("best")))
-        if best.isEmpty():
-            return members.select("_row", "group")
-        joined = connected_components(best.select(F.col("group").alias("a"), F.col("best.to").alias("b")))
-        members = members.join(joined, members["group"] == joined["node"], "left")
-        members = materialize(members.select("_row", "_length", F.coalesce("component", "group").alias("group")))
+    return Ranking(holders, documents, (total or 1) / max(documents, 1))
 
 
 def pack_shard(lengths: list[int], near: list[list[int]], window: int) -> list[tuple[int, int, int, int, int]]:
@@ -257,66 +150,103 @@ def pack_shard(lengths: list[int], near: list[list[int]], window: int) -> list[t
 
 def pack_documents(
     docs: DataFrame, vocabulary_path: str, window: int = 2048, end_id: int = 1, id_col: str = "doc_id",
-    text_col: str = "text", shard_tokens: int = SHARD_TOKENS,
+    text_col: str = "text", shard_tokens: int = SHARD_TOKENS, sample_documents: int = SAMPLE_DOCUMENTS,
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
     A document is its whole text's token ids and then ``end_id``; a NULL text
-    is empty and leaves ``end_id`` alone.  Neighbours come from all of ``docs``,
-    however its rows are partitioned (:func:`nearest_documents`).  Groups of
-    neighbours are then laid side by side and packed in shards of about
-    ``shard_tokens``, so memory is bounded; only a group at the edge of a
-    shard is divided.
+    is empty and leaves ``end_id`` alone.  Documents are arranged by topic and
+    wording (:mod:`routing`), however their rows are partitioned, and cut into
+    shards of about ``shard_tokens``.  Each shard has a BM25 index of its own
+    with the whole corpus's document frequencies, in which every document looks
+    up its neighbours by all its terms; those still unused follow it in its
+    sequence.  Only the topics are fitted on a sample, of about
+    ``sample_documents``.  Work and memory per shard are bounded, and the work
+    grows in proportion to the input.
 
     Returns one row per piece: ``id_col``, ``start`` (tokens of the document
     before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset``
     (place in the sequence) and ``ids`` (little-endian unsigned 32-bit
-    numbers).  Sequences have no gaps.
+    numbers).  Sequences have no gaps.  Every input row is packed: repeated
+    rows as often as they occur, and rows with a NULL id under that id.
     """
-    vocabulary = shared_vocabulary(docs.sparkSession, vocabulary_path)
+    spark = docs.sparkSession
+    vocabulary = shared_vocabulary(spark, vocabulary_path)
+    terms = len(vocabulary().tokens)
     numbers = ["start", "length", "doc_tokens", "sequence_id", "offset"]
     schema = T.StructType(
         [docs.schema[id_col], *[T.StructField(n, T.LongType()) for n in numbers], T.StructField("ids", T.BinaryType())]
     )
-    with temporary_tables(docs.sparkSession) as tables:
-        tokens = tables.keep(_encoded(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), vocabulary, end_id))
-        near = materialize(nearest_documents(tokens, len(vocabulary().tokens)))
-        documents = materialize(tokens.select("_row", "_length").join(near, "_row", "left"))
-        places = tables.keep(documents.join(_groups(documents, window), "_row").select("_row", "group", F.col("near.other").alias("near")))
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    count, size = texts.agg(F.count("*"), F.sum(F.octet_length("_text"))).first()
+    shards = max(1, -(-(size or 0) // (_TEXT_BYTES_PER_TOKEN * shard_tokens)))
+    router = _router(texts, vocabulary, terms, min(MAX_TOPICS, shards), sample_documents / max(count, 1))
+    with temporary_tables(spark) as tables:
+        tokens = tables.keep(_encoded(texts, vocabulary, end_id, spark.sparkContext.broadcast(router)))
+    ranking = spark.sparkContext.broadcast(_ranking(tokens, terms))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << _ROW_BITS
         for shard in _shards(batches, shard_tokens):
-            documents = [np.frombuffer(ids.as_buffer(), "<u4") for ids in shard["_ids"]]
-            place = {row: i for i, row in enumerate(shard["_row"].to_pylist())}
-            near = [[place[r] for r in rows or [] if r in place] for rows in shard["near"].to_pylist()]
+            documents = [_numbers(ids) for ids in shard["_ids"]]
+            scores, places = ranking.value.neighbours([ids[:-1] for ids in documents])
+            near = [own[found > 0].tolist() for own, found in zip(places, scores)]
             sizes = np.fromiter(map(len, documents), np.int64, len(documents))
             of, start, length, sequence, offset = np.array(pack_shard(sizes.tolist(), near, window), np.int64).T
-            ids = [documents[d][a : a + n].tobytes() for d, a, n in zip(of, start, length)]
+            ids = [documents[d][a : a + n].astype("<u4").tobytes() for d, a, n in zip(of, start, length)]
             columns = dict(zip(numbers, (start, length, sizes[of], sequence + first, offset)))
             yield pa.RecordBatch.from_pydict(
                 {id_col: shard["_id"].combine_chunks().take(pa.array(of))} | {n: pa.array(c) for n, c in columns.items()} | {"ids": pa.array(ids, pa.binary())}
             )
             first += int(sequence[-1]) + 1
 
-    # The best neighbour keeps the parts of a group that is larger than a shard together.
-    order = ["group", F.element_at("near", 1), "_row"]
-    arranged = tokens.join(places, "_row").repartitionByRange(*order).sortWithinPartitions(*order)
-    return arranged.select("_id", "_row", "_ids", "near").mapInArrow(pack, schema)
+    order = ["_topic", "_wording", "_row"]
+    arranged = tokens.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    return arranged.select("_id", "_ids").mapInArrow(pack, schema)
+
+
+def _numbers(ids: pa.BinaryScalar) -> np.ndarray:
+    """A stored document's token ids."""
+    return np.frombuffer(ids.as_buffer(), "<u2" if ids.as_buffer()[0] == 2 else "<u4", offset=4)
+
+
+def _stored(ids: np.ndarray) -> bytes:
+    """Token ids in two bytes each where they fit; the first four bytes say how many."""
+    width = 2 if ids.max() < 1 << 16 else 4
+    return width.to_bytes(4, "little") + ids.astype(f"<u{width}").tobytes()
+
+
+def _router(texts: DataFrame, vocabulary: Callable[[], Vocabulary], terms: int, topics: int, share: float) -> routing.Router:
+    """Topics of a sample of documents, drawn by a hash of their text."""
+    if topics < 2:
+        return routing.fit_router([], terms, 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = (vocabulary().encoding.encode_to_numpy(t.as_py() or "", allowed_special="all") for t in batch.column("_text"))
+            pairs = [np.unique(ids, return_counts=True) for ids in encoded]
+            yield pa.RecordBatch.from_pydict({n: pa.array([x[i].tolist() for x in pairs], pa.list_(pa.int64())) for i, n in enumerate(("terms", "times"))})
+
+    chosen = F.pmod(F.xxhash64("_text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
+    # Copies count once, so the sample stays small when a text makes up a third of the corpus.
+    sample = texts.where(chosen).select("_text").distinct().mapInArrow(count, "terms array<long>, times array<long>").toArrow()
+    rows = sorted(zip(sample["terms"].to_pylist(), sample["times"].to_pylist()))
+    return routing.fit_router([(np.array(a, np.int64), np.array(b, np.int64)) for a, b in rows], terms, topics)
 
 
-def _encoded(texts: DataFrame, vocabulary: Callable[[], Vocabulary], end_id: int) -> DataFrame:
-    """Token ids of every text, with a number for the row that is unique once the result is stored."""
-    fields = [T.StructField("_row", T.LongType()), T.StructField("_length", T.LongType()), T.StructField("_ids", T.BinaryType())]
+def _encoded(texts: DataFrame, vocabulary: Callable[[], Vocabulary], end_id: int, router) -> DataFrame:
+    """Token ids of every text and its place, with a number for the row that is unique once the result is stored."""
+    fields = [T.StructField(n, T.LongType()) for n in ("_row", "_length", "_topic", "_wording")] + [T.StructField("_ids", T.BinaryType())]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, first = vocabulary().encoding, TaskContext.get().partitionId() << _ROW_BITS
         for batch in (part for whole in batches for part in repeats.text_slices(whole, "_text")):
             texts = (text.as_py() or "" for text in batch.column("_text"))
-            ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), np.uint32(end_id)).astype("<u4") for t in texts]
+            ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), np.uint32(end_id)) for t in texts]
+            places = np.array([router.value.place(i[:-1]) for i in ids], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_pydict({
                 "_id": batch.column("_id"), "_row": np.arange(first, first + len(ids)), "_length": np.array([*map(len, ids)], np.int64),
-                "_ids": pa.array([i.tobytes() for i in ids], pa.binary()),
+                "_topic": places[:, 0], "_wording": places[:, 1], "_ids": pa.array([_stored(i) for i in ids], pa.binary()),
             })
             first += len(ids)
 
@@ -329,7 +259,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa
     for batch in batches:
         begun = 0
         for row, ids in enumerate(batch.column("_ids")):
-            size += len(ids.as_buffer()) // 4
+            size += len(_numbers(ids))
             if size >= shard_tokens:
                 yield pa.Table.from_batches([*parts, batch.slice(begun, row + 1 - begun)])
                 parts, size, begun = [], 0, row + 1

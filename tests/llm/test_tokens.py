@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postalytics.llm import packing
+from postalytics.llm import packing, routing
 from postalytics.llm.bpe import encode_documents, with_decoded
 from postalytics.llm.packing import pack_documents
 
@@ -83,24 +83,53 @@ def test_neighbours_meet_across_partitions(spark):
     assert mixed <= 4
 
 
-@pytest.mark.parametrize("block_tokens", [10_000_000, 900])
-def test_nearest_documents_match_direct_scores(spark, monkeypatch, block_tokens):
+def bm25(documents, terms):
+    """Scores of all pairs of documents by all terms, straight from the formula."""
+    times = np.array([np.bincount(d, minlength=terms) for d in documents])
+    held, lengths = (times > 0).sum(0), np.array([len(d) + 1 for d in documents])
+    norm = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
+    rarity = np.log(1 + (len(documents) - held + 0.5) / (held + 0.5))
+    scores = (times > 0) @ (rarity * times * 2.2 / (times + norm[:, None])).T
+    np.fill_diagonal(scores, 0)
+    return held, lengths.mean(), scores
+
+
+def test_neighbours_match_direct_scores(monkeypatch):
     monkeypatch.setattr(packing, "COMMON_TERMS", 20)
     rng = np.random.default_rng(4)
     # Every document has far more than a dozen terms, most of them common.
-    documents = [np.minimum(rng.geometric(0.03, rng.integers(1, 120)), 199) for _ in range(90)]
-    rows = [(i, len(d) + 1, np.append(d, 0).astype("<u4").tobytes()) for i, d in enumerate(documents)]
-    tokens = spark.createDataFrame(rows, "_row long, _length long, _ids binary")
-    times = np.array([np.bincount(d, minlength=200) for d in documents])
-    held, lengths = (times > 0).sum(0), np.array([r[1] for r in rows])
-    norm = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
-    scores = (times > 0) @ (np.log(1 + (90 - held + 0.5) / (held + 0.5)) * times * 2.2 / (times + norm[:, None])).T
-    np.fill_diagonal(scores, 0)
-    found = {r._row: r.near for r in packing.nearest_documents(tokens, 200, block_tokens=block_tokens).collect()}
-    for i, own in enumerate(scores):
-        best = np.sort(own)[::-1][:8]
-        assert [n.score for n in found[i]] == pytest.approx(best[best > 0].tolist(), rel=1e-4)
-        assert [own[n.other] for n in found[i]] == pytest.approx([n.score for n in found[i]], rel=1e-4)
+    documents = [np.minimum(rng.geometric(0.03, rng.integers(1, 120)), 199) for _ in range(600)]
+    held, mean_length, scores = bm25(documents, 200)
+    found, places = packing.Ranking(held, len(documents), mean_length).neighbours(documents)
+    for own, best, at in zip(scores, found, places):
+        assert best.tolist() == pytest.approx(np.sort(own)[::-1][:8].tolist(), rel=1e-4)
+        assert own[at].tolist() == pytest.approx(best.tolist(), rel=1e-4)
+
+
+def test_shards_hold_the_nearest_documents():
+    """Of each document's five best matches by BM25 over the whole corpus, nine in ten lie in its own topic."""
+    rng = np.random.default_rng(8)
+    shared = rng.integers(0, 300, 4000)
+    documents = [np.concatenate((rng.choice(shared, 60), 300 + i % 12 * 100 + rng.integers(0, 100, 60))) for i in range(900)]
+    _, _, scores = bm25(documents, 1500)
+    router = routing.fit_router([np.unique(d, return_counts=True) for d in documents[::5]], 1500, 12)
+    topics = np.array([router.place(d)[0] for d in documents])
+    best = np.argsort(-scores, axis=1)[:, :5]
+    assert (topics[best] == topics[:, None]).mean() >= 0.9
+    assert np.bincount(topics).max() < 450
+
+
+def test_near_copies_share_their_wording():
+    rng = np.random.default_rng(9)
+    router = routing.fit_router([], 50_000, 1)
+    same = 0
+    for _ in range(200):
+        text = rng.integers(0, 50_000, 300)
+        changed = text.copy()
+        changed[rng.integers(0, 300, 5)] = 7
+        same += router.place(text)[1] == router.place(changed)[1]
+    assert same >= 170
+    assert len({router.place(np.array(x, np.int64)) for x in ([], [5], [5, 6], [6, 5])}) == 4
 
 
 def test_empty_tables(spark):
