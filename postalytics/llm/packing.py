@@ -93,14 +93,14 @@ def _ranking(tokens: DataFrame, vocabulary_size: int) -> Ranking:
     """Document frequencies and lengths over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(vocabulary_size, np.int64)
+        held = np.zeros(vocabulary_size, np.int32)
         for batch in batches:
             for ids in batch.column("_ids"):
                 own = np.zeros(vocabulary_size, bool)
                 own[_numbers(ids)[:-1]] = True  # the end mark is in all of them
                 held += own
         terms = np.flatnonzero(held)
-        yield pa.RecordBatch.from_pydict({"term": terms, "holders": held[terms]})
+        yield pa.RecordBatch.from_pydict({"term": terms, "holders": held[terms].astype(np.int64)})
 
     documents, total = tokens.agg(F.count("*"), F.sum("_length")).first()
     found = tokens.select("_ids").mapInArrow(count, "term long, holders long").groupBy("term").agg(F.sum("holders").alias("holders")).toPandas()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_SHINGLE = 3  # tokens in a row that mark a document's wording
+_BITS = np.uint64(21)  # of a token in the hash of three in a row
 _ROUNDS = 6
 
 
@@ -34,11 +34,10 @@ class Router:
         documents have the same one as often as they share triples.
         """
         topic = self.topic(*np.unique(ids, return_counts=True)) if self.topics.shape[1] > 1 and len(ids) else 0
-        marks = np.zeros(max(1, len(ids) - _SHINGLE + 1), np.uint64)
-        for shift in range(min(_SHINGLE, len(ids))):
-            marks = (marks + ids[shift : shift + len(marks)].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            marks ^= marks >> np.uint64(29)
-        return topic, int(marks.min().view(np.int64))
+        marks = np.append(ids, np.zeros(2, ids.dtype)).astype(np.uint64) + np.uint64(1)
+        triples = marks[:-2] | marks[1:-1] << _BITS | marks[2:] << _BITS * np.uint64(2)
+        whole = triples[: max(1, len(ids) - 2)] * np.uint64(0x9E3779B97F4A7C15)
+        return topic, int(whole.min(initial=np.iinfo(np.uint64).max).view(np.int64))
 
 
 def fit_router(documents: list[tuple[np.ndarray, np.ndarray]], terms: int, topics: int) -> Router:
