@@ -199,28 +199,29 @@ def commune_summary(base: DataFrame, changes: DataFrame) -> DataFrame:
     return out.withColumn("touched_share", share.cast("double"))
 
 
-def _with_previous_type(eff: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Effective changes with ``_before``, the type of the same entry's change just before.
+def with_previous_change(eff: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Effective changes with ``previous``, the same entry's change just before: its time, id, type and values.
 
     A busy entry's changes spread over several ranges, as in
     :func:`validity_history`; the first change in a range looks at the last
     one of the range before.
     """
     order = [*S.ENTRY_KEY, EVENT_TIME, "change_id"]
+    whole = F.struct(*order, "change_type", *[c for c in S.RAW_COLUMNS if c not in S.ENTRY_KEY])
     n = partitions or int(eff.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = eff.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
     ranged = materialize(ranged.withColumn("_p", F.spark_partition_id()))
     within = Window.partitionBy("_p", *S.ENTRY_KEY).orderBy(EVENT_TIME, "change_id")
-    lasts = ranged.groupBy("_p").agg(F.max(F.struct(*order, "change_type")).alias("_last"))
+    lasts = ranged.groupBy("_p").agg(F.max(whole).alias("_last"))
     lasts = bounded_broadcast(
         lasts.select(F.col("_p").alias("_lp"), F.lag("_last").over(Window.orderBy("_p")).alias("_last"))
     )
-    joined = ranged.withColumn("_own", F.lag("change_type").over(within)).join(lasts, F.col("_p") == F.col("_lp"), "left")
+    joined = ranged.withColumn("_own", F.lag(whole).over(within)).join(lasts, F.col("_p") == F.col("_lp"), "left")
     same = F.col("_last").isNotNull()
     for k in S.ENTRY_KEY:
         same = same & F.col(k).eqNullSafe(F.col(f"_last.{k}"))
-    before = F.coalesce("_own", F.when(same, F.col("_last.change_type")))
-    return joined.withColumn("_before", before).drop("_own", "_last", "_lp", "_p")
+    before = F.coalesce("_own", F.when(same, F.col("_last")))
+    return joined.withColumn("previous", before).drop("_own", "_last", "_lp", "_p")
 
 
 def conflicts(base: DataFrame, changes: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -231,10 +232,10 @@ def conflicts(base: DataFrame, changes: DataFrame, partitions: int | None = None
     exists after any add or update and is gone after a removal, whether or
     not that change was a conflict itself.
     """
-    eff = _with_previous_type(effective_changes(changes), partitions)
+    eff = with_previous_change(effective_changes(changes), partitions)
     known = materialize(base.select(*[F.col(k).alias("_k_" + k) for k in S.ENTRY_KEY]).distinct().withColumn("_in_base", F.lit(True)))
     rows = eff.join(known, null_safe_on(eff, known, [(k, "_k_" + k) for k in S.ENTRY_KEY]), "left")
-    exists = F.coalesce(F.col("_before") != "remove", F.col("_in_base"), F.lit(False))
+    exists = F.coalesce(F.col("previous.change_type") != "remove", F.col("_in_base"), F.lit(False))
     conflict = F.when((F.col("change_type") == "add") & exists, "already_exists").when(
         (F.col("change_type") != "add") & ~exists, "missing"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postalytics import schemas as S
 from postalytics.functions import postal
-from postalytics.operators import anchor, refine, releases
+from postalytics.operators import anchor, moments, refine, releases
 from postalytics.operators import changes as C
 from postalytics.sources import files, tables
 
@@ -91,6 +91,16 @@ def change_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.conflicts(tables.localities(spark, data_dir), _feed(spark, data_dir))
 
 
+def seat_at_each_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seat that each change's department had at that moment, so that past distances can be reproduced."""
+    return moments.seats_at_changes(tables.localities(spark, data_dir), _feed(spark, data_dir))
+
+
+def update_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each update of the postal file altered: name, routing label or coordinates, and how far the entry moved."""
+    return moments.update_effects(tables.localities(spark, data_dir), _feed(spark, data_dir))
+
+
 def department_counts_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locality rows per department as they stood after each weekly delivery of changes."""
     base = tables.localities(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postalytics.operators import frequent, graph, learn, refine, spatial
+from postalytics.operators import areas, frequent, graph, learn, outlines, refine, spatial
 from postalytics.sources import tables
 
 
@@ -84,3 +84,13 @@ def suspect_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_commune_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised municipality names found in at least one percent of rows."""
     return frequent.frequent_names(_loc(spark, data_dir), share=0.01)
+
+
+def built_up_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense groups of located points of any shape, told apart from the scattered places around them."""
+    return areas.built_up_areas(_loc(spark, data_dir))
+
+
+def department_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corners of each department's outline around the points of its municipalities."""
+    return outlines.department_outlines(_loc(spark, data_dir))
