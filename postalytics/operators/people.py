@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postalytics import schemas as S
@@ -76,20 +76,32 @@ def unmatched(people: DataFrame, localities: DataFrame) -> DataFrame:
     return invalid.unionByName(unknown)
 
 
+def _area() -> Column:
+    """Department of a five-digit postal code, with three digits overseas."""
+    area = postal.department(S.CODE_POSTAL, postal.CORRECTED_CORSICA_RANGES)
+    return F.when(area == "97", F.substring(S.CODE_POSTAL, 1, 3)).otherwise(area)
+
+
+def postal_code_places(localities: DataFrame) -> DataFrame:
+    """The median point of each five-digit postal code that has a located row."""
+    rows = localities.withColumn("_code", postal.repaired_postal_code(S.CODE_POSTAL))
+    return bounded_broadcast(median_points(rows, "_code").withColumnRenamed("_code", S.CODE_POSTAL))
+
+
+def prefectures(places: DataFrame) -> list[Row]:
+    """``dept``, ``lat`` and ``lon`` of each department's smallest placed code; five digits allow 112 departments."""
+    place = F.struct(S.CODE_POSTAL, F.col(S.LATITUDE).alias("lat"), F.col(S.LONGITUDE).alias("lon"))
+    return places.groupBy(_area().alias("dept")).agg(F.min(place).alias("seat")).select("dept", "seat.lat", "seat.lon").collect()
+
+
 def prefecture_access(people: DataFrame, localities: DataFrame) -> DataFrame:
     """Per department, its residents' mean distance to their prefecture and how many live nearer to another's.
 
     People are counted per postal code first, so only codes are compared
-    with prefectures.  Five-digit codes have at most 112 departments, whose
-    prefectures fit into one constant.
+    with prefectures, which fit into one constant.
     """
-    area = postal.department(S.CODE_POSTAL, postal.CORRECTED_CORSICA_RANGES)
-    area = F.when(area == "97", F.substring(S.CODE_POSTAL, 1, 3)).otherwise(area)
-    rows = localities.withColumn("_code", postal.repaired_postal_code(S.CODE_POSTAL))
-    places = bounded_broadcast(median_points(rows, "_code").withColumnRenamed("_code", S.CODE_POSTAL))
-    place = F.struct(S.CODE_POSTAL, F.col(S.LATITUDE).alias("lat"), F.col(S.LONGITUDE).alias("lon"))
-    seats = places.groupBy(area.alias("dept")).agg(F.min(place).alias("seat")).select("dept", "seat.lat", "seat.lon").collect()
-    seats = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in seat.asDict().items()]) for seat in seats])
+    places, area = postal_code_places(localities), _area()
+    seats = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in seat.asDict().items()]) for seat in prefectures(places)])
     seats = seats.cast("array<struct<dept:string,lat:double,lon:double>>")
 
     codes = people.groupBy(postal.zip_to_postal_code("ZipCode").alias(S.CODE_POSTAL)).agg(F.count(F.lit(1)).alias("n"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalytics import schemas as S
-from postalytics.runtime import bounded_broadcast
+from postalytics.functions import postal
+from postalytics.operators.directory import valid_insee_code
+from postalytics.runtime import bounded_broadcast, materialize
 
 
 def _numbered(releases: DataFrame) -> DataFrame:
@@ -40,6 +42,60 @@ def release_changes(rows: DataFrame, releases: DataFrame) -> DataFrame:
     return changed.join(dates, "position").select("released_on", *S.ENTRY_KEY, "change_type", "nb_before", "nb_after")
 
 
+def people_in_changed_communes(rows: DataFrame, releases: DataFrame, people: DataFrame) -> DataFrame:
+    """Per release but the first, the municipalities with a changed entry and how many people may live there.
+
+    Those are the people with a postal code that any entry of a changed
+    municipality has in the release or in the one before; each counts once.
+    People are counted per code first, of which there are fewer than 100,000.
+    """
+    dates = _numbered(releases)
+    changed = release_changes(rows, releases).withColumn("commune", valid_insee_code())
+    changed = materialize(changed.where("commune is not null").select("released_on", "commune").distinct())
+    codes = rows.select("released_on", valid_insee_code().alias("commune"), postal.repaired_postal_code(S.CODE_POSTAL).alias("code"))
+    codes = codes.where("commune is not null and code is not null").distinct().join(dates, "released_on").drop("released_on")
+    codes = codes.select("commune", "code", F.explode(F.array(F.col("position"), F.col("position") + 1)).alias("position"))
+    codes = codes.join(dates, "position").join(changed, ["released_on", "commune"]).select("released_on", "code").distinct()
+    residents = people.groupBy(postal.zip_to_postal_code("ZipCode").alias("code")).agg(F.count(F.lit(1)).alias("n"))
+    affected = codes.join(bounded_broadcast(residents), "code").groupBy("released_on").agg(F.sum("n").alias("nb_people"))
+    communes = changed.groupBy("released_on").agg(F.count(F.lit(1)).alias("nb_communes"))
+    out = dates.where("position > 0").join(communes, "released_on", "left").join(affected, "released_on", "left")
+    return out.select("released_on", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("nb_communes", "nb_people")])
+
+
+def publication_decisions(rows: DataFrame, releases: DataFrame, percent: int = 90) -> DataFrame:
+    """Which departments of which releases replace the published rows, taken in date order.
+
+    ``rows`` has ``released_on``, ``departement`` and the entry key.  A
+    department is published if it lists at least ``percent`` of the entries
+    that are published for it, or if none are.  Only counts are followed
+    through the releases, one per department and release.
+    """
+    listed = rows.select("released_on", S.DEPARTMENT, *S.ENTRY_KEY).distinct()
+    listed = listed.groupBy("released_on", S.DEPARTMENT).agg(F.count(F.lit(1)).alias("n"))
+    dates = [r[0] for r in releases.select("released_on").distinct().collect()]  # one a month
+    every = listed.select(S.DEPARTMENT).distinct().select(
+        F.explode(F.array(*map(F.lit, dates)).cast("array<date>")).alias("released_on"), S.DEPARTMENT, F.lit(0).cast("long").alias("n")
+    )
+    steps = listed.unionByName(every).groupBy("released_on", S.DEPARTMENT).agg(F.sum("n").alias("nb_listed"))
+    steps = steps.groupBy(S.DEPARTMENT).agg(F.sort_array(F.collect_list(F.struct("released_on", "nb_listed"))).alias("steps"))
+    row = "struct<released_on:date,nb_published:bigint,nb_listed:bigint,is_published:boolean>"
+    start = F.struct(F.lit(0).cast("long").alias("published"), F.array().cast(f"array<{row}>").alias("done"))
+
+    def follow(state: Column, step: Column) -> Column:
+        accepted = step["nb_listed"] * 100 >= state["published"] * percent
+        done = F.struct(step["released_on"], state["published"], step["nb_listed"], accepted).cast(row)
+        return F.struct(
+            F.when(accepted, step["nb_listed"]).otherwise(state["published"]).alias("published"),
+            F.concat(state["done"], F.array(done)).alias("done"),
+        )
+
+    followed = steps.select(S.DEPARTMENT, F.inline(F.aggregate("steps", start, follow)["done"]))
+    return followed.where("nb_listed > 0 or nb_published > 0").select(
+        "released_on", S.DEPARTMENT, "nb_published", "nb_listed", "is_published"
+    )
+
+
 def rows_with_releases(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the dates of the releases that list it as ``releases``."""
     return rows.groupBy(*S.RAW_COLUMNS).agg(F.collect_set("released_on").alias("releases"))

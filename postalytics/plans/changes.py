@@ -111,3 +111,9 @@ def release_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries added, removed or updated from each full release of the postal file to the next."""
     lines = tables.postal_releases(spark, data_dir)
     return releases.release_changes(files.parsed_lines(lines, "released_on"), lines)
+
+
+def release_price_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release, how many people live in municipalities whose entry changed, so that mailings can be re-checked."""
+    lines = tables.postal_releases(spark, data_dir)
+    return releases.people_in_changed_communes(files.parsed_lines(lines, "released_on"), lines, tables.people(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postalytics.operators import people as P
+from postalytics.operators import sites
 from postalytics.sources import tables
 
 
@@ -36,3 +37,8 @@ def people_prefecture_access(spark: SparkSession, data_dir: str) -> DataFrame:
 def people_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """People recorded more than once under spellings differing by case or spacing."""
     return P.name_duplicates(tables.people(spark, data_dir))
+
+
+def new_office_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten places where a further office would shorten residents' way most, given one in every prefecture."""
+    return sites.new_office_sites(tables.people(spark, data_dir), tables.localities(spark, data_dir))

@@ -132,3 +132,14 @@ def locality_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Localities with codes restored and swapped coordinates put right; hopeless rows are set aside."""
     out = jobs.JobOutputs(work_path(spark, "locality-repair"))
     return jobs.locality_repair_job(spark, tables.localities(spark, data_dir), out)
+
+
+def map_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located localities stored in map tiles of limited size, so that a map view reads only the tiles it shows."""
+    return jobs.map_tiles_job(spark, tables.localities(spark, data_dir), jobs.JobOutputs(work_path(spark, "map-tiles")))
+
+
+def release_publication_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each release published department by department; an incomplete one never replaces good data."""
+    out = jobs.JobOutputs(work_path(spark, "publication"))
+    return jobs.release_publication_job(spark, tables.postal_releases(spark, data_dir), out)
