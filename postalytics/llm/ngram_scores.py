@@ -93,7 +93,8 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     A word that follows another at least ``min_count`` times in the corpus
     scores the share of its followings; any other word scores ``BACKOFF``
-    times its share of all words.  A document's score is thus the backed-off
+    times its share of all words.  A document's first word follows its
+    beginning, of which there are as many as documents with words.  A document's score is thus the backed-off
     value of each word plus what each known pair gains over it.  Both are
     values of single n-grams: one table holds them by 64-bit hash, is joined
     to the documents' n-grams and the products are summed.  N-grams so
@@ -112,11 +113,12 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         words = counts.where("before is null").select("word", "count")
         total = words.agg(F.sum("count")).first()[0] or 1
         base = F.log(F.col("count") * (BACKOFF / total))
+        opened = documents.where(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]")).count()
 
         pairs = counts.where("before is not null").withColumnRenamed("count", "together")
         preceding = words.select(F.col("word").alias("before"), F.col("count").alias("preceding"))
         pairs = pairs.join(preceding, "before", "left").join(words, "word")
-        share = F.col("together") / F.when(F.col("before") == int(START[0]), total).otherwise(F.col("preceding"))
+        share = F.col("together") / F.when(F.col("before") == int(START[0]), opened).otherwise(F.col("preceding"))
         gains = pairs.select(_pair_key_column().alias("key"), (F.log(share) - base).alias("value"), F.col("together").alias("count"))
         values = materialize(gains.unionByName(words.select(F.col("word").alias("key"), base.alias("value"), "count")))
         is_frequent = F.col("count") * FREQUENT_SHARE >= total

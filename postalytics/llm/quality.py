@@ -8,14 +8,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The classifier is fitted on at most this many texts of each label, and on no more than
-# TEXT_BYTES of each; scoring always reads whole texts.
+# The classifier is fitted on at most this many texts of each label.
 SAMPLE_TEXTS = 4_000
-TEXT_BYTES = 20_000
+# A dictionary takes at most this much of one text, in pieces spread over all of it.
+TEXT_BYTES = 20_480
 DICTIONARY_BYTES = 500_000
 PIECE_BYTES = 1_024
 LEVEL = 3
@@ -93,35 +93,52 @@ def _calibrated(model: QualityModel, differences: np.ndarray, labels: np.ndarray
     return QualityModel(model.good, model.bad, model.prior, float(fit[0] / scale), float(fit[1] - fit[0] * centre / scale))
 
 
+def _excerpt(text: Column, size: int) -> Column:
+    """The whole text if it is short enough, else pieces from its beginning to its end."""
+    count = max(2, size // PIECE_BYTES)
+    start = lambda i: (i * (F.length(text) - PIECE_BYTES) / (count - 1)).cast("int") + 1
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.substring(text, start(i), F.lit(PIECE_BYTES)))
+    return F.when(F.length(text) <= size, text).otherwise(F.aggregate(pieces, F.lit(b""), lambda joined, piece: F.concat(joined, piece)))
+
+
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    sample_texts: int = SAMPLE_TEXTS,
+    sample_texts: int = SAMPLE_TEXTS, text_bytes: int = TEXT_BYTES,
 ) -> QualityModel:
     """Learn from the documents that ``labels`` marks as good (1) or bad (0).
 
     At most ``sample_texts`` documents of each label are used, chosen by a
-    hash of their id: two thirds build the dictionaries, the rest the
-    calibration.  Rows with a NULL id, label or text teach nothing.  With
-    fewer than three texts of either label every score is the overall share.
+    hash of their id: two thirds build the dictionaries, from at most
+    ``text_bytes`` of each spread over its whole length; the rest are scored as
+    whole texts for the calibration.  Rows with a NULL id, label or text teach
+    nothing.  With fewer than two texts of either label for the dictionaries
+    every score is the overall share.
     """
     marked = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
     marked = marked.where("_id is not null and _label in (0, 1)")
     good, bad = marked.agg(F.count_if(F.col("_label") == 1), F.count_if(F.col("_label") == 0)).first()
     prior = (good + 1) / (good + bad + 2)
+    order = F.row_number().over(Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id"))
     chosen = [marked.where(F.col("_label") == v).orderBy(F.xxhash64("_id"), "_id").limit(sample_texts) for v in (0, 1)]
-    sample = F.broadcast(chosen[0].unionByName(chosen[1]))
+    sample = F.broadcast(chosen[0].unionByName(chosen[1]).withColumn("_held", order % 3 == 0))
     rows = docs.select(F.col(id_col).alias("_key"), F.col(text_col).cast("binary").alias("_text")).join(
         sample, F.col("_key") == F.col("_id")
-    )
-    rows = rows.where("length(_text) > 0").select("_label", F.substring("_text", 1, TEXT_BYTES), F.xxhash64("_id"))
-    texts = sorted(((r[2], r[0], bytes(r[1])) for r in rows.limit(2 * sample_texts).collect()))
+    ).where("length(_text) > 0")
+    shown = rows.where("not _held").select("_label", _excerpt(F.col("_text"), text_bytes), F.xxhash64("_id"))
+    texts = sorted((r[2], r[0], bytes(r[1])) for r in shown.limit(2 * sample_texts).collect())
     by_label = [[t for _, label, t in texts if label == v] for v in (0, 1)]
-    if min(map(len, by_label)) < 3:
+    if min(map(len, by_label)) < 2:
         return QualityModel(b"", b"", prior, 0.0, float(np.log(prior / (1 - prior))))
-    cuts = [max(1, 2 * len(x) // 3) for x in by_label]
-    model = QualityModel(_dictionary(by_label[1][: cuts[1]]), _dictionary(by_label[0][: cuts[0]]), prior)
-    held = [x[c:] for x, c in zip(by_label, cuts)]
-    return _calibrated(model, model.differences(held[0] + held[1]), np.repeat([0, 1], list(map(len, held))))
+    model = QualityModel(_dictionary(by_label[1]), _dictionary(by_label[0]), prior)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differences = model.differences(batch.column("_text").to_pylist())
+            yield pa.RecordBatch.from_pydict({"label": batch.column("_label"), "difference": differences})
+
+    held = rows.where("_held").select("_label", "_text").mapInArrow(compare, "label int, difference double").toPandas()
+    held = held.sort_values(["label", "difference"])
+    return _calibrated(model, held["difference"].to_numpy(float), held["label"].to_numpy(int))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

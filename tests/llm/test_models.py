@@ -36,6 +36,22 @@ def test_quality_without_enough_labels(spark):
     assert with_quality(docs.limit(0), fit_quality_model(docs.limit(0), none)).count() == 0
 
 
+def test_quality_hears_long_texts_out(spark):
+    """Texts that differ only after a long common beginning are still told apart."""
+    rng = random.Random(4)
+    text = lambda words: "common words open both " * 2000 + " ".join(rng.choice(words) for _ in range(9000))
+    rows = [(i, text(["river", "mill", "town"] if i % 2 else ["$$$", "CLICK", "%%"]), None, None) for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    scored = with_quality(docs, fit_quality_model(docs, labels)).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored)
+
+
+def test_a_sure_first_word_scores_one(spark):
+    docs = spark.createDataFrame([(1, "the"), (2, "the"), (3, " ")], "doc_id long, text string")
+    assert {r.doc_id: r.log_score for r in ngram_scores(docs).collect()} == {1: pytest.approx(0), 2: pytest.approx(0), 3: 0}
+
+
 @pytest.mark.parametrize("share", [0, ngram_module.FREQUENT_SHARE])
 def test_scores_match_direct_counts(spark, monkeypatch, share):
     monkeypatch.setattr(ngram_module, "FREQUENT_SHARE", share)
@@ -45,13 +61,13 @@ def test_scores_match_direct_counts(spark, monkeypatch, share):
     words = [(t or "").split() for _, t in rows]
     single = Counter(w for ws in words for w in ws)
     double = Counter(p for ws in words for p in zip([None, *ws], ws))
-    total = sum(single.values())
+    total, beginnings = sum(single.values()), sum(map(bool, words))
 
     def score(ws):
         out = 0.0
         for u, w in zip([None, *ws], ws):
             seen = double[u, w]
-            out += math.log(seen / (total if u is None else single[u]) if seen >= 2 else 0.4 * single[w] / total)
+            out += math.log(seen / (beginnings if u is None else single[u]) if seen >= 2 else 0.4 * single[w] / total)
         return out
 
     df = spark.createDataFrame([(i, t, None, None) for i, t in rows], SCHEMA)
