@@ -118,9 +118,9 @@ def fit_quality_model(
     marked = marked.where("_id is not null and _label in (0, 1)")
     good, bad = marked.agg(F.count_if(F.col("_label") == 1), F.count_if(F.col("_label") == 0)).first()
     prior = (good + 1) / (good + bad + 2)
-    order = F.row_number().over(Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id"))
+    third = F.ntile(3).over(Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id"))
     chosen = [marked.where(F.col("_label") == v).orderBy(F.xxhash64("_id"), "_id").limit(sample_texts) for v in (0, 1)]
-    sample = F.broadcast(chosen[0].unionByName(chosen[1]).withColumn("_held", order % 3 == 0))
+    sample = F.broadcast(chosen[0].unionByName(chosen[1]).withColumn("_held", third == 3))
     rows = docs.select(F.col(id_col).alias("_key"), F.col(text_col).cast("binary").alias("_text")).join(
         sample, F.col("_key") == F.col("_id")
     ).where("length(_text) > 0")
