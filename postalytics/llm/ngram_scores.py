@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,71 +19,122 @@ BACKOFF = 0.4
 # An n-gram that makes up at least one in so many is frequent.  There are no more frequent words or pairs than
 # that, so their keys and values take 128 MB at most.
 FREQUENT_SHARE = 1 << 22
+# Rows of the value table that one task of the last join holds at once.
+TABLE_ROWS = 2_000_000
 # Stands before a document's first word: the hash of empty text, which is no word's.
-START = np.array([xxhash.xxh64_intdigest(b"")], np.uint64).view(np.int64)
+START = int(np.array(xxhash.xxh64_intdigest(b""), np.uint64).view(np.int64))
+# Keys of n-grams with a word that is not frequent are hashes with this bit set, which makes them negative.
+HASHED = np.int64(-(1 << 63))
+NUMBER_BITS = 31
 
 
-def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One key for two word hashes in order: the first one rotated by 21 bits, combined with the second."""
+def _words_in_order(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and hash of every word of the batch, and the hash of the word before it."""
+    texts = [word_values(text.as_py()).view(np.int64) for text in batch.column("text")]
+    rows = np.repeat(np.arange(len(texts)), np.array([len(text) for text in texts], np.int64))
+    words = np.concatenate([*texts, np.zeros(0, np.int64)])
+    return rows, words, np.where(np.diff(rows, prepend=-1) > 0, START, np.roll(words, 1))
+
+
+def _numbers(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Each word's place in the ascending ``frequent``, counted from 1; 0 if it is not there."""
+    distinct, which = np.unique(words, return_inverse=True)
+    place = np.searchsorted(frequent, distinct, "right")
+    return np.where(place > np.searchsorted(frequent, distinct), place, 0)[which]
+
+
+def _pair_keys(rows: np.ndarray, words: np.ndarray, before: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One key for each word and the word before it, and the words' numbers.
+
+    Two frequent words give their numbers side by side, others a hash.
+    """
+    number = _numbers(words, frequent)
+    opening = _numbers(np.array([START]), frequent)
+    number_before = np.where(np.diff(rows, prepend=-1) > 0, opening, np.roll(number, 1))
     bits = before.view(np.uint64)
-    return ((bits << np.uint64(21)) | (bits >> np.uint64(43))).view(np.int64) ^ words
+    hashed = ((bits << np.uint64(21)) | (bits >> np.uint64(43))).view(np.int64) ^ words | HASHED
+    return np.where((number > 0) & (number_before > 0), number_before << NUMBER_BITS | number, hashed), number
 
 
-def _pair_key_column() -> Column:
-    """:func:`_pair_keys` of the columns ``before`` and ``word``."""
-    rotated = F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43))
-    return rotated.bitwiseXOR(F.col("word"))
+def _word_counts(documents: DataFrame) -> DataFrame:
+    """How often each word occurs; ``START`` occurs once in every document with words."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in repeats.text_slices(whole, "text")):
+            _, words, before = _words_in_order(batch)
+            word, times = np.unique(np.concatenate((words, before[before == START])), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": pa.array(word), "times": pa.array(times)})
 
-def _following(words: np.ndarray) -> np.ndarray:
-    """The word before each word of a document."""
-    return np.concatenate((START, words[:-1]))[: len(words)]
+    return documents.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("count"))
 
 
-def _ngram_counts(documents: DataFrame) -> DataFrame:
-    """How often words (``before`` is NULL) and word pairs occur, summed over each batch of documents."""
-    schema = "before long, word long, times long"
+def _pair_counts(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """How often each word pair occurs; ``before`` and ``word`` are NULL where the key tells them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in repeats.text_slices(whole, "text")):
-            texts = [word_values(text.as_py()).view(np.int64) for text in batch.column("text")]
-            words = np.concatenate([*texts, np.zeros(0, np.int64)])
-            before = np.concatenate([*map(_following, texts), np.zeros(0, np.int64)])
-            single, times = np.unique(words, return_counts=True)
-            _, first, together = np.unique(_pair_keys(before, words), return_index=True, return_counts=True)
+            rows, words, before = _words_in_order(batch)
+            keys, _ = _pair_keys(rows, words, before, frequent)
+            keys, first, times = np.unique(keys, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({
-                "before": pa.concat_arrays([pa.nulls(len(single), pa.int64()), pa.array(before[first])]),
-                "word": pa.array(np.concatenate((single, words[first]))),
-                "times": pa.array(np.concatenate((times, together))),
+                "key": pa.array(keys), "before": pa.array(before[first], mask=keys > 0),
+                "word": pa.array(words[first], mask=keys > 0), "times": pa.array(times),
             })
 
-    return documents.select("text").mapInArrow(count, schema)
+    counts = documents.select("text").mapInArrow(count, "key long, before long, word long, times long")
+    # Batches are summed already and most pairs are rare: summing again before the shuffle would not pay.
+    return counts.repartition("key").groupBy("key").agg(
+        F.max("before").alias("before"), F.max("word").alias("word"), F.sum("times").alias("count")
+    )
+
+
+def _numbered_gains(pairs: DataFrame, logs: np.ndarray, offset: float) -> DataFrame:
+    """What pairs of frequent words gain over backing off; ``logs`` are the words' logarithmic counts."""
 
+    def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, count = (batch.column(name).to_numpy() for name in ("key", "count"))
+            gain = np.log(count) - logs[(keys >> NUMBER_BITS) - 1] - logs[(keys & ((1 << NUMBER_BITS) - 1)) - 1] + offset
+            yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "value": pa.array(gain), "count": batch.column("count")})
 
-def _document_ngrams(documents: DataFrame, frequent: np.ndarray, values: np.ndarray) -> DataFrame:
+    return pairs.select("key", "count").mapInArrow(value, "key long, value double, count long")
+
+
+def _document_ngrams(
+    documents: DataFrame, frequent: np.ndarray, gains: np.ndarray, pairs: np.ndarray, pair_values: np.ndarray
+) -> DataFrame:
     """Each document's distinct n-grams that are not frequent, as ``key`` with their number as ``weight``.
 
     Key 0 has what is known of the document already: its number of words
     ``n`` and, as ``weight``, the summed values of its frequent n-grams.
-    ``frequent`` is in ascending order.
+    ``frequent`` words and ``pairs`` are in ascending order.
     """
     fields = [T.StructField("key", T.LongType()), T.StructField("weight", T.DoubleType()), T.StructField("n", T.LongType())]
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in repeats.text_slices(whole, "text")):
-            rows, keys, weights, numbers = [], [], [], []
-            for i, text in enumerate(batch.column("text")):
-                words = word_values(text.as_py()).view(np.int64)
-                own, times = np.unique(np.concatenate((words, _pair_keys(_following(words), words))), return_counts=True)
-                place = np.searchsorted(frequent, own)
-                known = np.searchsorted(frequent, own, "right") > place
-                rows.append(np.full(1 + np.count_nonzero(~known), i))
-                keys += [[0], own[~known]]
-                weights += [[values[place[known]] @ times[known]], times[~known]]
-                numbers += [[len(words)], np.zeros(len(rows[-1]) - 1, np.int64)]
-            if rows:
-                columns = {"key": np.concatenate(keys).astype(np.int64), "weight": np.concatenate(weights).astype(float), "n": np.concatenate(numbers).astype(np.int64)}
-                yield repeats.take_rows(batch, ["doc", "body"], np.concatenate(rows), columns)
+            rows, words, before = _words_in_order(batch)
+            keys, number = _pair_keys(rows, words, before, frequent)
+            known = np.bincount(rows, np.append(0.0, gains)[number], len(batch))
+            n = np.bincount(rows, minlength=len(batch))
+
+            keys, of = np.append(keys, words[number == 0] | HASHED), np.append(rows, rows[number == 0])
+            order = np.argsort(keys, kind="stable")
+            keys, of = keys[order], of[order]
+            first = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (keys != np.roll(keys, 1)))
+            keys, of, times = keys[first], of[first], np.diff(np.append(first, len(keys)))
+            place = np.searchsorted(pairs, keys)
+            is_known = np.searchsorted(pairs, keys, "right") > place
+            known = known + np.bincount(of[is_known], pair_values[place[is_known]] * times[is_known], len(batch))
+
+            # Rows of one document stay together, which keeps the shuffle small.
+            of = np.append(np.arange(len(batch)), of[~is_known])
+            order = np.argsort(of, kind="stable")
+            yield repeats.take_rows(batch, ["doc", "body"], of[order], {
+                "key": np.append(np.zeros(len(batch), np.int64), keys[~is_known])[order],
+                "weight": np.append(known, times[~is_known])[order].astype(float),
+                "n": np.append(n, np.zeros(len(of) - len(batch), np.int64))[order],
+            })
 
     return documents.mapInArrow(explode, T.StructType(repeats.key_fields(documents) + fields))
 
@@ -96,7 +147,7 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     times its share of all words.  A document's first word follows its
     beginning, of which there are as many as documents with words.  A document's score is thus the backed-off
     value of each word plus what each known pair gains over it.  Both are
-    values of single n-grams: one table holds them by 64-bit hash, is joined
+    values of single n-grams: one table holds them by 64-bit key, is joined
     to the documents' n-grams and the products are summed.  N-grams so
     frequent that their number is bounded get their value without that join.
 
@@ -105,31 +156,34 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     a NULL mean.  Every input row gives one row; repeated rows count as often
     as they occur.
     """
+    spark = docs.sparkSession
     documents = repeats.keyed_documents(docs, id_col, text_col)
-    with temporary_tables(docs.sparkSession) as tables:
-        # Batches are summed already and most pairs are rare: summing again before the shuffle would not pay.
-        counts = _ngram_counts(documents).repartition("before", "word").groupBy("before", "word").agg(F.sum("times").alias("count"))
-        counts = materialize(counts.where((F.col("count") >= min_count) | F.col("before").isNull()))
-        words = counts.where("before is null").select("word", "count")
-        total = words.agg(F.sum("count")).first()[0] or 1
-        base = F.log(F.col("count") * (BACKOFF / total))
-        opened = documents.where(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]")).count()
-
-        pairs = counts.where("before is not null").withColumnRenamed("count", "together")
-        preceding = words.select(F.col("word").alias("before"), F.col("count").alias("preceding"))
-        pairs = pairs.join(preceding, "before", "left").join(words, "word")
-        share = F.col("together") / F.when(F.col("before") == int(START[0]), opened).otherwise(F.col("preceding"))
-        gains = pairs.select(_pair_key_column().alias("key"), (F.log(share) - base).alias("value"), F.col("together").alias("count"))
-        values = materialize(gains.unionByName(words.select(F.col("word").alias("key"), base.alias("value"), "count")))
+    with temporary_tables(spark) as tables:
+        words = materialize(_word_counts(documents))
+        total = words.where(F.col("word") != START).agg(F.sum("count")).first()[0] or 1
         is_frequent = F.col("count") * FREQUENT_SHARE >= total
-        known = values.where(is_frequent).select("key", "value").toPandas().sort_values("key")
-        frequent, frequent_values = known["key"].to_numpy(np.int64), known["value"].to_numpy(float)
-        one = docs.sparkSession.range(1).select(F.col("id").alias("key"), F.lit(1.0).alias("value"))
-        values = tables.keep(values.where(~is_frequent).select("key", "value").unionByName(one))
+        common = words.where(is_frequent).toPandas().sort_values("word")
+        frequent, logs = common["word"].to_numpy(np.int64), np.log(common["count"].to_numpy(float))
+        offset = float(np.log(total / BACKOFF))
+
+        pairs = materialize(_pair_counts(documents, frequent).where(F.col("count") >= min_count))
+        preceding = words.select(F.col("word").alias("before"), F.log("count").alias("log_before"))
+        following = words.select("word", F.log("count").alias("log_word"))
+        gain = F.log("count") - F.col("log_before") - F.col("log_word") + offset
+        hashed = pairs.where("key < 0").join(preceding, "before").join(following, "word").select("key", gain.alias("value"), "count")
+        rare = words.where(~is_frequent & (F.col("word") != START)).select(
+            F.col("word").bitwiseOR(F.lit(int(HASHED))).alias("key"), (F.log("count") - offset).alias("value"), "count"
+        )
+        values = tables.keep(_numbered_gains(pairs.where("key > 0"), logs, offset).unionByName(hashed).unionByName(rare))
+    known = values.where(is_frequent).select("key", "value").toPandas().sort_values("key")
 
     # Rows with equal id and text are one key; each of them brought the same n-grams.
-    # Hashing the smaller table spares sorting the documents' n-grams.
-    scores = _document_ngrams(documents, frequent, frequent_values).join(values.hint("shuffle_hash"), "key").groupBy("doc", "body").agg(
+    # Hashing the smaller table, in parts of limited size, spares sorting the documents' n-grams.
+    one = spark.range(1).select(F.col("id").alias("key"), F.lit(1.0).alias("value"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-values.count() // TABLE_ROWS))
+    table = values.where(~is_frequent).select("key", "value").unionByName(one).repartition(parts, "key")
+    ngrams = _document_ngrams(documents, frequent, logs - offset, known["key"].to_numpy(np.int64), known["value"].to_numpy(float))
+    scores = ngrams.repartition(parts, "key").join(table.hint("shuffle_hash"), "key").groupBy("doc", "body").agg(
         F.sum("n").alias("n"), F.sum(F.col("weight") * F.col("value")).alias("value"), F.count_if(F.col("key") == 0).alias("copies")
     )
     return scores.select(
