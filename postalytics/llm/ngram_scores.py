@@ -25,7 +25,8 @@ TABLE_ROWS = 2_000_000
 START = int(np.array(xxhash.xxh64_intdigest(b""), np.uint64).view(np.int64))
 # Keys of n-grams with a word that is not frequent are hashes with this bit set, which makes them negative.
 HASHED = np.int64(-(1 << 63))
-NUMBER_BITS = 31
+# Room for the number of a frequent word or START.  Short keys make small shuffles.
+NUMBER_BITS = FREQUENT_SHARE.bit_length()
 
 
 def _words_in_order(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,6 +44,15 @@ def _numbers(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(place > np.searchsorted(frequent, distinct), place, 0)[which]
 
 
+def _runs(*sorted_columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal rows begins, and its length."""
+    size = len(sorted_columns[0])
+    new = np.ones(size, bool)
+    new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in sorted_columns])
+    first = np.flatnonzero(new)
+    return first, np.diff(np.append(first, size))
+
+
 def _pair_keys(rows: np.ndarray, words: np.ndarray, before: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One key for each word and the word before it, and the words' numbers.
 
@@ -75,10 +85,13 @@ def _pair_counts(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
         for batch in (part for whole in batches for part in repeats.text_slices(whole, "text")):
             rows, words, before = _words_in_order(batch)
             keys, _ = _pair_keys(rows, words, before, frequent)
-            keys, first, times = np.unique(keys, return_index=True, return_counts=True)
+            order = np.argsort(keys)
+            first, times = _runs(keys[order])
+            one = order[first]
+            told = keys[one] > 0
             yield pa.RecordBatch.from_pydict({
-                "key": pa.array(keys), "before": pa.array(before[first], mask=keys > 0),
-                "word": pa.array(words[first], mask=keys > 0), "times": pa.array(times),
+                "key": pa.array(keys[one]), "before": pa.array(before[one], mask=told),
+                "word": pa.array(words[one], mask=told), "times": pa.array(times),
             })
 
     counts = documents.select("text").mapInArrow(count, "key long, before long, word long, times long")
@@ -120,20 +133,20 @@ def _document_ngrams(
 
             keys, of = np.append(keys, words[number == 0] | HASHED), np.append(rows, rows[number == 0])
             order = np.argsort(keys, kind="stable")
-            keys, of = keys[order], of[order]
-            first = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (keys != np.roll(keys, 1)))
-            keys, of, times = keys[first], of[first], np.diff(np.append(first, len(keys)))
-            place = np.searchsorted(pairs, keys)
-            is_known = np.searchsorted(pairs, keys, "right") > place
-            known = known + np.bincount(of[is_known], pair_values[place[is_known]] * times[is_known], len(batch))
-
-            # Rows of one document stay together, which keeps the shuffle small.
-            of = np.append(np.arange(len(batch)), of[~is_known])
-            order = np.argsort(of, kind="stable")
-            yield repeats.take_rows(batch, ["doc", "body"], of[order], {
-                "key": np.append(np.zeros(len(batch), np.int64), keys[~is_known])[order],
-                "weight": np.append(known, times[~is_known])[order].astype(float),
-                "n": np.append(n, np.zeros(len(of) - len(batch), np.int64))[order],
+            first, times = _runs(keys[order], of[order])
+            one = order[first]
+            place = np.searchsorted(pairs, keys[one])
+            is_known = np.searchsorted(pairs, keys[one], "right") > place
+            known = known + np.bincount(of[one[is_known]], pair_values[place[is_known]] * times[is_known], len(batch))
+
+            # In order of the documents, which keeps the shuffle small.
+            weights = np.zeros(len(keys))
+            weights[one[~is_known]] = times[~is_known]
+            rest = np.flatnonzero(weights)
+            yield repeats.take_rows(batch, ["doc", "body"], np.append(np.arange(len(batch)), of[rest]), {
+                "key": np.append(np.zeros(len(batch), np.int64), keys[rest]),
+                "weight": np.append(known, weights[rest]).astype(float),
+                "n": np.append(n, np.zeros(len(rest), np.int64)),
             })
 
     return documents.mapInArrow(explode, T.StructType(repeats.key_fields(documents) + fields))
