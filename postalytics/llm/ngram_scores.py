@@ -19,8 +19,9 @@ BACKOFF = 0.4
 # An n-gram that makes up at least one in so many is frequent.  There are no more frequent words or pairs than
 # that, so their keys and values take 128 MB at most.
 FREQUENT_SHARE = 1 << 22
-# Rows of the value table that one task of the last join holds at once.
-TABLE_ROWS = 2_000_000
+# Rows of the value table that one task of the last join holds at once.  More parts than that takes would
+# scatter each document's n-grams and multiply its partial sums.
+TABLE_ROWS = 1_000_000
 # Stands before a document's first word: the hash of empty text, which is no word's.
 START = int(np.array(xxhash.xxh64_intdigest(b""), np.uint64).view(np.int64))
 # Keys of n-grams with a word that is not frequent are hashes with this bit set, which makes them negative.
@@ -193,7 +194,7 @@ def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Rows with equal id and text are one key; each of them brought the same n-grams.
     # Hashing the smaller table, in parts of limited size, spares sorting the documents' n-grams.
     one = spark.range(1).select(F.col("id").alias("key"), F.lit(1.0).alias("value"))
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-values.count() // TABLE_ROWS))
+    parts = 1 + values.count() // TABLE_ROWS
     table = values.where(~is_frequent).select("key", "value").unionByName(one).repartition(parts, "key")
     ngrams = _document_ngrams(documents, frequent, logs - offset, known["key"].to_numpy(np.int64), known["value"].to_numpy(float))
     scores = ngrams.repartition(parts, "key").join(table.hint("shuffle_hash"), "key").groupBy("doc", "body").agg(
