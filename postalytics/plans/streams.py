@@ -18,8 +18,11 @@ from postalytics.streaming import jobs as J
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """The table's Parquet file(s) in ``data_dir`` read as a file stream."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    """The table in ``data_dir``, a single Parquet file or a folder of them, read as a file stream.
+
+    The path is written as a pattern: a stream accepts a single file only so.
+    """
+    return spark.readStream.schema(schema).parquet(tables.table_path(data_dir, f"{{{name}}}"))
 
 
 def streaming_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:

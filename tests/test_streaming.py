@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from postalytics import schemas as S
 from postalytics.operators import changes, refine, summaries, anchor
+from postalytics.plans import streams
 from postalytics.runtime import work_path
 from postalytics.streaming import jobs as J
 
@@ -106,3 +107,11 @@ def test_extract_ingest_stream_processes_each_file_once(spark, scratch_dir):
         (tuple(v if v != "" else None for v in line.split(";")) for lines in batches for line in lines), key=repr
     )
     assert got == want
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch_dir):
+    for name in ("localities", "locality_changes"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for query in (streams.streaming_department_counts, streams.streaming_change_windows, streams.streaming_change_apply):
+        expected = _rows(query(spark, small_dir))
+        assert expected and _rows(query(spark, scratch_dir)) == expected
