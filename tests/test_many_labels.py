@@ -49,3 +49,16 @@ def test_neighbour_counts_on_a_dense_patch(spark, open_points):
     out = spatial.neighbour_counts(spark.createDataFrame(rows, RAW), open_points=open_points).collect()
     near = lambda p, q: ((p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2) ** 0.5 <= 0.01
     assert {(r.lat, r.lon): r.nb_within for r in out} == {p: sum(near(p, q) for q in places) for p in set(places)}
+
+
+@pytest.mark.parametrize("block_points", [40, 1 << 19])
+def test_neighbour_counts_store_no_pairs(spark, scratch_dir, block_points):
+    """Points that all lie within reach of each other are not stored pair by pair, and blocks of a tile add up."""
+    rng = random.Random(4)
+    places = [(round(rng.uniform(45, 45.012), 5), round(rng.uniform(3, 3.012), 5)) for _ in range(300)] + [(1e20, 3.0), (1e20, 3.005)]
+    rows = [(str(i), "n", "40000", None, None, f"{a:.5f},{b}") for i, (a, b) in enumerate(places)]
+    out = spatial.neighbour_counts(spark.createDataFrame(rows, RAW), open_points=64, block_points=block_points)
+    near = lambda p, q: ((p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2) ** 0.5 <= 0.01
+    assert {(r.lat, r.lon): r.nb_within for r in out.collect()} == {p: sum(near(p, q) for q in places) for p in set(places)}
+    stored = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in out.inputFiles()})
+    assert stored.count() < 2 * len(set(places))
