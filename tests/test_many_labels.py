@@ -62,3 +62,14 @@ def test_neighbour_counts_store_no_pairs(spark, scratch_dir, block_points):
     assert {(r.lat, r.lon): r.nb_within for r in out.collect()} == {p: sum(near(p, q) for q in places) for p in set(places)}
     stored = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in out.inputFiles()})
     assert stored.count() < 2 * len(set(places))
+
+
+def test_only_far_rows_are_compared_with_other_departments(spark, monkeypatch):
+    compared = []
+    predict = learn.nearest_centre_predictions
+    monkeypatch.setattr(learn, "nearest_centre_predictions", lambda df, *rest: compared.append(df.count()) or predict(df, *rest))
+    rows = [(str(i), "n", f"{d}000", None, None, f"{lat + i / 1000},3.0") for d, lat in ((40, 44), (75, 48)) for i in range(20)]
+    rows.append(("99", "far", "40000", None, None, "48.0,3.0"))
+    suspects = learn.suspect_postal_codes(spark.createDataFrame(rows, RAW)).collect()
+    assert [(r.nom_de_la_commune, r.likely_departement) for r in suspects] == [("far", "75")]
+    assert compared == [1]
