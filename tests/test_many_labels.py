@@ -73,3 +73,13 @@ def test_only_far_rows_are_compared_with_other_departments(spark, monkeypatch):
     suspects = learn.suspect_postal_codes(spark.createDataFrame(rows, RAW)).collect()
     assert [(r.nom_de_la_commune, r.likely_departement) for r in suspects] == [("far", "75")]
     assert compared == [1]
+
+
+def test_clustering_tasks_follow_the_table(spark, monkeypatch):
+    parts = []
+    fit = learn.KMeans.fit
+    monkeypatch.setattr(learn.KMeans, "fit", lambda self, points: parts.append(points.rdd.getNumPartitions()) or fit(self, points))
+    rows = [(str(i), "n", "40000", None, None, f"{44 + i % 4 + i / 1000},3.0") for i in range(100)]
+    out = learn.kmeans_clusters(spark.createDataFrame(rows, RAW), k=4, task_rows=10)
+    assert parts == [10]
+    assert out.count() == 100 and out.select("cluster").distinct().count() == 4
