@@ -88,3 +88,14 @@ def test_department_outlines(spark, scale, request):
         expected |= {(department, i, *corner) for i, corner in enumerate(convex_corners(kept), 1)}
     got = [tuple(r) for r in geography.department_outlines(spark, folder).collect()]
     assert len(got) == len(expected) > 0 and set(got) == expected
+
+
+def test_linked_cells_are_not_looked_at_again(spark, monkeypatch):
+    rounds = []
+    measured = areas.materialize_measured
+    monkeypatch.setattr(areas, "materialize_measured", lambda *args, **more: rounds.append(1) or measured(*args, **more))
+    size = 0.007
+    rows = [((i + 0.5) * size / 10, (j + 0.5) * size / 10, (float(i // 10), 0.0)) for i in range(20) for j in range(10)]
+    points = spark.createDataFrame(rows, "lat double, lon double, node struct<lat: double, lon: double>")
+    assert [tuple(map(tuple, r)) for r in areas._cell_links(points, size, 0.01, 1).collect()] == [((0.0, 0.0), (1.0, 0.0))]
+    assert len(rounds) <= 3
