@@ -40,6 +40,18 @@ def test_encoding_matches_and_decoding_restores(spark, texts):
     assert [r.decoded for r in with_decoded(broken, VOCABULARY).collect()] == ["�", None]
 
 
+def test_encoding_is_shared_among_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # would join such small parts again
+    spark.conf.set(setting, "false")
+    try:
+        in_one_piece = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text")).coalesce(1)
+        tasks = encode_documents(in_one_piece, VOCABULARY).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sum(r["count"] for r in tasks) == 400
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 200
+
+
 @pytest.mark.parametrize("shard_tokens", [3_000_000, 700])
 def test_packing_holds_every_token_once(spark, texts, shard_tokens):
     df = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA).coalesce(2)
