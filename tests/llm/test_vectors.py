@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postalytics.llm import embedding_dedup
 from postalytics.llm.embedding_dedup import near_duplicate_vectors
 from postalytics.llm.nearest import nearest_neighbours
 
@@ -72,6 +73,19 @@ def test_near_duplicates_match_brute_force(spark, sizes):
     assert got == {i: (len(links[i]), component[i], component[i] == i) for i in range(len(vectors))}
 
 
+def test_only_large_labels_are_divided_into_cells(spark, monkeypatch):
+    """Vectors are repeated for every cell that they are shown to, so many small labels must not add cells."""
+    divided = []
+    centres = embedding_dedup._centres
+    monkeypatch.setattr(embedding_dedup, "_centres", lambda rows, cells, sample: divided.append(cells) or centres(rows, cells, sample))
+    vectors = np.random.default_rng(4).normal(size=(300, 8)).tolist()
+    df = spark.createDataFrame([(i, v, i % 10, None, None) for i, v in enumerate(vectors)], SCHEMA)
+    assert near_duplicate_vectors(df, cell_rows=100).count() == 300
+    assert divided == []
+    assert near_duplicate_vectors(df, cell_rows=20).count() == 300
+    assert divided == [2]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(empty, F.col("vec_id") % 5 == 0).count() == 0
