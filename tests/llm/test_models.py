@@ -1,7 +1,10 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +78,18 @@ def test_scores_match_direct_counts(spark, monkeypatch, share):
     assert got == sorted((str(i), len(ws), round(score(ws), 6)) for (i, _), ws in zip(rows, words))
     assert ngram_scores(df.limit(0)).count() == 0
     assert ngram_scores(df.where("doc_id = 201")).select(F.col("mean_log_score")).first()[0] is None
+
+
+def test_ngrams_of_a_large_batch_take_little_memory():
+    """Pairs are formed for a few texts at a time, however many texts come in one batch."""
+    words = np.random.default_rng(3).integers(0, 5000, (400, 4000)).astype(str)
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(text).encode() for text in words]})
+    pairs = 0
+    tracemalloc.start()
+    for part in ngram_module._slices(iter([batch])):
+        keys, _ = ngram_module._pair_keys(*ngram_module._words_in_order(part), np.zeros(0, np.int64))
+        pairs += len(keys)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == words.size
+    assert peak < 60_000_000
