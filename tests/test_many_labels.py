@@ -1,5 +1,6 @@
 """Models and counts on hand-built points: thousands of labels, dense patches."""
 
+import math
 import random
 
 import pytest
@@ -83,3 +84,18 @@ def test_clustering_tasks_follow_the_table(spark, monkeypatch):
     out = learn.kmeans_clusters(spark.createDataFrame(rows, RAW), k=4, task_rows=10)
     assert parts == [10]
     assert out.count() == 100 and out.select("cluster").distinct().count() == 4
+
+
+@pytest.mark.parametrize("probe_rows", [0, 10_000])
+def test_nearest_points_store_each_point_a_few_times(spark, probe_rows):
+    """However differently dense its surroundings are, a point is not stored once for every distance in use."""
+    rng = random.Random(6)
+    places = {(round(45 + rng.gauss(0, s), 7), round(3 + rng.gauss(0, s), 7)) for s in (1e-5, 1e-3, 0.1, 5) for _ in range(250)}
+    places |= {(45 + i / 8, 50.0) for i in range(40)} | {(-80.0, 170.0)}
+    rows = [(str(i), "n", "40000", None, None, f"{a:.7f},{b:.7f}") for i, (a, b) in enumerate(places)]
+    out = spatial.nearest_points(spark.createDataFrame(rows, RAW), tile_points=60, probe_broadcast_rows=probe_rows)
+    apart = lambda p, q: math.sqrt((p[0] - q[0]) * (p[0] - q[0]) + (p[1] - q[1]) * (p[1] - q[1]))
+    expected = {p: min((apart(p, q), *q) for q in places if q != p) for p in places}
+    assert {(r.lat, r.lon): (r.nn_distance, r.nn_lat, r.nn_lon) for r in out.collect()} == expected
+    stored = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in out.inputFiles()})
+    assert stored.count() < 3 * len(places)
