@@ -76,6 +76,35 @@ def test_only_far_rows_are_compared_with_other_departments(spark, monkeypatch):
     assert compared == [1]
 
 
+def test_forest_points_stay_bounded(spark, monkeypatch):
+    fitted = []
+    fit = learn.RandomForestClassifier.fit
+    monkeypatch.setattr(learn.RandomForestClassifier, "fit", lambda self, points: fitted.append(points.count()) or fit(self, points))
+    rows = [(str(i), "n", f"{d}000", None, None, f"{lat + i % 3},3.0") for d, lat in ((40, 40), (75, 50)) for i in range(600)]
+    out = learn.classify_departments(spark.createDataFrame(rows, RAW), num_trees=3, forest_points=50)
+    assert out.count() == len(rows)
+    assert out.where(F.col("predicted") != F.col(S.DEPARTMENT)).count() == 0
+    assert len(fitted) == 1 and fitted[0] <= 50 + 6
+
+
+def test_training_points_stand_for_every_row(spark):
+    cells = spark.createDataFrame([("a", 1000), ("b", 7), ("c", 0)], "label string, trained long")
+    for most, points in ((5000, {"a": 1000, "b": 7}), (100, {"a": 100, "b": 1})):
+        found = learn.training_points(cells, most).groupBy("label").agg(F.count("*").alias("n"), F.sum("w").alias("w")).collect()
+        assert {r.label: round(r.w) for r in found} == {"a": 1000, "b": 7}
+        assert all(r.n <= points[r.label] for r in found)
+
+
+def test_few_centres_are_compared_like_many(spark, monkeypatch):
+    rng = random.Random(8)
+    points = spark.createDataFrame([(rng.uniform(-5, 5), rng.uniform(-5, 5)) for _ in range(300)] + [(0.0, 0.0)] * 2, f"{S.LATITUDE} double, {S.LONGITUDE} double")
+    centres = spark.createDataFrame([("b", 1.0, 0.0), ("a", -1.0, 0.0), ("c", 3.0, 3.0)], "label string, clat double, clon double")
+    few = sorted(learn.nearest_centre_predictions(points, centres).collect())
+    monkeypatch.setattr(learn, "FEW_CENTRES", 0)
+    assert few == sorted(learn.nearest_centre_predictions(points, centres).collect())
+    assert [r.predicted for r in few if r[0] == 0.0] == ["a", "a"]
+
+
 def test_clustering_tasks_follow_the_table(spark, monkeypatch):
     parts = []
     fit = learn.KMeans.fit
