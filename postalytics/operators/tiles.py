map_tiles_job: count rows only in crowded tiles instead of per place

Symptom: On large tables the job spilled to disk while it looked for crowded tiles.
Evidence: It counted rows per smallest tile, nearly one count per row, and repeated each count for 21 levels in one aggregation. On 30 million rows (event log, local[6], 5.4 GB heap) that stage spilled 8,774 MB of memory, 684 MB on disk. Counts were then joined back to all rows in a sort-merge join.
Fix: Rows are counted in large tiles first, and a few levels deeper only where these are crowded. Each row finds its tile in the small table of crowded tiles, which is broadcast, so only the final write shuffles rows. Copies of one point are dealt evenly over the files of a very large tile.
Effect: at 1 GB of input CPU 2265 -> 961 s, shuffle 5.48 -> 1.16 GB, spill 0.83 -> 0.00 GB, read 2.76 -> 3.61 GB, longest task 66 -> 26 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 11958 -> 3950 s, shuffle 30.83 -> 7.97 GB, spill 4.79 -> 0.00 GB, read 16.07 -> 21.85 GB, longest task 419 -> 28 s, peak JVM execution memory of a task 2517 -> 336 MB; with hot keys, at 1 GB of input CPU 2275 -> 1023 s, shuffle 5.48 -> 1.16 GB, spill 0.83 -> 0.00 GB, read 2.76 -> 3.61 GB, longest task 65 -> 27 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,26 +31,50 @@ def _band(value: str, half: int, bands: int) -> Column:
     return place - (F.col(value) < line(place)).cast("long") + ((F.col(value) >= line(place + 1)) & (place < bands - 1)).cast("long")
 
 
+def _tile(level: Column, levels: int) -> dict[str, Column]:
+    """The tile of ``level`` in which band ``_i``, ``_j`` of ``2**levels`` lies."""
+    bands = F.pow(F.lit(2.0), levels - level)
+    return {"level": level.cast("long"), "tile_lat": F.floor(F.col("_i") / bands), "tile_lon": F.floor(F.col("_j") / bands)}
+
+
+def crowded_tiles(rows: DataFrame, max_rows: int, levels: int) -> DataFrame:
+    """Every tile with more than ``max_rows`` rows, with its number of rows ``_n``.
+
+    Rows are counted in large tiles first, and a few levels deeper only where
+    these are crowded.  So a task holds few counts, however many different
+    places the rows have.
+    """
+    found, counted, top = [], rows, 0
+    for level in [*range(8, levels, 4), levels]:
+        tile = _tile(F.lit(level), levels)
+        counts = counted.groupBy(tile["tile_lat"].alias("_i"), tile["tile_lon"].alias("_j")).agg(F.count(F.lit(1)).alias("_n"))
+        above = counts.withColumn("level", F.explode(F.sequence(F.lit(top), F.lit(level)))).withColumns(_tile(F.col("level"), level))
+        found.append(materialize(above.groupBy(*TILE).agg(F.sum("_n").alias("_n")).where(F.col("_n") > max_rows)))
+        deepest = found[-1].where(F.col("level") == level).select(*TILE)
+        if deepest.isEmpty():
+            break
+        counted = rows.withColumns(tile).join(bounded_broadcast(deepest, materialized=True), TILE, "left_semi")
+        top = level + 1
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def with_tiles(rows: DataFrame, max_rows: int = 10_000, levels: int = 20) -> DataFrame:
     """Rows on the map with their final tile: ``level``, ``tile_lat``, ``tile_lon`` and ``file``.
 
     Tile 0 is the whole map; a tile with more than ``max_rows`` rows is
-    replaced by its quarters, down to level ``levels``.  Rows are counted per
-    smallest tile first and those counts are summed upwards.  ``file`` numbers
+    replaced by its quarters, down to level ``levels``.  ``file`` numbers
     the parts into which a very large tile is split when it is written.
     """
     rows = rows.withColumns({"_i": _band(S.LATITUDE, 90, 1 << levels), "_j": _band(S.LONGITUDE, 180, 1 << levels)})
-    cells = materialize(rows.groupBy("_i", "_j").agg(F.count(F.lit(1)).alias("_n")))
-    above = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
-    shift = F.pow(F.lit(2.0), levels - F.col("level")).cast("long")
-    above = above.withColumns({"tile_lat": F.floor(F.col("_i") / shift), "tile_lon": F.floor(F.col("_j") / shift)})
-    sizes = materialize(above.groupBy(*TILE).agg(F.sum("_n").alias("rows")).where(F.col("rows") > max_rows))
-    crowded = bounded_broadcast(sizes, materialized=True)
-    depth = above.where(F.col("level") < levels).join(crowded, TILE).groupBy("_i", "_j").agg((F.max("level") + 1).alias("level"))
-    placed = cells.join(depth, ["_i", "_j"], "left").withColumn("level", F.coalesce("level", F.lit(0)))
-    placed = placed.withColumn("files", F.when(F.col("level") == levels, F.ceil(F.col("_n") / FILE_ROWS)).otherwise(1))
-    placed = materialize(placed.select(
-        "_i", "_j", "files", F.col("level").cast("long"), F.floor(F.col("_i") / shift).alias("tile_lat"), F.floor(F.col("_j") / shift).alias("tile_lon")
-    ))
-    # The task's number deals out copies of one row too.
-    return rows.join(placed, ["_i", "_j"]).withColumn("file", F.pmod(F.spark_partition_id(), F.col("files"))).drop("_i", "_j", "files")
+    crowded = bounded_broadcast(crowded_tiles(rows, max_rows, levels))
+    # The crowded tiles around a row lie inside each other from level 0 on, so bisection finds how many there are.
+    placed = rows.withColumns({"_depth": F.lit(0), "_rows": F.lit(0).cast("long")})
+    for step in [1 << bit for bit in reversed(range((levels + 1).bit_length()))]:
+        placed = placed.withColumns(_tile(F.col("_depth") + (step - 1), levels)).join(crowded, TILE, "left")
+        placed = placed.withColumns({
+            "_depth": F.col("_depth") + F.when(F.col("_n").isNotNull(), step).otherwise(0), "_rows": F.coalesce("_n", "_rows")
+        }).drop(*TILE, "_n")
+    files = F.when(F.col("_depth") > levels, F.ceil(F.col("_rows") / FILE_ROWS)).otherwise(1)
+    placed = placed.withColumns(_tile(F.least("_depth", F.lit(levels)), levels))
+    # The row's number deals out copies of one row too.
+    return placed.withColumn("file", F.pmod(F.monotonically_increasing_id(), files)).drop("_i", "_j", "_depth", "_rows")

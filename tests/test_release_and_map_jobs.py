@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from postalytics import runtime
 from postalytics import schemas as S
 from postalytics.operators import tiles
 from postalytics.plans import changes, jobs, people, storage
@@ -110,6 +111,24 @@ def test_tiles(spark):
         assert {tuple(r)[:3]: r[3] for r in got} == tiles_of(points, 7, levels)
 
 
+def test_tiles_of_many_places_need_few_counts(spark, monkeypatch):
+    """Repeated points included; what is stored on the way follows the number of tiles, not of places."""
+    points = [(40 + i % 151 / 20, i % 149 / 20) for i in range(20_000)] + [(1.5, 2.5)] * 3_000
+    stored = []
+    for module in (tiles, runtime):
+        monkeypatch.setattr(module, "materialize", lambda df, store=runtime.materialize: stored.append(store(df)) or stored[-1])
+    monkeypatch.setattr(tiles, "FILE_ROWS", 1_000)
+    rows = spark.createDataFrame(points, "latitude double, longitude double").repartition(1)
+    placed = tiles.with_tiles(rows, max_rows=500).groupBy(*tiles.TILE, "file").count().collect()
+    got = Counter()
+    for r in placed:
+        got[tuple(r)[:3]] += r[4]
+    assert got == tiles_of(points, 500, 20)
+    assert sorted(r[4] for r in placed if r.level == 20) == [1_000] * 3
+    assert sum(df.count() for df in stored) < len(set(points)) / 20
+    assert tiles.with_tiles(rows.limit(0)).collect() == []
+
+
 def test_map_tiles_job(spark, folder, scratch_dir):
     rows = tables.localities(spark, folder)
     points = [(number(r[S.GPS], 0), number(r[S.GPS], 1)) for r in rows.collect()]
