@@ -26,13 +26,18 @@ def commune_names(rows: DataFrame) -> DataFrame:
     return names.groupBy("code_insee").agg(F.min(F.struct((-F.col("n")).alias("n"), "name"))["name"].alias("name"))
 
 
-def median_points(rows: DataFrame, key: str) -> DataFrame:
-    """Lower median latitude and longitude of each ``key`` over its rows with both numbers."""
-    points = split_coordinates(rows.select(key, *S.RAW_COLUMNS)).where(
-        F.col(S.LATITUDE).isNotNull() & F.col(S.LONGITUDE).isNotNull() & F.col(key).isNotNull()
-    )
-    latitudes, longitudes = (group_quantile(points, [key], axis, 0.5, name=axis) for axis in (S.LATITUDE, S.LONGITUDE))
-    return latitudes.join(longitudes, key)
+def median_points(rows: DataFrame, key: str, materialized: bool = False) -> DataFrame:
+    """Lower median latitude and longitude of each ``key`` over its rows with both numbers.
+
+    Both medians are found in the same passes over the points, which are
+    stored first unless ``materialized`` says that ``rows`` already are.
+    """
+    axes = [S.LATITUDE, S.LONGITUDE]
+    points = rows.select(key, *axes).dropna()
+    points = points if materialized else materialize(points)
+    points = points.unpivot(key, axes, "axis", "degrees")
+    medians = group_quantile(points, [key, "axis"], "degrees", 0.5, materialized=True, apart="axis")
+    return medians.groupBy(key).agg(*[F.max(F.when(F.col("axis") == axis, F.col("quantile"))).alias(axis) for axis in axes])
 
 
 def insee_department() -> Column:
@@ -49,12 +54,13 @@ def commune_directory(df: DataFrame) -> DataFrame:
     combined partially, so a municipality with very many rows costs one row
     per map task, and the medians are found without gathering its rows.
     """
-    rows = materialize(df.withColumn("code_insee", valid_insee_code()).where("code_insee is not null"))
+    rows = df.withColumn("code_insee", valid_insee_code()).where("code_insee is not null")
+    rows = materialize(split_coordinates(rows))
     communes = rows.groupBy("code_insee").agg(
         F.sort_array(F.collect_set(postal.repaired_postal_code(S.CODE_POSTAL))).alias("postal_codes"),
         F.count(F.lit(1)).alias("nb_rows"),
     )
-    out = communes.join(commune_names(rows), "code_insee", "left").join(median_points(rows, "code_insee"), "code_insee", "left")
+    out = communes.join(commune_names(rows), "code_insee", "left").join(median_points(rows, "code_insee", materialized=True), "code_insee", "left")
     return out.select(
         "code_insee", "name", insee_department().alias(S.DEPARTMENT), "postal_codes", S.LATITUDE, S.LONGITUDE, "nb_rows"
     )

@@ -9,6 +9,7 @@ from postalytics import schemas as S
 from postalytics.functions import geo, postal, text
 from postalytics.operators.directory import median_points
 from postalytics.operators.quantiles import group_quantile
+from postalytics.operators.refine import split_coordinates
 from postalytics.runtime import bounded_broadcast
 
 PEOPLE_COLUMNS = ["FirstName", "LastName", "Age", "ZipCode"]
@@ -85,7 +86,7 @@ def _area() -> Column:
 def postal_code_places(localities: DataFrame) -> DataFrame:
     """The median point of each five-digit postal code that has a located row."""
     rows = localities.withColumn("_code", postal.repaired_postal_code(S.CODE_POSTAL))
-    return bounded_broadcast(median_points(rows, "_code").withColumnRenamed("_code", S.CODE_POSTAL))
+    return bounded_broadcast(median_points(split_coordinates(rows), "_code").withColumnRenamed("_code", S.CODE_POSTAL))
 
 
 def prefectures(places: DataFrame) -> list[Row]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postalytics import schemas as S
 from postalytics.functions import geo, postal, text
 from postalytics.operators.directory import median_points, valid_insee_code
+from postalytics.operators.refine import split_coordinates
 from postalytics.runtime import bounded_broadcast, materialize
 
 REPAIRED_COLUMNS = ["code_insee", "name", "postal_code", S.LINE_5, S.LATITUDE, S.LONGITUDE]
@@ -25,18 +26,17 @@ def repaired_localities(df: DataFrame) -> DataFrame:
     rows = df.withColumn("valid_code", valid_insee_code()).withColumn("name", name).withColumn(
         "postal_code", postal.repaired_postal_code(S.CODE_POSTAL)
     )
-    rows = materialize(rows.withColumn("name", F.when(F.col("name") != "", F.col("name"))))
+    rows = materialize(split_coordinates(rows.withColumn("name", F.when(F.col("name") != "", F.col("name"))), keep_text=True))
     known = rows.where("valid_code is not null and name is not null and postal_code is not null")
     known = known.groupBy("name", "postal_code").agg(F.min("valid_code").alias("only_code"), F.max("valid_code").alias("_last"))
     known = bounded_broadcast(known.where("only_code = _last").drop("_last"))
-    points = median_points(rows, "valid_code").select(
+    points = median_points(rows, "valid_code", materialized=True).select(
         F.col("valid_code").alias("code_insee"), F.col(S.LATITUDE).alias("_lat"), F.col(S.LONGITUDE).alias("_lon")
     )
     out = rows.join(known, ["name", "postal_code"], "left").withColumn("code_insee", F.coalesce("valid_code", "only_code"))
     out = out.join(bounded_broadcast(points), "code_insee", "left")
-    lat, lon = geo.latitude(S.GPS), geo.longitude(S.GPS)
-    both = lat.isNotNull() & lon.isNotNull()
-    out = out.withColumn(S.LATITUDE, F.when(both, lat)).withColumn(S.LONGITUDE, F.when(both, lon))
+    both = F.col(S.LATITUDE).isNotNull() & F.col(S.LONGITUDE).isNotNull()
+    out = out.withColumns({axis: F.when(both, F.col(axis)) for axis in (S.LATITUDE, S.LONGITUDE)})
     straight = geo.planar_distance(S.LATITUDE, S.LONGITUDE, "_lat", "_lon")
     swapped = F.coalesce(geo.planar_distance(S.LONGITUDE, S.LATITUDE, "_lat", "_lon") < straight, F.lit(False))
     return out.withColumn("_swapped", swapped).select(

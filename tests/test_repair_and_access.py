@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from postalytics import runtime
 from postalytics import schemas as S
 from postalytics.functions.postal import CORRECTED_CORSICA_RANGES, department_of_value
 from postalytics.functions.text import normalize_name_value
-from postalytics.operators import directory, people, refine
+from postalytics.operators import directory, people, quantiles, refine, repair
 from postalytics.plans import departments, storage
 from postalytics.plans import people as people_plans
 
@@ -53,6 +54,31 @@ def test_locality_repair(spark, scale, request):
     assert len(got) == len(expected) > 0 and set(got) == expected
 
 
+def test_repair_stores_its_rows_once(spark, monkeypatch):
+    """Rows with missing, repeated and swapped values, invented for the test."""
+    kinds = [("01001", "A", "01000", "46.1,5.1"), ("01001", "A", "01000", "5.1,46.1"), (None, "A", "01000", None), (None, None, None, ""), ("01002", "B", "1000", "x,5")]
+    raw = [(code, name, postal, None, None, gps) for code, name, postal, gps in kinds for _ in range(1 + 9 * (gps == "46.1,5.1"))] * 20
+    stored = []
+    store = runtime.materialize
+    for module in (runtime, repair, quantiles, directory):
+        monkeypatch.setattr(module, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    got = repair.repaired_localities(spark.createDataFrame(raw, S.RAW_SCHEMA))
+    columns = ["code_insee", "name", "postal_code", S.LATITUDE, S.LONGITUDE]
+    assert Counter(map(tuple, got.select(*columns).collect())) == {
+        ("01001", "A", "01000", 46.1, 5.1): 220, ("01001", "A", "01000", None, None): 20,
+        (None, None, None, None, None): 20, ("01002", "B", "01000", None, None): 20,
+    }
+    assert [n for df in stored if (n := df.count()) > 100] == [len(raw)]
+
+
+def test_quantiles_ranked_apart(spark):
+    rows = [(key, axis, None if i % 7 == 0 else i * 37 % 101 / 4) for key in ("a", "b", None) for axis in ("x", "y", None) for i in range(40 if axis else 25)]
+    df = spark.createDataFrame([*rows, ("none", "x", None), *rows[:9]], "key string, axis string, v double")
+    for limit in (5, 50_000):
+        both = [quantiles.group_quantile(df, ["key", "axis"], "v", exact_limit=limit, apart=apart).collect() for apart in (None, "axis")]
+        assert Counter(map(tuple, both[0])) == Counter(map(tuple, both[1])) and len(both[0]) == 10
+
+
 def test_prefecture_access(spark, mid_dir):
     def area(code):
         dept = department_of_value(code, CORRECTED_CORSICA_RANGES)
