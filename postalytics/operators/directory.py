commune_directory_job: take names and postal codes from one count

Symptom: The job read its staged rows once for names, again for postal codes and several times for each median coordinate.
Evidence: On 3 million rows it read 41.3 million rows and staged all columns, although the directory uses five.
Fix: Rows are counted once per municipality, name and postal code; names, postal codes and totals come from that small table. Only the columns the directory uses are staged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1212 -> 644 s, shuffle 0.51 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 3.99 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3762 -> 2580 s, shuffle 2.95 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 27.20 -> 23.75 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 939 -> 812 s, shuffle 0.51 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 3.99 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,9 +18,13 @@ def valid_insee_code() -> Column:
     return F.when(checks.insee_code_ok(code), code)
 
 
-def commune_names(rows: DataFrame) -> DataFrame:
-    """The most frequent normalised name of each ``code_insee``, ties to the smallest."""
-    spellings = rows.where(F.col(S.NAME).isNotNull()).groupBy("code_insee", S.NAME).agg(F.count(F.lit(1)).alias("n"))
+def commune_names(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """The most frequent normalised name of each ``code_insee``, ties to the smallest.
+
+    A row with a ``weight`` counts that many times.
+    """
+    times = F.sum(weight) if weight else F.count(F.lit(1))
+    spellings = rows.where(F.col(S.NAME).isNotNull()).groupBy("code_insee", S.NAME).agg(times.alias("n"))
     names = spellings.withColumn("name", text.normalized_name(S.NAME)).where("name != ''")
     names = names.groupBy("code_insee", "name").agg(F.sum("n").alias("n"))
     return names.groupBy("code_insee").agg(F.min(F.struct((-F.col("n")).alias("n"), "name"))["name"].alias("name"))
@@ -55,12 +59,14 @@ def commune_directory(df: DataFrame) -> DataFrame:
     per map task, and the medians are found without gathering its rows.
     """
     rows = df.withColumn("code_insee", valid_insee_code()).where("code_insee is not null")
-    rows = materialize(split_coordinates(rows))
-    communes = rows.groupBy("code_insee").agg(
+    rows = materialize(split_coordinates(rows).select("code_insee", S.NAME, S.CODE_POSTAL, S.LATITUDE, S.LONGITUDE))
+    # Names and postal codes repeat within a municipality, so both are taken from their counts.
+    entries = materialize(rows.groupBy("code_insee", S.NAME, S.CODE_POSTAL).agg(F.count(F.lit(1)).alias("nb_rows")))
+    communes = entries.groupBy("code_insee").agg(
         F.sort_array(F.collect_set(postal.repaired_postal_code(S.CODE_POSTAL))).alias("postal_codes"),
-        F.count(F.lit(1)).alias("nb_rows"),
+        F.sum("nb_rows").alias("nb_rows"),
     )
-    out = communes.join(commune_names(rows), "code_insee", "left").join(median_points(rows, "code_insee", materialized=True), "code_insee", "left")
+    out = communes.join(commune_names(entries, "nb_rows"), "code_insee", "left").join(median_points(rows, "code_insee", materialized=True), "code_insee", "left")
     return out.select(
         "code_insee", "name", insee_department().alias(S.DEPARTMENT), "postal_codes", S.LATITUDE, S.LONGITUDE, "nb_rows"
     )

@@ -7,7 +7,7 @@ import pytest
 from postalytics import schemas as S
 from postalytics.functions.postal import department_of_value
 from postalytics.functions.text import normalize_name_value
-from postalytics.operators import changes, refine
+from postalytics.operators import changes, directory, refine
 from postalytics.plans import changes as plans
 from postalytics.plans import departments, storage
 
@@ -56,6 +56,17 @@ def test_counts_by_delivery(spark, mid_dir):
     assert len(got) == len(expected) and {tuple(r)[:2]: r[2] for r in got} == expected
 
 
+def test_directory_reads_names_and_postal_codes_from_counts(spark, monkeypatch):
+    """Rows with missing and repeated values, invented for the test."""
+    kinds = [("01001", "Bé", "01000", "46.1,5.1"), (" 01001", "BE", None, "46.3,5.3"), ("01001", None, "1000", None), ("01001", "A", "01002", ""), ("97101", "", "x", "1"), (None, "A", "01000", "1,1")]
+    raw = [(code, name, postal, None, None, gps) for code, name, postal, gps in kinds] * 30
+    stored, store = [], directory.materialize
+    monkeypatch.setattr(directory, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    got = sorted(map(tuple, directory.commune_directory(spark.createDataFrame(raw, S.RAW_SCHEMA)).collect()))
+    assert got == [("01001", "BE", "01", ["01000", "01002"], 46.1, 5.1, 120), ("97101", None, "971", [], None, None, 30)]
+    assert [df.count() for df in stored] == [150, 5] and S.GPS not in stored[0].columns
+
+
 @pytest.mark.parametrize("scale", ["mid_dir", "odd_dir"])
 def test_commune_directory(spark, scale, request):
     folder = request.getfixturevalue(scale)
